@@ -431,3 +431,112 @@ def forecast_backtest(spark: SparkSession, root: str, first_month=None, last_mon
     last = as_date(last_month) if last_month else F.add_months(F.trunc(d, "MM"), -1)
     monthly = history.monthly_sales_global(_snap(spark, root).monthly_by_warehouse)
     return _forecast_backtest(monthly, first, last)
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def _store(spark: SparkSession):
+    from cellarflow.sources.sinks import ReportStore, default_report_root
+
+    return ReportStore(spark, default_report_root(spark))
+
+
+def publish_all_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write all six reports from one snapshot and commit them together; returns (report, rows)."""
+    from cellarflow.plans.publish import publish_all_reports as run
+
+    return run(spark, _snap(spark, root), report_date(spark, as_of), _store(spark))
+
+
+def publish_core_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write Global, NJ, CA and Cash Flow, leaving IL and VA as they are; returns (report, rows)."""
+    from cellarflow.plans.publish import publish_core_reports as run
+
+    return run(spark, _snap(spark, root), report_date(spark, as_of), _store(spark))
+
+
+def write_named_report(spark: SparkSession, root: str, as_of=None, name: str = "Global") -> DataFrame:
+    """Recompute and replace one report by its exact name; an unknown name writes nothing."""
+    from cellarflow.plans.publish import write_named_report as run
+
+    return run(spark, _snap(spark, root), report_date(spark, as_of), _store(spark), name)
+
+
+def write_typed_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """Land the typed tables of a snapshot under ``out``: products, history, its quarantine,
+    current lines and the product validation.  Returns the path of each."""
+    from cellarflow.sources.sinks import write_table
+
+    snap = _snap(spark, root)
+    tables = {
+        "products": snap.products,
+        "sales_history": snap.history,
+        "sales_history_quarantine": quarantined_history(snap.complete_history),
+        "current_invoice_lines": snap.current_lines,
+        "product_stock_validation": stock.product_stock_validation(snap.products),
+    }
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = f"{out.rstrip('/')}/{name}"
+        write_table(df, paths[name])
+    return paths
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _streams_dir(spark: SparkSession, purpose: str) -> str:
+    from cellarflow.session import run_dir
+
+    return run_dir(spark, purpose)
+
+
+def streaming_invoice_line_changes(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stream invoice-line changes into the current-lines table; returns the current lines."""
+    from cellarflow.streaming.runners import LineStreams, stream_source
+
+    streams = LineStreams(spark, state_dir or _streams_dir(spark, "invoice_line_changes"))
+    streams.run(stream_source(spark, root, "invoice_lines"))
+    return streams.lines.current()
+
+
+def streaming_trailing_sales(spark: SparkSession, root: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Stream invoice-line changes and keep trailing sales per (code, warehouse) by retraction."""
+    from cellarflow.streaming.runners import LineStreams, stream_source
+
+    streams = LineStreams(spark, state_dir or _streams_dir(spark, "trailing_sales"), report_date(spark, as_of))
+    streams.run(stream_source(spark, root, "invoice_lines"), velocity=True)
+    return streams.trailing_sales(_snap(spark, root).products)
+
+
+def streaming_daily_sales(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stream invoice-line changes and keep cases per (delivery day, warehouse, code)."""
+    from cellarflow.streaming.runners import LineStreams, stream_source
+
+    streams = LineStreams(spark, state_dir or _streams_dir(spark, "daily_sales"))
+    streams.run(stream_source(spark, root, "invoice_lines"), daily=True)
+    return streams.daily_sales(_snap(spark, root).products)
+
+
+def streaming_history_ingest(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Stream landed history rows into the typed history table (and its quarantine)."""
+    from cellarflow.streaming.runners import HistoryIngest, stream_source
+
+    ingest = HistoryIngest(spark, state_dir or _streams_dir(spark, "history_ingest"))
+    ingest.run(stream_source(spark, root, "sales_history"))
+    return ingest.clean.rows()
+
+
+def streaming_cash_flow(spark: SparkSession, root: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Stream the three ledgers into running cash-flow buckets; returns the report."""
+    from cellarflow.streaming.runners import CashFlowStream, stream_source
+
+    flow = CashFlowStream(spark, state_dir or _streams_dir(spark, "cash_flow"))
+    flow.run(
+        stream_source(spark, root, "ar_invoices"),
+        stream_source(spark, root, "ap_invoices"),
+        stream_source(spark, root, "po_lines"),
+        report_date(spark, as_of),
+    )
+    return flow.report()

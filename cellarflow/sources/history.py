@@ -26,15 +26,22 @@ def null_missing(raw: DataFrame) -> DataFrame:
     return raw.select("line_id", *[missing_to_null(F.col(c)).alias(c) for c in SALES_HISTORY_TEXT_COLUMNS])
 
 
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """Tokens nulled and rows with any missing field dropped (repeats not yet collapsed)."""
+    return null_missing(raw).na.drop("any")
+
+
+def with_parsed(complete: DataFrame) -> DataFrame:
+    """Attach ``_parsed_*`` columns: the typed value of each parsed field, null when its text does not parse."""
+    return complete.withColumns({f"_parsed_{c}": parse(F.col(c)) for c, parse in PARSED_FIELDS.items()})
+
+
 def complete_lines(raw: DataFrame) -> DataFrame:
     """Tokens nulled, incomplete rows dropped, one row per ``line_id``, parse results attached.
 
     Rows sharing a ``line_id`` are copies, so one of them stands for the line.
-    The ``_parsed_*`` columns hold the typed value of each parsed field, null
-    when its text does not parse.
     """
-    complete = null_missing(raw).na.drop("any").dropDuplicates(["line_id"])
-    return complete.withColumns({f"_parsed_{c}": parse(F.col(c)) for c, parse in PARSED_FIELDS.items()})
+    return with_parsed(complete_rows(raw).dropDuplicates(["line_id"]))
 
 
 def clean_history(complete: DataFrame) -> DataFrame:

@@ -119,7 +119,12 @@ def _sql_files() -> dict[str, Path]:
 
 def reference_sql(name: str, as_of: str = DEFAULT_AS_OF) -> str:
     """The reference SQL of table ``name`` for report date ``as_of``."""
-    body = _sql_files()[name].read_text().strip().rstrip(";")
+    return render(_sql_files()[name].read_text(), as_of)
+
+
+def render(body: str, as_of: str = DEFAULT_AS_OF) -> str:
+    """Complete a query body with the shared typed inputs and the report date."""
+    body = body.strip().rstrip(";")
     shared = SHARED_INPUTS
     if body[:4].upper() == "WITH":
         text = "WITH" + shared + ",\n" + body[4:]
