@@ -88,7 +88,7 @@ def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "ref
     """All five inventory reports as one table, ordered by site then description (nulls last)."""
     pairs = terms.payment_terms(terms.terms_candidates(snap.po_lines))
     table = attach_terms(report_measures(snap, as_of, timing), pairs)
-    return table.select(*ALL_SITES_COLUMNS).orderBy("site", F.asc_nulls_last("description"), "product_id", "terms")
+    return table.select(*ALL_SITES_COLUMNS).orderBy("site", F.asc_nulls_last("description"), "product_id", F.asc_nulls_last("terms"))
 
 
 def site_report(all_sites: DataFrame, site: str) -> DataFrame:
@@ -96,7 +96,7 @@ def site_report(all_sites: DataFrame, site: str) -> DataFrame:
     stock = [F.col(src).alias(name) for name, src in _STOCK[site]]
     cols = [*_HEAD, *stock, *_TAIL] + (["terms"] if site == GLOBAL else [])
     rows = all_sites.where(F.col("site") == site)
-    return rows.orderBy(F.asc_nulls_last("description"), "product_id", "terms").select(*cols)
+    return rows.orderBy(F.asc_nulls_last("description"), "product_id", F.asc_nulls_last("terms")).select(*cols)
 
 
 def ledger_tables(snap: Snapshot, as_of: Column) -> dict[str, DataFrame]:

@@ -110,6 +110,119 @@ yoy AS (
 )"""
 
 
+def _round(expr: str, digits: int) -> str:
+    scale = f"{10 ** digits}e0"
+    return f"(round_even(({expr}) * {scale}, 0) / {scale} + 0e0)"
+
+
+def _velocity(grain: str) -> str:
+    keys = "product_code" + (", warehouse" if grain == "site" else "")
+    where = " AND warehouse IS NOT NULL" if grain == "site" else ""
+    sums = ",\n".join(
+        f"    coalesce(sum(cases_sold) FILTER (WHERE delivery_date BETWEEN {{as_of}} - {n} AND {{as_of}}), 0e0) AS t{n}"
+        for n in (7, 30, 60, 90, 120)
+    )
+    return (
+        f"SELECT {keys},\n{sums},\n"
+        "    coalesce(sum(cases_sold) FILTER (WHERE delivery_date BETWEEN CAST(date_trunc('month', {as_of}) AS DATE)"
+        " AND last_day({as_of})), 0e0) AS mtd\n"
+        f"  FROM current_lines WHERE product_code IS NOT NULL AND cases_sold > 0{where}\n"
+        f"  GROUP BY {keys}\n"
+        "  HAVING count(*) FILTER (WHERE delivery_date BETWEEN {as_of} - 120 AND {as_of}) > 0"
+    )
+
+
+def _site_select(site: str, sfx: str, available: str, cost: str, on_order: str, where: str) -> str:
+    return (
+        f"SELECT '{site}' AS site, product_id, product_code, product_family, description, vintage, country, size,"
+        " units_per_case, next_drop_cases, next_drop_date, on_hand_nj AS p_on_hand_nj, on_hand_ca AS p_on_hand_ca,"
+        f" {cost} AS item_cost, on_hand_{sfx} AS on_hand, committed_{sfx} AS committed, {available} AS available,"
+        f" inv_value_{sfx} AS inv_value, {on_order} AS on_order FROM active{where}"
+    )
+
+
+def _openings(timing: str) -> str:
+    def r(k: int) -> str:
+        if timing == "reference":
+            hit = f"month(next_drop_date) = month(CAST({{as_of}} + to_months({k}) AS DATE))"
+        else:
+            hit = f"CAST(date_trunc('month', next_drop_date) AS DATE) = CAST(date_trunc('month', {{as_of}}) + to_months({k}) AS DATE)"
+        return f"(CASE WHEN site IN ('Global', 'NJ') AND {hit} THEN next_drop_cases ELSE 0e0 END)"
+
+    shift = 2 if timing == "reference" else 1
+    cols = [f"on_hand + {r(0)} - remaining AS opening_1"]
+    for i in range(2, 7):
+        cols.append(f"opening_{i - 1} + {r(i - shift)} - forecast_{i - 1} AS opening_{i}")
+    return ",\n    ".join(cols)
+
+
+def _report_rows(timing: str) -> str:
+    sites = " UNION ALL\n  ".join(
+        [
+            _site_select("Global", "total", "on_hand_total - committed_total", "cost_nj", "on_order_nj", ""),
+            _site_select("NJ", "nj", "available_nj", "cost_nj", "on_order_nj",
+                         " WHERE coalesce(on_hand_nj > 0, false) OR coalesce(on_order_nj > 0, false)"),
+            _site_select("CA", "ca", "available_ca", "cost_ca", "on_order_ca",
+                         " WHERE coalesce(on_hand_ca > 0, false) OR coalesce(on_order_ca > 0, false)"),
+            _site_select("IL", "il", "available_il", "cost_il", "NULL::DOUBLE", " WHERE on_hand_il > 0"),
+            _site_select("VA", "va", "available_va", "cost_va", "NULL::DOUBLE", " WHERE on_hand_va > 0"),
+        ]
+    )
+    b = "(t60 - t30)"
+    e = "(t30 * (7e0 / 30e0))"
+    forecasts = ",\n    ".join(
+        f"CASE WHEN yoy_trend IS NOT NULL THEN {_round(f'yoy_trend * h{12 - i} + h{12 - i}', 2)} ELSE t30 END AS forecast_{i}"
+        for i in range(1, 7)
+    )
+    return f"""
+site_rows AS (
+  {sites}
+),
+vel_global AS (
+  {_velocity("global")}
+),
+vel_site AS (
+  {_velocity("site")}
+),
+vel AS (
+  SELECT 'Global' AS site, product_code, t7, t30, t60, t90, t120, mtd FROM vel_global
+  UNION ALL
+  SELECT CASE warehouse WHEN 'SBC1' THEN 'NJ' WHEN 'CAW1' THEN 'CA' WHEN 'ILL1' THEN 'IL' ELSE 'VA' END,
+         product_code, t7, t30, t60, t90, t120, mtd
+  FROM vel_site WHERE warehouse IN ('SBC1', 'CAW1', 'ILL1', 'VAW1')
+),
+with_vel AS (
+  SELECT r.*, coalesce(v.t7, 0e0) AS t7, coalesce(v.t30, 0e0) AS t30, coalesce(v.t60, 0e0) AS t60,
+         coalesce(v.t90, 0e0) AS t90, v.t120, coalesce(v.mtd, 0e0) AS mtd
+  FROM site_rows r LEFT JOIN vel v ON v.site = r.site AND v.product_code = r.product_code
+),
+measured AS (
+  SELECT *,
+    t120 - t90 AS band_120_90, t90 - t60 AS band_90_60, t60 - t30 AS band_60_30,
+    {_round(f"(t30 - {b}) / nullif({b}, 0e0)", 1)} AS trend_30d,
+    {_round(f"(t7 - {e}) / nullif({e}, 0e0)", 1)} AS trend_7d,
+    {_round("available / nullif(t30, 0e0)", 1)} AS months_of_cover,
+    mtd / (dayofmonth({{as_of}}) / dayofmonth(last_day({{as_of}}))) AS current_month_forecast
+  FROM with_vel
+),
+with_hist AS (
+  SELECT m.*, m.current_month_forecast - m.mtd AS remaining,
+         y.h13 AS hist_m13, y.h12 AS hist_m12, y.h11 AS hist_m11, y.h10 AS hist_m10,
+         y.h6, y.h7, y.h8, y.h9, y.h10, y.h11, y.yoy_trend
+  FROM measured m LEFT JOIN yoy y ON y.site = m.site AND y.product_family = m.product_family AND y.size = m.size
+),
+forecasted AS (
+  SELECT *,
+    {forecasts}
+  FROM with_hist
+),
+report_rows AS (
+  SELECT *,
+    {_openings(timing)}
+  FROM forecasted
+)"""
+
+
 def _sql_files() -> dict[str, Path]:
     files = {}
     for path in sorted(_PACKAGE.rglob("*.sql")):
@@ -126,6 +239,9 @@ def render(body: str, as_of: str = DEFAULT_AS_OF) -> str:
     """Complete a query body with the shared typed inputs and the report date."""
     body = body.strip().rstrip(";")
     shared = SHARED_INPUTS
+    if "report_rows" in body:
+        timing = "calendar" if "-- receipts: calendar" in body else "reference"
+        shared = shared + "," + _report_rows(timing)
     if body[:4].upper() == "WITH":
         text = "WITH" + shared + ",\n" + body[4:]
     else:
