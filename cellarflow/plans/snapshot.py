@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarflow.operators.history import history_profile, managed_history, monthly_by_warehouse, site_monthly
 from cellarflow.operators.lines import current_invoice_lines, live_lines
 from cellarflow.operators.velocity import coded_partials
-from cellarflow.sources.history import complete_lines, clean_history
+from cellarflow.sources.history import clean_history, complete_lines, demand_lines
 from cellarflow.sources.products import active_products, load_products
 from cellarflow.sources.readers import read_entity
 
@@ -73,7 +73,7 @@ class Snapshot:
 
     @cached_property
     def monthly_by_warehouse(self) -> DataFrame:
-        return monthly_by_warehouse(self.managed_history)
+        return monthly_by_warehouse(demand_lines(self.sales_history_raw))
 
     @cached_property
     def site_monthly(self) -> DataFrame:

@@ -5,20 +5,23 @@ missing-value token; a row with any missing field is dropped, used or not.
 Complete rows whose date or numbers do not parse go to a quarantine table
 instead of the typed history, so every complete line lands in exactly one of
 the two.
+
+A complete row holds no token at all, so completeness is one predicate over
+the raw text and needs no rewritten copy of the row; each parse is tested
+once in the filter and done once in the projection.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.functions.expressions import missing_to_null, parse_decimal, parse_iso_date
+from cellarflow.config import DROP_SHIP_HISTORY, MISSING_TOKENS
+from cellarflow.functions.expressions import DECIMAL_PATTERN, missing_to_null, parse_iso_date
 from cellarflow.sources.schemas import SALES_HISTORY_TEXT_COLUMNS
 
-# Fields that are parsed, with the parser of each.
-PARSED_FIELDS = {"delivery_date": parse_iso_date, "size": parse_decimal, "cases_sold": parse_decimal}
-
 HISTORY_COLUMNS = ["line_id", *SALES_HISTORY_TEXT_COLUMNS]
+PARSED_FIELDS = ["delivery_date", "size", "cases_sold"]
 
 
 def null_missing(raw: DataFrame) -> DataFrame:
@@ -26,37 +29,51 @@ def null_missing(raw: DataFrame) -> DataFrame:
     return raw.select("line_id", *[missing_to_null(F.col(c)).alias(c) for c in SALES_HISTORY_TEXT_COLUMNS])
 
 
-def complete_rows(raw: DataFrame) -> DataFrame:
-    """Tokens nulled and rows with any missing field dropped (repeats not yet collapsed)."""
-    return null_missing(raw).na.drop("any")
+def _present(c: Column) -> Column:
+    return c.isNotNull() & ~c.isin(MISSING_TOKENS)
+
 
+def _is_decimal(c: Column) -> Column:
+    return F.trim(c).rlike(DECIMAL_PATTERN)
 
-def with_parsed(complete: DataFrame) -> DataFrame:
-    """Attach ``_parsed_*`` columns: the typed value of each parsed field, null when its text does not parse."""
-    return complete.withColumns({f"_parsed_{c}": parse(F.col(c)) for c, parse in PARSED_FIELDS.items()})
+
+def _decimal(c: Column) -> Column:
+    return F.trim(c).try_cast("double")
+
+
+def _valid(field: str) -> Column:
+    c = F.col(field)
+    return parse_iso_date(c).isNotNull() if field == "delivery_date" else _is_decimal(c)
+
+
+def complete_rows(raw: DataFrame) -> DataFrame:
+    """Rows whose every field is present (not null, not a token); repeats not yet collapsed."""
+    cond = F.col("line_id").isNotNull()
+    for c in SALES_HISTORY_TEXT_COLUMNS:
+        cond = cond & _present(F.col(c))
+    return raw.where(cond)
 
 
 def complete_lines(raw: DataFrame) -> DataFrame:
-    """Tokens nulled, incomplete rows dropped, one row per ``line_id``, parse results attached.
+    """Complete rows, one per ``line_id``.
 
-    Rows sharing a ``line_id`` are copies, so one of them stands for the line.
+    Rows sharing a ``line_id`` are exact copies, so ``distinct`` keeps one row
+    per line: a hash aggregation on the row itself, combined map-side.
     """
-    return with_parsed(complete_rows(raw).dropDuplicates(["line_id"]))
+    return complete_rows(raw).distinct()
 
 
 def clean_history(complete: DataFrame) -> DataFrame:
-    """Typed history: the complete lines whose every parsed field parses."""
-    ok = F.lit(True)
-    for c in PARSED_FIELDS:
-        ok = ok & F.col(f"_parsed_{c}").isNotNull()
+    """Typed history: the complete lines whose date and numbers parse."""
+    ok = _valid("size") & _valid("cases_sold") & _valid("delivery_date")
     return complete.where(ok).select(
         "line_id",
         "product_family",
-        F.col("_parsed_size").alias("size"),
+        _decimal(F.col("size")).alias("size"),
         "warehouse",
         "is_sample",
-        F.col("_parsed_delivery_date").alias("delivery_date"),
-        F.col("_parsed_cases_sold").alias("cases_sold"),
+        parse_iso_date(F.col("delivery_date")).alias("delivery_date"),
+        _decimal(F.col("cases_sold")).alias("cases_sold"),
         "customer_name",
         "invoice_number",
         "item_description",
@@ -66,15 +83,23 @@ def clean_history(complete: DataFrame) -> DataFrame:
 def quarantined_history(complete: DataFrame) -> DataFrame:
     """One row per complete line and field whose text does not parse, with the raw text."""
     bad = F.array(
-        *[
-            F.when(F.col(f"_parsed_{c}").isNull(), F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value")))
-            for c in PARSED_FIELDS
-        ]
-    )
-    return (
-        complete.select("line_id", F.inline(F.filter(bad, lambda x: x.isNotNull())))
-        .select("line_id", "field", "raw_value")
+        *[F.when(~_valid(c), F.struct(F.lit(c).alias("field"), F.col(c).alias("raw_value"))) for c in PARSED_FIELDS]
     )
+    return complete.select("line_id", F.inline(F.filter(bad, lambda x: x.isNotNull()))).select("line_id", "field", "raw_value")
+
+
+def demand_lines(raw: DataFrame) -> DataFrame:
+    """Clean history lines that count towards demand, narrowed to the columns the monthly sums use.
+
+    Every filter here is row-local and copies are identical, so the filters
+    (not a sample, not drop-shipped -- cheapest first -- then complete and
+    parsed) run before the ``distinct`` that collapses copies, and the
+    shuffle carries only ``(line_id, family, size, warehouse, delivery_date,
+    cases_sold)``.
+    """
+    managed = raw.where((F.col("is_sample") == "N") & (F.col("warehouse") != DROP_SHIP_HISTORY))
+    typed = clean_history(complete_rows(managed))
+    return typed.select("line_id", "product_family", "size", "warehouse", "delivery_date", "cases_sold").distinct()
 
 
 def load_sales_history(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from cellarflow.operators import ledger
 from cellarflow.operators.lines import product_codes
 from cellarflow.operators.velocity import trailing_sales_by_site
 from cellarflow.sources.filesystem import FileSystem
-from cellarflow.sources.history import clean_history, complete_rows, quarantined_history, with_parsed
+from cellarflow.sources.history import clean_history, complete_rows, quarantined_history
 from cellarflow.sources.readers import table_path
 from cellarflow.sources.schemas import SOURCES
 from cellarflow.streaming.lines import CurrentLines, LineChangeProcessor, daily_aggregate, velocity_aggregate
@@ -114,9 +114,8 @@ class HistoryIngest:
         once = complete_rows(raw_stream).dropDuplicates(["line_id"])
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            parsed = with_parsed(batch)
-            self.clean.apply(f"{batch_id:012d}", clean_history(parsed))
-            self.quarantine.apply(f"{batch_id:012d}", quarantined_history(parsed))
+            self.clean.apply(f"{batch_id:012d}", clean_history(batch))
+            self.quarantine.apply(f"{batch_id:012d}", quarantined_history(batch))
 
         _run(once, write, f"{self.state_dir}/_checkpoint")
 
