@@ -540,3 +540,26 @@ def streaming_cash_flow(spark: SparkSession, root: str, as_of=None, state_dir: s
         report_date(spark, as_of),
     )
     return flow.report()
+
+
+def learned_demand_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Six-month forecast per (site, product) from a model trained on monthly history.
+
+    Products whose (family, size) has no history at their site fall back to
+    the 30-day rate, as the seasonal rule does; ``method`` tells which applied.
+    """
+    from cellarflow.operators.learned import attach_learned, learned_forecast
+
+    snap, d = _snap(spark, root), report_date(spark, as_of)
+    rows = outlook.attach_velocity(stock.site_rows(snap.active), reports.site_velocity(snap, d))
+    forecast = learned_forecast(snap.site_monthly, d)
+    return attach_learned(rows, forecast).select(
+        "site", "product_id", "product_code", "method", *[f"forecast_{i}" for i in range(1, 7)]
+    )
+
+
+def trend_movers(spark: SparkSession, root: str, as_of=None, k: int = 10) -> DataFrame:
+    """The k fastest rising and falling products per site by 30-day trend."""
+    from cellarflow.operators.movers import trend_movers as movers
+
+    return movers(_measures(spark, root, as_of), k)
