@@ -49,11 +49,20 @@ def monthly_sales_by_site(by_warehouse: DataFrame) -> DataFrame:
 
 
 def site_monthly(by_warehouse: DataFrame) -> DataFrame:
-    """Monthly history keyed by report site: Global over all managed warehouses, plus each site."""
+    """Monthly history keyed by report site: Global over all managed warehouses, plus each site.
+
+    Each (warehouse, family, size, month) row is sent to Global and to its
+    own site by one generator, then summed once, so the history branch is a
+    single plan (no union of two differently filtered copies).
+    """
     site_of = F.create_map(*[x for name, wh in SITE_WAREHOUSES.items() for x in (F.lit(wh), F.lit(name))])
-    sites = monthly_sales_by_site(by_warehouse).select(site_of[F.col("warehouse")].alias("site"), *KEY, "month", "cases")
-    total = monthly_sales_global(by_warehouse).select(F.lit(GLOBAL).alias("site"), *KEY, "month", "cases")
-    return total.unionByName(sites)
+    sites = F.array(F.lit(GLOBAL), site_of[F.col("warehouse")])
+    return (
+        by_warehouse.select(F.explode(sites).alias("site"), *KEY, "month", "cases")
+        .where(F.col("site").isNotNull())
+        .groupBy("site", *KEY, "month")
+        .agg(F.sum("cases").alias("cases"))
+    )
 
 
 def history_profile(monthly: DataFrame, as_of: Column) -> DataFrame:
