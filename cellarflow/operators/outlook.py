@@ -18,15 +18,12 @@ FILLED_MEASURES = ["t7", "t30", "t60", "t90", "mtd"]
 RECEIPT_TIMINGS = ("reference", "calendar")
 
 
-def site_velocity(by_code: DataFrame, by_site: DataFrame) -> DataFrame:
-    """Velocity keyed by report site: Global from the all-warehouse figures, sites from theirs."""
+def velocity_by_report_site(grains: DataFrame) -> DataFrame:
+    """Rows of the all-grains velocity keyed by report site; warehouses without a site report drop out."""
     site_of = F.create_map(*[x for name, wh in SITE_WAREHOUSES.items() for x in (F.lit(wh), F.lit(name))])
+    site = F.when(F.col("grain") == "all", F.lit(GLOBAL)).otherwise(site_of[F.col("warehouse")])
     measures = ["t7", "t30", "t60", "t90", "t120", "mtd"]
-    total = by_code.select(F.lit(GLOBAL).alias("site"), "product_code", *measures)
-    sites = by_site.where(F.col("warehouse").isin(list(SITE_WAREHOUSES.values()))).select(
-        site_of[F.col("warehouse")].alias("site"), "product_code", *measures
-    )
-    return total.unionByName(sites)
+    return grains.select(site.alias("site"), "product_code", *measures).where(F.col("site").isNotNull())
 
 
 def attach_velocity(rows: DataFrame, velocity: DataFrame) -> DataFrame:

@@ -54,11 +54,13 @@ _STOCK = {
 
 
 def site_velocity(snap: Snapshot, as_of: Column) -> DataFrame:
-    """Velocity keyed by (site, product_code), both grains from one aggregation."""
+    """Velocity keyed by (site, product_code), both grains from one aggregation.
+
+    The grain of each grouping-sets row maps straight to its site (all
+    warehouses to Global, a site warehouse to its site), in one projection.
+    """
     grains = trailing_sales_all_grains(snap.coded_partials(as_of))
-    by_code = grains.where(F.col("grain") == "all")
-    by_site = grains.where(F.col("grain") == "warehouse")
-    return outlook.site_velocity(by_code, by_site)
+    return outlook.velocity_by_report_site(grains)
 
 
 def report_measures(snap: Snapshot, as_of: Column, timing: str = "reference") -> DataFrame:
@@ -76,12 +78,15 @@ def report_measures(snap: Snapshot, as_of: Column, timing: str = "reference") ->
 
 def attach_terms(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     """Global rows repeat once per payment-terms pair of their family (one null-terms row without any);
-    the other sites carry null terms."""
-    global_rows = measures.where(F.col("site") == GLOBAL).join(
-        pairs.select("product_family", "terms"), "product_family", "left"
-    )
-    others = measures.where(F.col("site") != GLOBAL).withColumn("terms", F.lit(None).cast("string"))
-    return global_rows.unionByName(others)
+    the other sites carry null terms.
+
+    One left join whose key is the family on Global rows and null elsewhere,
+    so the measures plan is not split into two filtered copies.
+    """
+    key = F.when(F.col("site") == GLOBAL, F.col("product_family"))
+    right = pairs.select(F.col("product_family").alias("_terms_family"), "terms")
+    joined = measures.withColumn("_terms_key", key).join(right, F.col("_terms_key") == F.col("_terms_family"), "left")
+    return joined.drop("_terms_key", "_terms_family")
 
 
 def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "reference") -> DataFrame:
@@ -125,17 +130,22 @@ def aging_for(snap: Snapshot, as_of: Column, type_name: str) -> DataFrame:
     return report.orderBy("bucket_order").select("bucket", "bucket_order", "balance")
 
 
-def report_tables(snap: Snapshot, as_of: Column, names: list[str]) -> dict[str, DataFrame]:
-    """Plans of the named reports (``Global``, ``NJ``, ``CA``, ``IL``, ``VA``, ``Cash Flow``)."""
-    unknown = [n for n in names if n != "Cash Flow" and n not in _STOCK]
-    if unknown:
-        raise ValueError(f"unknown report name(s): {unknown}")
-    out = {}
-    if any(n != "Cash Flow" for n in names):
-        all_sites = inventory_report_all_sites(snap, as_of)
-        for n in names:
-            if n != "Cash Flow":
-                out[n] = site_report(all_sites, n)
-    if "Cash Flow" in names:
-        out["Cash Flow"] = cash_flow_report(snap, as_of)
-    return {n: out[n] for n in names}
+def dated_labels(report: DataFrame, as_of) -> DataFrame:
+    """Display step: rename the month-relative columns to the months they stand for.
+
+    ``hist_m13`` becomes ``October 2025`` for a November 2026 report date,
+    ``forecast_1`` becomes ``forecast: December 2026`` and ``opening_1`` becomes
+    ``Estimated Cases OH: December 2026``.  ``as_of`` is a date or ISO text.
+    """
+    import datetime as dt
+
+    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+
+    def month(k: int) -> str:
+        y, m = divmod(day.month - 1 + k, 12)
+        return dt.date(day.year + y, m + 1, 1).strftime("%B %Y")
+
+    names = {f"hist_m{k}": month(-k) for k in (13, 12, 11, 10)}
+    names.update({f"forecast_{i}": f"forecast: {month(i)}" for i in range(1, 7)})
+    names.update({f"opening_{i}": f"Estimated Cases OH: {month(i)}" for i in range(1, 7)})
+    return report.withColumnsRenamed({k: v for k, v in names.items() if k in report.columns})
