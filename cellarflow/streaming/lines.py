@@ -96,7 +96,9 @@ class LineChangeProcessor:
         winners = latest_versions(changes).select(*VERSION_COLUMNS)
         pending = [a for a in self.aggregates if not a.table.is_applied(increment_id)]
         if pending and not self.lines.table.is_applied(increment_id):
-            stored = self.lines.versions().join(winners.select("line_id"), "line_id", "left_semi")
+            # Only the stored versions of the lines this increment touches are collapsed.
+            touched = self.lines.table.rows().join(winners.select("line_id"), "line_id", "left_semi")
+            stored = latest_versions(touched).select(*VERSION_COLUMNS)
             w, s = winners.alias("w"), stored.alias("s")
             pairs = w.join(s, F.col("w.line_id") == F.col("s.line_id"), "left")
             newer = F.col("s.modified_at").isNull() | (F.col("w.modified_at") > F.col("s.modified_at"))

@@ -65,15 +65,11 @@ class IncrementTable:
         return self._rows(base, [i for i in self.applied() if i not in covered])
 
     def _rows(self, base: str | None, pending: list[str]) -> DataFrame:
-        parts = [self.spark.read.schema(self.schema).parquet(f"{self.path}/inc={i}") for i in pending]
-        if base is not None:
-            parts.append(self.spark.read.schema(self.schema).parquet(base))
-        if not parts:
+        """One scan over the base and the listed increments (a single multi-path relation)."""
+        paths = [f"{self.path}/inc={i}" for i in pending] + ([base] if base is not None else [])
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def last_applied(self) -> DataFrame:
         """Rows of the newest applied increment (for tables where each increment is a full result)."""
