@@ -89,9 +89,19 @@ def attach_terms(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.drop("_terms_key", "_terms_family")
 
 
-def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "reference") -> DataFrame:
-    """All five inventory reports as one table, ordered by site then description (nulls last)."""
-    pairs = terms.payment_terms(terms.terms_candidates(snap.po_lines))
+def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "reference", terms_pick: str = "all") -> DataFrame:
+    """All five inventory reports as one table, ordered by site then description (nulls last).
+
+    ``terms_pick="all"`` repeats a Global row per distinct terms value of its
+    family; ``"latest"`` attaches only the terms of the family's newest order.
+    """
+    candidates = terms.terms_candidates(snap.po_lines)
+    if terms_pick == "all":
+        pairs = terms.payment_terms(candidates)
+    elif terms_pick == "latest":
+        pairs = terms.payment_terms_latest(candidates)
+    else:
+        raise ValueError(f"terms_pick must be 'all' or 'latest', not {terms_pick!r}")
     table = attach_terms(report_measures(snap, as_of, timing), pairs)
     return table.select(*ALL_SITES_COLUMNS).orderBy("site", F.asc_nulls_last("description"), "product_id", F.asc_nulls_last("terms"))
 

@@ -73,3 +73,23 @@ def test_calendar_edges(spark, as_of, elapsed, m_minus_2, window7):
 def test_dated_labels(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0)], "hist_m13 double, forecast_1 double, opening_4 double")
     assert dated_labels(df, "2026-11-18").columns == ["October 2025", "forecast: December 2026", "Estimated Cases OH: March 2027"]
+
+
+def test_latest_terms_give_one_global_row_per_product(spark, sf001):
+    from cellarflow.plans.reports import inventory_report_all_sites
+    from cellarflow.plans.snapshot import Snapshot
+
+    snap = Snapshot.read(spark, sf001)
+    table = inventory_report_all_sites(snap, jobs.report_date(spark), terms_pick="latest")
+    global_rows = table.where("site = 'Global'")
+    assert global_rows.count() == snap.active.count() == global_rows.select("product_id").distinct().count()
+
+
+def test_command_line_lists_and_runs_jobs(capsys, data_dir):
+    import os
+
+    from cellarflow.__main__ import job_names, main
+
+    assert "inventory_report_global" in job_names() and "publish_all_reports" in job_names()
+    main(["open_payables", os.path.join(data_dir, "sf0.001")])
+    assert "balance" in capsys.readouterr().out
