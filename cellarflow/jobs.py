@@ -159,7 +159,7 @@ def trailing_quarters_yoy(spark: SparkSession, root: str, as_of=None) -> DataFra
 # ---------------------------------------------------------------- measures
 
 
-def _measures(spark, root, as_of, timing="reference") -> DataFrame:
+def _measures(spark, root, as_of, timing="month_number") -> DataFrame:
     return reports.report_measures(_snap(spark, root), report_date(spark, as_of), timing)
 
 
@@ -194,8 +194,8 @@ _OPENINGS = [f"opening_{i}" for i in range(1, 7)]
 
 
 def stock_projection_receiving(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Projected opening stock at Global and NJ with the next receipt, by the reference timing."""
-    m = _measures(spark, root, as_of, "reference")
+    """Projected opening stock at Global and NJ with the next receipt, matching the month number only."""
+    m = _measures(spark, root, as_of, "month_number")
     return m.where(F.col("site").isin(reports.RECEIVING_SITES)).select("site", "product_id", "product_code", *_OPENINGS)
 
 

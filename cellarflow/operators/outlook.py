@@ -15,7 +15,7 @@ from cellarflow.config import GLOBAL, HORIZON, SITE_WAREHOUSES
 from cellarflow.functions.expressions import month_at, month_elapsed, month_start, rnd
 
 FILLED_MEASURES = ["t7", "t30", "t60", "t90", "mtd"]
-RECEIPT_TIMINGS = ("reference", "calendar")
+RECEIPT_TIMINGS = ("month_number", "calendar")
 
 
 def velocity_by_report_site(grains: DataFrame) -> DataFrame:
@@ -81,13 +81,13 @@ def with_forecast(df: DataFrame, horizon: int = HORIZON) -> DataFrame:
 def receipt(as_of: Column, k: int, timing: str) -> Column:
     """Cases of the next inbound receipt that land in month ``k``, else 0.
 
-    ``reference`` matches the month number only, the year ignored;
+    ``month_number`` matches the month number only, the year ignored;
     ``calendar`` matches year and month, so a stale receipt never lands.
     A null receipt date means no receipt; a null quantity in a matching
     month is null.
     """
     d, q = F.col("next_drop_date"), F.col("next_drop_cases")
-    if timing == "reference":
+    if timing == "month_number":
         hit = F.month(d) == F.month(F.add_months(as_of, k))
     elif timing == "calendar":
         hit = month_start(d) == month_at(as_of, k)
@@ -96,17 +96,17 @@ def receipt(as_of: Column, k: int, timing: str) -> Column:
     return F.when(hit, q).otherwise(F.lit(0.0))
 
 
-def with_projection(df: DataFrame, as_of: Column, receives: Column, timing: str = "reference", horizon: int = HORIZON) -> DataFrame:
+def with_projection(df: DataFrame, as_of: Column, receives: Column, timing: str = "month_number", horizon: int = HORIZON) -> DataFrame:
     """Projected opening stock of months 1..horizon (not rounded; may be negative).
 
     ``opening_1 = on_hand + r(0) - remaining`` and
     ``opening_i = opening_(i-1) + r(j) - forecast_(i-1)``, with ``j = i - 2``
-    under the ``reference`` timing (a receipt due this month counts twice and
+    under the ``month_number`` timing (a receipt due this month counts twice and
     a later one a month late) and ``j = i - 1`` under ``calendar``.  Rows
     where ``receives`` is false (transfer-supplied sites) get no receipts.
     A null anywhere nulls that figure and all later ones.
     """
-    shift = 2 if timing == "reference" else 1
+    shift = 2 if timing == "month_number" else 1
 
     def r(k: int) -> Column:
         return F.when(receives, receipt(as_of, k, timing)).otherwise(F.lit(0.0))

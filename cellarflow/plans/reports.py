@@ -63,7 +63,7 @@ def site_velocity(snap: Snapshot, as_of: Column) -> DataFrame:
     return outlook.velocity_by_report_site(grains)
 
 
-def report_measures(snap: Snapshot, as_of: Column, timing: str = "reference") -> DataFrame:
+def report_measures(snap: Snapshot, as_of: Column, timing: str = "month_number") -> DataFrame:
     """Every listed (site, product) row with stock, velocity, trends, cover, forecast and projection."""
     df = outlook.attach_velocity(site_rows(snap.active), site_velocity(snap, as_of))
     df = outlook.with_bands_and_trends(df)
@@ -89,7 +89,7 @@ def attach_terms(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.drop("_terms_key", "_terms_family")
 
 
-def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "reference", terms_pick: str = "all") -> DataFrame:
+def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "month_number", terms_pick: str = "all") -> DataFrame:
     """All five inventory reports as one table, ordered by site then description (nulls last).
 
     ``terms_pick="all"`` repeats a Global row per distinct terms value of its

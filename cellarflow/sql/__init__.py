@@ -143,13 +143,13 @@ def _site_select(site: str, sfx: str, available: str, cost: str, on_order: str,
 
 def _openings(timing: str) -> str:
     def r(k: int) -> str:
-        if timing == "reference":
+        if timing == "month_number":
             hit = f"month(next_drop_date) = month(CAST({{as_of}} + to_months({k}) AS DATE))"
         else:
             hit = f"CAST(date_trunc('month', next_drop_date) AS DATE) = CAST(date_trunc('month', {{as_of}}) + to_months({k}) AS DATE)"
         return f"(CASE WHEN site IN ('Global', 'NJ') AND {hit} THEN next_drop_cases ELSE 0e0 END)"
 
-    shift = 2 if timing == "reference" else 1
+    shift = 2 if timing == "month_number" else 1
     cols = [f"on_hand + {r(0)} - remaining AS opening_1"]
     for i in range(2, 7):
         cols.append(f"opening_{i - 1} + {r(i - shift)} - forecast_{i - 1} AS opening_{i}")
@@ -240,7 +240,7 @@ def render(body: str, as_of: str = DEFAULT_AS_OF) -> str:
     body = body.strip().rstrip(";")
     shared = SHARED_INPUTS
     if "report_rows" in body:
-        timing = "calendar" if "-- receipts: calendar" in body else "reference"
+        timing = "calendar" if "-- receipts: calendar" in body else "month_number"
         shared = shared + "," + _report_rows(timing)
     if body[:4].upper() == "WITH":
         text = "WITH" + shared + ",\n" + body[4:]

@@ -40,7 +40,7 @@ def base_row(spark, next_drop_date=None, next_drop_cases=100.0, site="Global"):
     return spark.createDataFrame([row], schema)
 
 
-def measured(df, timing="reference"):
+def measured(df, timing="month_number"):
     df = outlook.with_bands_and_trends(df)
     df = outlook.with_cover(df)
     df = outlook.with_run_rate(df, as_of())
@@ -71,9 +71,9 @@ PROJECTIONS = [
 ]
 
 
-@pytest.mark.parametrize("drop_date, cases, reference, calendar", PROJECTIONS)
-def test_opening_stock_with_a_receipt(spark, drop_date, cases, reference, calendar):
-    for timing, expected in (("reference", reference), ("calendar", calendar)):
+@pytest.mark.parametrize("drop_date, cases, month_number, calendar", PROJECTIONS)
+def test_opening_stock_with_a_receipt(spark, drop_date, cases, month_number, calendar):
+    for timing, expected in (("month_number", month_number), ("calendar", calendar)):
         r = measured(base_row(spark, drop_date, cases), timing).first()
         got = [r[f"opening_{i}"] for i in range(1, 7)]
         assert got == [pytest.approx(e) if e is not None else None for e in expected], timing
