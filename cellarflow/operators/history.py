@@ -28,6 +28,15 @@ def managed_history(history: DataFrame) -> DataFrame:
     return history.where((F.col("is_sample") == "N") & (F.col("warehouse") != DROP_SHIP_HISTORY))
 
 
+def for_site(df: DataFrame, site: str) -> DataFrame:
+    """Rows of one report site: its warehouse's rows, or every row for Global."""
+    if site == GLOBAL:
+        return df
+    if site not in SITE_WAREHOUSES:
+        raise ValueError(f"unknown site {site!r}; expected Global or one of {sorted(SITE_WAREHOUSES)}")
+    return df.where(F.col("warehouse") == SITE_WAREHOUSES[site])
+
+
 def monthly_by_warehouse(managed: DataFrame) -> DataFrame:
     """Net cases per (warehouse, family, size, first day of month)."""
     return (

@@ -93,3 +93,13 @@ def test_command_line_lists_and_runs_jobs(capsys, data_dir):
     assert "inventory_report_global" in job_names() and "publish_all_reports" in job_names()
     main(["open_payables", os.path.join(data_dir, "sf0.001")])
     assert "balance" in capsys.readouterr().out
+
+
+def test_for_site_slices_by_warehouse(spark):
+    from cellarflow.operators.history import for_site
+
+    df = spark.createDataFrame([("SBC1",), ("CAW1",), ("DSW",), (None,)], "warehouse string")
+    assert [r.warehouse for r in for_site(df, "NJ").collect()] == ["SBC1"]
+    assert for_site(df, "Global").count() == 4
+    with pytest.raises(ValueError):
+        for_site(df, "TX")
