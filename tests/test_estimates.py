@@ -48,3 +48,19 @@ def test_top_families_are_the_exact_top_twenty(spark, sf001):
         if r.total > cut + 0.001 * grand:
             assert (r.product_family, r.size) in got
     assert all(abs(got[k] - exact.get(k, got[k])) <= 0.001 * grand for k in got)
+
+
+def test_pivots_round_trip_to_their_long_forms(spark, sf001):
+    long = jobs.cash_flow_report(spark, sf001)
+    wide = jobs.cash_flow_pivot(spark, sf001)
+    labels = [c for c in wide.columns if c != "type"]
+    assert labels[0] == "3+ Months Ago" and labels[1:] == sorted(labels[1:])
+    cells = {(r.type, b): r[b] for r in wide.collect() for b in labels if r[b] is not None}
+    assert cells == {(r.type, r.bucket): r.balance for r in long.collect()}
+
+    monthly = jobs.monthly_sales_global(spark, sf001)
+    pivot = jobs.monthly_sales_pivot(spark, sf001)
+    months = [c for c in pivot.columns if c not in ("product_family", "size")]
+    got = {(r.product_family, r.size, m): r[m] for r in pivot.collect() for m in months if r[m] != 0}
+    want = {(r.product_family, r.size, r.month.strftime("%Y-%m")): r.cases for r in monthly.collect() if r.cases != 0}
+    assert got == want
