@@ -80,10 +80,14 @@ def attach_terms(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     """Global rows repeat once per payment-terms pair of their family (one null-terms row without any);
     the other sites carry null terms.
 
-    One left join whose key is the family on Global rows and null elsewhere,
-    so the measures plan is not split into two filtered copies.
+    One left join whose key is the family on Global rows, so the measures
+    plan is not split into two filtered copies.  Other rows get a distinct key
+    that no family can equal (it starts with a NUL character) rather than a
+    null, so a shuffled join spreads them instead of hashing them all to the
+    partition of null.
     """
-    key = F.when(F.col("site") == GLOBAL, F.col("product_family"))
+    spread = F.concat(F.lit("\u0000"), F.col("site"), F.lit(":"), F.col("product_id").cast("string"))
+    key = F.when(F.col("site") == GLOBAL, F.col("product_family")).otherwise(spread)
     right = pairs.select(F.col("product_family").alias("_terms_family"), "terms")
     joined = measures.withColumn("_terms_key", key).join(right, F.col("_terms_key") == F.col("_terms_family"), "left")
     return joined.drop("_terms_key", "_terms_family")
