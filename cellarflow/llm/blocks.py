@@ -113,3 +113,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             to = max(at + 1, int(np.searchsorted(sizes, sizes[at] + limit, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
+
+
+def carried(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and all other columns in one struct ``rest``, so that no name can clash."""
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), rest.alias("rest"))
+
+
+def restored(out: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` of the documents that :func:`carried` took apart, with their new text."""
+    return out.select(*(F.col("text") if c == "text" else F.col(f"rest.`{c}`").alias(c) for c in columns))
