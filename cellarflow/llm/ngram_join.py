@@ -3,9 +3,10 @@
 Equal texts are one node. Of each node's shingles, a share with the least hashes
 is counted over the corpus. Two linked sets miss at most a fifth of each other,
 so this sample must have a known number of shingles in common; a node whose
-sample is hardly shared can't have a link and goes no further. The rest meet by
-their rarest common shingles, and each group of them is searched through a
-prefix tree. No step drops a link between different texts.
+sample is hardly shared can't have a link and goes no further. All shingles of
+the rest are counted; a node with links shares four fifths of them, and meets its
+partners at one of its rarest. Each group that meets is searched through a prefix
+tree. No step drops a link between different texts.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from cellarflow.llm import blocks
 from cellarflow.llm.components import components
 from cellarflow.llm.prefix_tree import linked_groups
 from cellarflow.llm.tables import stored
-from cellarflow.llm.words import split_words, window_hashes
+from cellarflow.llm.words import found, split_words, window_hashes
 
 SHINGLE = 5
 PERCENT = 80
@@ -30,7 +31,6 @@ GROUP_SHINGLES = 4_000_000
 GROUP_TEXTS = 1_000
 
 SETS = "node string, n_shingles long, shingles binary, meets array<long>"
-_SIDE = "block int, node string, hashes binary, times binary"
 
 
 def shingle_sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
@@ -69,24 +69,30 @@ def _count(docs: pa.Table, side: pa.Table, n_shards: int) -> pa.Table:
     return blocks.parts(block, np.concatenate([np.zeros(0, dtype=np.uint64), *map(_sample, sets)]), n_shards)
 
 
+def _narrow(docs: pa.Table, side: pa.Table, n_shards: int) -> pa.Table:
+    """All shingles of the nodes whose sample is shared enough for a link."""
+    own = _own(docs, side)
+    shared, _ = blocks.told(side.filter(pa.compute.is_valid(side["hashes"])))
+    # A linked set has at least 4/5 of this size, so at least so many common shingles are in both samples.
+    sets = [x for x in (shingle_sets(own["text"]) if own.num_rows else []) if np.count_nonzero(found(_sample(x), shared)) >= max(1, -(-len(x) // 25))]
+    block = own["block"][0].as_py() if own.num_rows else 0
+    return blocks.parts(block, np.concatenate([np.zeros(0, dtype=np.uint64), *sets]), n_shards)
+
+
 def _choose(docs: pa.Table, side: pa.Table) -> pa.Table:
-    """All nodes of a block; those that may have a link with their shingles and with the hashes at which they meet others."""
+    """All nodes of a block; those that may have a link with their shingles and the rarest of them, at which they meet others."""
     own = _own(docs, side)
     shared, times = blocks.told(side.filter(pa.compute.is_valid(side["hashes"])))
     rows = []
     for node, shingles in zip(own["node"].to_pylist(), shingle_sets(own["text"]) if own.num_rows else []):
-        sample = _sample(shingles)
-        at = np.searchsorted(shared, sample) if len(shared) else np.zeros(len(sample), dtype=np.int64)
-        at[at == len(shared)] = 0
-        at = at[shared[at] == sample] if len(shared) else at[:0]
-        # A linked set has at least 4/5 of this size, so at least so many common shingles are in both samples.
-        least = -(-len(shingles) // 25)
-        if len(at) < max(1, least):
-            rows.append((node, len(shingles), None, None))
+        n = len(shingles)
+        common = shingles[found(shingles, shared)]
+        if not n or 100 * len(common) < PERCENT * n:
+            rows.append((node, n, None, None))
             continue
-        # As many of the most frequent can go: the rarest common one stays on both sides.
-        meets = shared[at[np.lexsort((shared[at], times[at]))][: len(at) - least + 1]]
-        rows.append((node, len(shingles), shingles.tobytes(), meets.astype(np.int64)))
+        # Linked sets have one of their n - ceil(0.8 n) + 1 rarest in common; those that nobody shares come first.
+        rarest = np.lexsort((common, times[np.searchsorted(shared, common)]))[: len(common) - -(-PERCENT * n // 100) + 1]
+        rows.append((node, n, shingles.tobytes(), common[rarest].astype(np.int64)))
     kinds = [pa.string(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
     return pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], names=["node", "n_shingles", "shingles", "meets"])
 
@@ -94,8 +100,8 @@ def _choose(docs: pa.Table, side: pa.Table) -> pa.Table:
 def _search(group: pa.Table) -> pa.Table:
     nodes = group["node"].to_pylist()
     first: dict[int, str] = {}
-    found = linked_groups([np.frombuffer(x.as_py(), dtype=np.uint64) for x in group["shingles"]], PERCENT)
-    links = [(node, first.setdefault(g, node)) for node, g in zip(nodes, found.tolist())]
+    groups = linked_groups([np.frombuffer(x.as_py(), dtype=np.uint64) for x in group["shingles"]], PERCENT)
+    links = [(node, first.setdefault(g, node)) for node, g in zip(nodes, groups.tolist())]
     links = [x for x in links if x[0] != x[1]]
     return pa.table({"a": pa.array([x[0] for x in links], pa.string()), "b": pa.array([x[1] for x in links], pa.string())})
 
@@ -143,6 +149,10 @@ def _links(sets: DataFrame) -> DataFrame:
     return links.unionByName(_searched(pairs, "label", "part", "chunk"))
 
 
+def _told(nodes: DataFrame, shared: DataFrame) -> DataFrame:
+    return nodes.unionByName(shared.withColumn("node", F.lit(None).cast("string")))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 
@@ -160,7 +170,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = blocks.dealt(ids.groupBy("node").agg(F.min("doc_id").alias("doc_id")), n, "doc_id", "node").select("block", "node")
     side = nodes.withColumns({"hashes": F.lit(None).cast("binary"), "times": F.lit(None).cast("binary")})
     shared = blocks.shared(blocks.each_block_with(dealt, side, partial(_count, n_shards=n), blocks.PARTS))
-    told = side.unionByName(shared.withColumn("node", F.lit(None).cast("string")))
+    shared = blocks.shared(blocks.each_block_with(dealt, _told(side, shared), partial(_narrow, n_shards=n), blocks.PARTS))
+    told = _told(side, shared)
     sets = stored(blocks.each_block_with(dealt, told, _choose, SETS), "shingles")
     labels = components(_links(sets.filter("shingles is not null")))
     groups = sets.select("node", "n_shingles").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
