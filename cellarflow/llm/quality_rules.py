@@ -102,7 +102,7 @@ def ledger(docs: DataFrame) -> DataFrame:
     are judged alike. ``n_lines`` counts lines with a word.
     """
     docs = blocks.carried(docs).select("rest", "text")
-    schema = docs.schema
+    schema = docs.select("rest", "text").schema
     for name in MEASURES:
         schema = schema.add(name, "long")
 
