@@ -22,6 +22,8 @@ PARTS = 32
 #: 1000 times the mean number of distinct terms of a document can be in this band.
 RAREST, COMMONEST = 1 / 1000, 1 / 4
 TERMS = 32
+#: A lexicon of up to so many terms (16 MB) goes to every executor; a larger one is joined by shuffling.
+MOST_SENT = 1_000_000
 _SPACE = "[ \\t\\n\\x0B\\f\\r]+"
 
 
@@ -56,6 +58,8 @@ def fingerprints(docs: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
     own = own.select("row", "keep", level.alias("level"), whole.alias("whole"), "terms")
     rows = own.select("row", "keep", "level", "whole", F.explode_outer(_thinned("terms", F.col("level"))).alias("term"))
     known = terms.withColumn("known", F.col("term"))
+    if terms.count() <= MOST_SENT:
+        known = F.broadcast(known)
     lists = rows.join(known, "term", "left").groupBy("row").agg(F.first("keep").alias("keep"), F.first("level").alias("level"), F.first("whole").alias("whole"), F.array_sort(F.collect_list("known")).alias("terms"))
 
     def parts(level: Column) -> Column:
