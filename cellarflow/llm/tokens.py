@@ -13,12 +13,15 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cellarflow.llm.words import split_words
+from cellarflow.llm.words import Words, hash_ranges, split_words
 
 VOCABULARY = "word_bpe_49k.json"
 END = 1
 _MOST_WORDS = 400_000
 
+_PLAIN = np.zeros(256, dtype=bool)
+_PLAIN[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+
 
 def vocabulary_path(folder: str | None = None) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -30,6 +33,21 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def _without_stops(words: Words) -> Words:
+    """A full stop or comma right after a letter or digit becomes a word of its own.
+
+    The vocabulary never joins the two, and far fewer distinct words are left to encode.
+    """
+    last, before = words.data[words.end - 1], words.data[np.maximum(words.end - 2, 0)]
+    cut = (words.end - words.start > 1) & ((last == 0x2E) | (last == 0x2C)) & _PLAIN[before]
+    more = np.r_[0, np.cumsum(cut)]
+    at = np.arange(len(cut)) + more[:-1]
+    start, end = np.empty((2, len(cut) + more[-1]), dtype=np.int64)
+    start[at], end[at] = words.start, words.end - cut
+    start[at[cut] + 1], end[at[cut] + 1] = words.end[cut] - 1, words.end[cut]
+    return Words(words.data, words.offsets, start, end, words.bounds + more[words.bounds], hash_ranges(words.data, start, end, lower=True))
+
+
 class WordIds:
     """Ids of words by their hash, kept from batch to batch."""
 
@@ -39,7 +57,7 @@ class WordIds:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text followed by :data:`END`, and where each text starts. A null text is empty."""
-        words = split_words(texts, lower=True)
+        words = _without_stops(split_words(texts))
         keys, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = keys.tolist()
         if len(self.ids) > _MOST_WORDS:
