@@ -18,6 +18,7 @@ from cellarflow.llm.words import Words, hash_ranges, split_words
 VOCABULARY = "word_bpe_49k.json"
 END = 1
 _MOST_WORDS = 400_000
+_RUN = 200
 
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
@@ -52,9 +53,32 @@ class WordIds:
     """Ids of words by their hash, kept from batch to batch."""
 
     def __init__(self, path: str):
-        self.encode = _tokenizer(path).encode_batch_fast
+        self.tokenizer = _tokenizer(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
         self.ids: dict[int, list[int]] = {}
 
+    def _encoded(self, spelled: list[str]) -> list[list[int]]:
+        """Ids of each word. Words of letters alone go in runs, and are told apart by the pieces that end a word."""
+        out: list[list[int]] = [[]] * len(spelled)
+        letters = [i for i, word in enumerate(spelled) if word.isalpha()]
+        runs = [letters[i : i + _RUN] for i in range(0, len(letters), _RUN)]
+        single = [i for i, word in enumerate(spelled) if not word.isalpha()]
+        for run, found in zip(runs, self._batch([" ".join([spelled[i] for i in run]) for run in runs])):
+            cuts = [0, *(np.flatnonzero(self.ends[found]) + 1).tolist()]
+            if len(cuts) == len(run) + 1 and cuts[-1] == len(found):
+                for i, a, b in zip(run, cuts, cuts[1:]):
+                    out[i] = found[a:b]
+            else:  # lower case took a letter apart
+                single += run
+        for i, found in zip(single, self._batch([spelled[i] for i in single])):
+            out[i] = found
+        return out
+
+    def _batch(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids, each text followed by :data:`END`, and where each text starts. A null text is empty."""
         words = _without_stops(split_words(texts))
@@ -64,8 +88,8 @@ class WordIds:
             self.ids.clear()
         new = [i for i, key in enumerate(keys) if key not in self.ids]
         spelled = [words.data[words.start[i] : words.end[i]].tobytes().decode() for i in first[new]]
-        for i, found in zip(new, self.encode(spelled, add_special_tokens=False)):
-            self.ids[keys[i]] = found.ids
+        for i, found in zip(new, self._encoded(spelled)):
+            self.ids[keys[i]] = found
         lists = [self.ids[key] for key in keys]
         sizes = np.array([*map(len, lists), 1], dtype=np.int64)  # the last one is END
         flat = np.fromiter((x for ids in lists for x in ids), dtype=np.uint32, count=int(sizes[:-1].sum()))
