@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from cellarflow.sources.schemas import SALES_HISTORY_RAW, SOURCES
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` in the snapshot folder ``root``."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` in the snapshot folder ``root``; the format is its ending."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
 def read_entity(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -28,36 +28,36 @@ def read_entity(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     ``records`` batches.
     """
     schema = SOURCES[name]
-    path = table_path(root, name) if fmt == "parquet" else root
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
 
 
 def read_sales_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed sales-history CSV export with every field kept as text.
 
-    Missing-value tokens are nulled later by :func:`cellarflow.sources.history.null_missing`,
+    Columns are taken by their header names, in any order; one that the export
+    lacks is null. A doubled quote inside a quoted field is a quote. Missing-value
+    tokens are nulled later by :func:`cellarflow.sources.history.null_missing`,
     because the CSV reader keeps ``NA`` and similar tokens as text.
     """
-    text_schema = SALES_HISTORY_RAW
-    return (
-        spark.read.option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("nullValue", None)
-        .schema(text_schema)
-        .csv(path)
-    )
+    rows = spark.read.option("header", True).option("escape", '"').csv(path)
+    return rows.select(*(
+        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_HISTORY_RAW
+    ))
 
 
 def read_record_batches(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read JSON responses of the form ``{"records": [{...}, ...]}`` as rows of entity ``name``.
 
-    Each batch is exploded into rows and the leading record-metadata field
-    (``attributes``) is dropped by name.
+    A file may hold several responses, each starting on a new line. Each batch is
+    exploded into rows and the leading record-metadata field (``attributes``) is
+    dropped by name.
     """
     schema = SOURCES[name]
     wrapped = F.from_json(F.col("value"), f"struct<records: array<{schema.simpleString()}>>")
     rows = (
         spark.read.text(path, wholetext=True)
+        # A line feed never stands inside a JSON string, so this splits between responses only.
+        .select(F.explode(F.split("value", r"(?<=\})[ \t\r]*\n\s*(?=\{)")).alias("value"))
         .select(F.explode(wrapped["records"]).alias("r"))
         .select("r.*")
     )
