@@ -30,6 +30,7 @@ def vocabulary_path(folder: str | None = None) -> str:
 
 @cache
 def _tokenizer(path: str) -> Tokenizer:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     return Tokenizer.from_file(path)
 
 
