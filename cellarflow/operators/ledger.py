@@ -93,10 +93,9 @@ def aging_by_month(buckets: DataFrame) -> DataFrame:
     rows per ledger, never over entries.
     """
     totals = buckets.groupBy("type", "bucket").agg(sum_money(F.col("balance")).alias("balance"))
-    # "3+ Months Ago" sorts after every "yyyy-MM" text, so months rank 1, 2, ...
-    # and the overdue bucket is set to 0.
+    # Months rank 1, 2, ... ahead of the overdue bucket, which is set to 0.
     is_month = F.col("bucket") != OVERDUE_LABEL
-    months = Window.partitionBy("type").orderBy("bucket")
+    months = Window.partitionBy("type").orderBy(~is_month, "bucket")
     ordered = totals.withColumn(
         "bucket_order",
         F.when(is_month, F.dense_rank().over(months)).otherwise(F.lit(0)).cast("int"),
@@ -182,7 +181,7 @@ def cash_position_by_month(report: DataFrame) -> DataFrame:
     )
     net = (F.col("receivable") - F.col("payable") - F.col("purchase_order")).cast("decimal(18,2)")
     is_month = F.col("bucket") != OVERDUE_LABEL
-    order = F.when(is_month, F.dense_rank().over(Window.orderBy("bucket"))).otherwise(F.lit(0)).cast("int")
+    order = F.when(is_month, F.dense_rank().over(Window.orderBy(~is_month, "bucket"))).otherwise(F.lit(0)).cast("int")
     return per_bucket.withColumns({"net": net, "bucket_order": order}).select(
         "bucket", "bucket_order", "receivable", "payable", "purchase_order", "net"
     )

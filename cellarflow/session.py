@@ -31,11 +31,13 @@ def build_session(master: str | None = None, app_name: str = "cellarflow", **con
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    ``spark.checkpoint.dir`` as the session names it; without one, the
-    warehouse folder.  Never a machine-local temporary folder.
+    ``spark.checkpoint.dir`` as the session names it. Only a local session
+    may do without one and then uses its warehouse folder.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
 

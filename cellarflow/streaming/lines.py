@@ -18,11 +18,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.config import WINDOWS
-from cellarflow.functions.expressions import in_last_days, in_this_month
 from cellarflow.operators.lines import CURRENT_LINE_COLUMNS, latest_versions
 from cellarflow.streaming.store import IncrementTable, latest_by, summed_by
 
@@ -93,6 +91,7 @@ class LineChangeProcessor:
 
     def apply(self, increment_id: str, changes: DataFrame) -> None:
         increment_id = str(increment_id)
+        self._catch_up()
         winners = latest_versions(changes).select(*VERSION_COLUMNS)
         pending = [a for a in self.aggregates if not a.table.is_applied(increment_id)]
         if pending and not self.lines.table.is_applied(increment_id):
@@ -110,6 +109,15 @@ class LineChangeProcessor:
                 agg.table.apply(increment_id, agg.delta(added, removed))
         self.lines.merge(increment_id, winners)
 
+    def _catch_up(self) -> None:
+        """Build an aggregate that is new to a folder of stored lines from those lines."""
+        if not self.lines.table.applied():
+            return
+        for agg in self.aggregates:
+            if not agg.table.applied():
+                versions = self.lines.versions()
+                agg.table.apply("stored", agg.delta(versions, versions.limit(0)))
+
     def foreach_batch(self) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function keyed by the stream's batch id (zero-padded so ids sort)."""
 
@@ -122,42 +130,16 @@ class LineChangeProcessor:
 # ---------------------------------------------------------------- contributions
 
 
-def velocity_contribution(as_of: Column) -> Callable[[DataFrame], DataFrame]:
-    """Per-line share of the trailing sales: window sums of positive cases and counted-line counts."""
-
-    def contribution(v: DataFrame) -> DataFrame:
-        d, q = F.col("delivery_date"), F.col("cases_sold")
-        counted = q > 0
-        flags = {f"t{n}": in_last_days(d, n, as_of) for n in WINDOWS}
-        flags["mtd"] = in_this_month(d, as_of)
-        cols = {k: F.when(counted & f, q).otherwise(F.lit(0.0)) for k, f in flags.items()}
-        cols["n120"] = F.when(counted & flags[f"t{max(WINDOWS)}"], F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-        cols["n_mtd"] = F.when(counted & flags["mtd"], F.lit(1)).otherwise(F.lit(0)).cast("bigint")
-        relevant = counted & d.between(F.date_sub(as_of, max(WINDOWS)), F.last_day(as_of))
-        return v.where(relevant).select("product_id", "warehouse", "item_name", *[c.alias(k) for k, c in cols.items()])
-
-    return contribution
-
-
-VELOCITY_MEASURES = [f"t{n}" for n in WINDOWS] + ["mtd", "n120", "n_mtd"]
+SOLD_DAY = ["delivery_date", "warehouse", "product_id", "item_name"]
 
 
 def daily_contribution(v: DataFrame) -> DataFrame:
     """Per-line share of the daily sales: positive cases with a delivery date, and one line."""
     kept = v.where((F.col("cases_sold") > 0) & F.col("delivery_date").isNotNull())
-    return kept.select("delivery_date", "warehouse", "product_id", F.col("cases_sold").alias("cases"), F.lit(1).cast("bigint").alias("lines"))
-
-
-def velocity_aggregate(spark: SparkSession, path: str, as_of: Column) -> LineAggregate:
-    schema = "product_id bigint, warehouse string, item_name string, " + ", ".join(
-        f"{m} {'bigint' if m.startswith('n') else 'double'}" for m in VELOCITY_MEASURES
-    )
-    return LineAggregate(
-        IncrementTable(spark, path, schema), ["product_id", "warehouse", "item_name"], VELOCITY_MEASURES,
-        velocity_contribution(as_of),
-    )
+    return kept.select(*SOLD_DAY, F.col("cases_sold").alias("cases"), F.lit(1).cast("bigint").alias("lines"))
 
 
 def daily_aggregate(spark: SparkSession, path: str) -> LineAggregate:
-    schema = "delivery_date date, warehouse string, product_id bigint, cases double, lines bigint"
-    return LineAggregate(IncrementTable(spark, path, schema), ["delivery_date", "warehouse", "product_id"], ["cases", "lines"], daily_contribution)
+    """Cases and lines sold by delivery day, which do not depend on any report date."""
+    schema = "delivery_date date, warehouse string, product_id bigint, item_name string, cases double, lines bigint"
+    return LineAggregate(IncrementTable(spark, path, schema), SOLD_DAY, ["cases", "lines"], daily_contribution)

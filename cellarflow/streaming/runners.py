@@ -13,16 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarflow.functions.expressions import aging_bucket, month_start
 from cellarflow.operators import ledger
 from cellarflow.operators.lines import product_codes
-from cellarflow.operators.velocity import trailing_sales_by_site
+from cellarflow.operators.velocity import coded_partials, trailing_sales_by_site
 from cellarflow.sources.filesystem import FileSystem
 from cellarflow.sources.history import clean_history, complete_rows, quarantined_history
 from cellarflow.sources.readers import table_path
 from cellarflow.sources.schemas import SOURCES
-from cellarflow.streaming.lines import CurrentLines, LineChangeProcessor, daily_aggregate, velocity_aggregate
+from cellarflow.streaming.lines import CurrentLines, LineChangeProcessor, daily_aggregate
 from cellarflow.streaming.store import IncrementTable
 
+#: A table with more increments than this is compacted at the end of a run.
+COMPACT_AFTER = 50
+
 
 def stream_source(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` of folder ``root`` as a file stream; new files landing in it are picked up.
@@ -54,28 +58,30 @@ def _run(stream: DataFrame, fn, checkpoint: str, output_mode: str = "append") ->
 
 
 class LineStreams:
-    """State folders of the invoice-line streams: current lines, velocity and daily sales."""
+    """Current lines and daily sales, kept by one stream with one checkpoint.
+
+    Neither depends on a report date: trailing sales for any date are summed
+    from the daily sales when they are read. Every job on a state folder thus
+    resumes where the last one stopped, whichever of the results it is after.
+    """
 
-    def __init__(self, spark: SparkSession, state_dir: str, as_of: Column | None = None):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, state_dir: str, compact_after: int = COMPACT_AFTER):
         self.state_dir = state_dir.rstrip("/")
+        self.compact_after = compact_after
         self.lines = CurrentLines(spark, f"{self.state_dir}/lines")
-        self.velocity = velocity_aggregate(spark, f"{self.state_dir}/velocity", as_of) if as_of is not None else None
         self.daily = daily_aggregate(spark, f"{self.state_dir}/daily")
 
-    def processor(self, velocity: bool, daily: bool) -> LineChangeProcessor:
-        aggs = ([self.velocity] if velocity and self.velocity is not None else []) + ([self.daily] if daily else [])
-        return LineChangeProcessor(self.lines, aggs)
-
-    def run(self, stream: DataFrame, velocity: bool = False, daily: bool = False) -> None:
-        """Process every landed change; the checkpoint lets a rerun resume where this one stopped."""
-        name = "+".join(["lines"] + (["velocity"] if velocity else []) + (["daily"] if daily else []))
-        _run(stream, self.processor(velocity, daily).foreach_batch(), f"{self.state_dir}/_checkpoint/{name}")
+    def run(self, stream: DataFrame) -> None:
+        """Process every landed change; many small increments are then folded into one snapshot."""
+        _run(stream, LineChangeProcessor(self.lines, [self.daily]).foreach_batch(), f"{self.state_dir}/_checkpoint/lines")
+        for kept in (self.lines, self.daily):
+            if len(kept.table.pending()) > self.compact_after:
+                kept.compact()
 
-    def trailing_sales(self, products: DataFrame) -> DataFrame:
-        """Trailing sales per (product code, warehouse) over the current lines."""
-        coded = self.velocity.totals().join(product_codes(products), "product_id", "inner")
-        return trailing_sales_by_site(coded)
+    def trailing_sales(self, products: DataFrame, as_of: Column) -> DataFrame:
+        """Trailing sales per (product code, warehouse) over the current lines, for any report date."""
+        days = self.daily.totals().where(F.col("lines") > 0).withColumnRenamed("cases", "cases_sold")
+        return trailing_sales_by_site(coded_partials(days, products, as_of))
 
     def daily_sales(self, products: DataFrame) -> DataFrame:
         """Cases and lines per (delivery day, warehouse, product code) over the current lines."""
@@ -123,33 +129,32 @@ class HistoryIngest:
 # ---------------------------------------------------------------- cash flow
 
 
-CASH_FLOW_STATE_SCHEMA = "type string, bucket string, balance decimal(28,2)"
+CASH_FLOW_STATE_SCHEMA = "type string, due_month date, balance decimal(28,2)"
 
 
 class CashFlowStream:
-    """Cash-flow buckets kept by a streaming aggregation over the three ledgers.
+    """Open balances by due month, kept by a streaming aggregation over the three ledgers.
 
-    Ledger records are single versions, so a running sum per (type, bucket)
+    Ledger records are single versions, so a running sum per (type, due month)
     in Spark's state store is exact; each batch writes the complete (small)
-    table of totals, and the newest one is current.
+    table of totals, and the newest one is current. Overdue months are folded
+    when the report is read, so the report date may change between runs.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
         self.state_dir = state_dir.rstrip("/")
         self.totals = IncrementTable(spark, f"{self.state_dir}/totals", CASH_FLOW_STATE_SCHEMA)
 
-    def run(self, ar: DataFrame, ap: DataFrame, po: DataFrame, as_of: Column) -> None:
+    def run(self, ar: DataFrame, ap: DataFrame, po: DataFrame) -> None:
         entries = ledger.ledger_entries(ledger.open_receivables(ar), ledger.open_payables(ap), ledger.open_purchase_orders(po))
-        buckets = ledger.ledger_buckets(entries, as_of)
-        totals = buckets.groupBy("type", "bucket").agg(F.sum(F.col("balance").cast("decimal(18,2)")).alias("balance"))
+        totals = entries.groupBy("type", month_start(F.col("due_date")).alias("due_month")).agg(F.sum(F.col("balance").cast("decimal(18,2)")).alias("balance"))
 
         def write(batch: DataFrame, batch_id: int) -> None:
             self.totals.apply(f"{batch_id:012d}", batch)
 
         _run(totals, write, f"{self.state_dir}/_checkpoint", output_mode="complete")
 
-    def report(self) -> DataFrame:
-        """The cash-flow report over everything processed so far."""
-        latest = self.totals.last_applied()
-        as_buckets = latest.select("type", "bucket", F.col("balance").alias("balance"))
-        return ledger.ledger_order(ledger.aging_by_month(as_buckets))
+    def report(self, as_of: Column) -> DataFrame:
+        """The cash-flow report for a date over everything processed so far."""
+        buckets = self.totals.last_applied().withColumn("bucket", aging_bucket(F.col("due_month"), as_of, 2))
+        return ledger.ledger_order(ledger.aging_by_month(buckets))

@@ -59,6 +59,11 @@ class IncrementTable:
                 return f"{self.path}/_base/{name}/data", set(self.fs.read_lines(marker))
         return None, set()
 
+    def pending(self) -> list[str]:
+        """Applied increments that no base snapshot covers yet."""
+        covered = self._base()[1]
+        return [i for i in self.applied() if i not in covered]
+
     def rows(self) -> DataFrame:
         """Every row of the base and of the applied increments it does not cover."""
         base, covered = self._base()

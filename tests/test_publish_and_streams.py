@@ -20,6 +20,7 @@ from cellarflow.session import shared_dir
 from cellarflow.sources.readers import read_entity
 from cellarflow.sources.schemas import SOURCES
 from cellarflow.sources.sinks import ReportStore
+from cellarflow.streaming.lines import CurrentLines, LineChangeProcessor, daily_aggregate
 from cellarflow.streaming.runners import CashFlowStream, HistoryIngest, LineStreams
 from cellarflow.streaming.upsert import upsert_invoice_lines
 
@@ -81,16 +82,17 @@ def test_line_streams_equal_batch_results_across_restarts(spark, small):
     # first two batches land, the job runs and stops; then the rest lands, and a new job resumes
     for k, p in enumerate(parts[:2]):
         ranked.where(p).drop("_r").coalesce(1).write.parquet(f"{landing}/b{k}")
-    LineStreams(spark, state, as_of).run(reader.parquet(f"{landing}/*"), velocity=True, daily=True)
+    LineStreams(spark, state).run(reader.parquet(f"{landing}/*"))
     ranked.where(parts[2]).drop("_r").coalesce(1).write.parquet(f"{landing}/b2")
     # the last batch landed again (a repeat of every row in it)
     ranked.where(parts[2]).drop("_r").coalesce(1).write.parquet(f"{landing}/b3")
-    streams = LineStreams(spark, state, as_of)
-    streams.run(reader.parquet(f"{landing}/*"), velocity=True, daily=True)
+    streams = LineStreams(spark, state, compact_after=3)
+    streams.run(reader.parquet(f"{landing}/*"))
+    assert streams.lines.table.pending() == [] and streams.daily.table.pending() == []  # four increments, folded
 
     products = Snapshot.read(spark, small).products
     assert_same_rows(streams.lines.current(), jobs.current_invoice_lines(spark, small).drop("product_code").toPandas())
-    assert_same_rows(streams.trailing_sales(products), jobs.trailing_sales_by_site(spark, small).toPandas())
+    assert_same_rows(streams.trailing_sales(products, as_of), jobs.trailing_sales_by_site(spark, small).toPandas())
     batch_daily = (
         jobs.current_invoice_lines(spark, small)
         .where("product_code IS NOT NULL AND delivery_date IS NOT NULL AND cases_sold > 0")
@@ -99,10 +101,36 @@ def test_line_streams_equal_batch_results_across_restarts(spark, small):
     )
     assert_same_rows(streams.daily_sales(products), batch_daily.toPandas())
 
-    streams.lines.compact()
-    streams.velocity.compact()
-    assert_same_rows(streams.lines.current(), jobs.current_invoice_lines(spark, small).drop("product_code").toPandas())
-    assert_same_rows(streams.trailing_sales(products), jobs.trailing_sales_by_site(spark, small).toPandas())
+    later = "2026-12-05"
+    expected = jobs.trailing_sales_by_site(spark, small, as_of=later).toPandas()
+    assert_same_rows(streams.trailing_sales(products, jobs.report_date(spark, later)), expected)
+
+
+def test_sales_streams_share_a_state_folder(spark, small):
+    state = fresh(spark, "state")
+    jobs.streaming_invoice_line_changes(spark, small, state_dir=state)
+    got = jobs.streaming_trailing_sales(spark, small, state_dir=state)
+    assert_same_rows(got, jobs.trailing_sales_by_site(spark, small).toPandas())
+
+
+def test_an_aggregate_new_to_stored_lines_starts_from_them(spark, small):
+    lines, state = read_entity(spark, small, "invoice_lines"), fresh(spark, "state")
+    current, half = CurrentLines(spark, f"{state}/lines"), F.pmod("line_id", F.lit(2)) == 0
+    current.merge("0", lines.where(half))
+    daily = daily_aggregate(spark, f"{state}/daily")
+    LineChangeProcessor(current, [daily]).apply("1", lines.where(~half))
+    sold = current.current().where("cases_sold > 0 AND delivery_date IS NOT NULL").agg(F.sum("cases_sold"), F.count("*"))
+    assert tuple(daily.totals().agg(F.sum("cases"), F.sum("lines")).first()) == pytest.approx(tuple(sold.first()))
+
+
+def test_the_version_committed_last_is_current(spark):
+    store = ReportStore(spark, fresh(spark, "reports"))
+    slow, quick = store.new_run_id(), store.new_run_id()
+    for run_id, n in ((quick, 1), (slow, 2)):
+        store.write_version("NJ", run_id, spark.range(n))
+        store.commit(run_id)
+    assert store.read("NJ").count() == 2
+    assert store.replace("NJ", spark.range(0)).count() == store.read("NJ").count() == 0
 
 
 def test_upsert_in_any_order_with_replays(spark, small):
@@ -145,5 +173,8 @@ def test_cash_flow_stream_equals_report(spark, small):
         ]
 
     flow = CashFlowStream(spark, state)
-    flow.run(*streams(), jobs.report_date(spark))
-    assert_same_rows(flow.report(), jobs.cash_flow_report(spark, small).toPandas())
+    flow.run(*streams())
+    assert_same_rows(flow.report(jobs.report_date(spark)), jobs.cash_flow_report(spark, small).toPandas())
+    again, later = CashFlowStream(spark, state), "2027-01-10"
+    again.run(*streams())
+    assert_same_rows(again.report(jobs.report_date(spark, later)), jobs.cash_flow_report(spark, small, as_of=later).toPandas())
