@@ -3,8 +3,9 @@
 ``root`` is a snapshot folder holding the six source tables.  Jobs that need
 a report date take ``as_of``; when it is omitted they use the session conf
 ``spark.cellarflow.asOf``, else :data:`cellarflow.config.DEFAULT_AS_OF`.
-Each job returns a lazy DataFrame with the published columns; nothing is
-collected to the driver.
+Each job returns a DataFrame with the published columns; nothing is collected
+to the driver. Jobs that load a source table or produce a report write it, whole,
+to the report store and return the rows as stored.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.config import AS_OF_CONF, DEFAULT_AS_OF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE
+from cellarflow.config import AS_OF_CONF, DEFAULT_AS_OF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
 from cellarflow.functions.expressions import as_date
-from cellarflow.operators import estimates, history, ledger, lines, outlook, stock, terms, velocity
+from cellarflow.operators import estimates, history, ledger, lines, outlook, replenishment, stock, terms, velocity
 from cellarflow.operators.backtest import forecast_backtest as _forecast_backtest
 from cellarflow.plans import reports
 from cellarflow.plans.snapshot import Snapshot
@@ -35,27 +36,32 @@ def _snap(spark: SparkSession, root: str) -> Snapshot:
     return Snapshot.read(spark, root)
 
 
+def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written whole as the current version of the table or report ``name``."""
+    return _store(spark).replace(name, df)
+
+
 # ---------------------------------------------------------------- sources
 
 
 def load_products(spark: SparkSession, root: str) -> DataFrame:
     """Typed product records: metadata dropped, size a number, next receipt a date."""
-    return _snap(spark, root).products
+    return _saved(spark, "products", _snap(spark, root).products)
 
 
 def load_sales_history(spark: SparkSession, root: str) -> DataFrame:
     """Clean, typed history: tokens nulled, incomplete and unparseable rows out, one row per line."""
-    return _snap(spark, root).history
+    return _saved(spark, "sales_history", _snap(spark, root).history)
 
 
 def quarantine_sales_history(spark: SparkSession, root: str) -> DataFrame:
     """Complete history rows whose date, size or case count does not parse, one row per bad field."""
-    return quarantined_history(_snap(spark, root).complete_history)
+    return _saved(spark, "sales_history_quarantine", quarantined_history(_snap(spark, root).complete_history))
 
 
 def current_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     """Latest version of each live invoice line with its product code."""
-    return _snap(spark, root).current_lines
+    return _saved(spark, "current_invoice_lines", _snap(spark, root).current_lines)
 
 
 def active_products(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +86,7 @@ def terms_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def product_stock_validation(spark: SparkSession, root: str) -> DataFrame:
     """Product records whose stock figures contradict each other, are negative or share a code."""
-    return stock.product_stock_validation(_snap(spark, root).products)
+    return _saved(spark, "product_stock_validation", stock.product_stock_validation(_snap(spark, root).products))
 
 
 # ---------------------------------------------------------------- velocity
@@ -118,12 +124,14 @@ def returns_summary(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def invoice_lines_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Live lines whose product reference matches no product record."""
-    return lines.invoice_lines_orphans(_snap(spark, root).current_lines)
+    snap = _snap(spark, root)
+    return lines.invoice_lines_orphans(snap.live_lines, snap.products)
 
 
 def item_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Product codes carried under more than one item name."""
-    return lines.item_name_conflicts(_snap(spark, root).current_lines)
+    snap = _snap(spark, root)
+    return lines.item_name_conflicts(snap.live_lines, snap.products)
 
 
 # ---------------------------------------------------------------- history
@@ -277,7 +285,8 @@ def inventory_report_all_sites(spark: SparkSession, root: str, as_of=None) -> Da
 
 def _site(spark, root, as_of, site) -> DataFrame:
     snap, d = _snap(spark, root), report_date(spark, as_of)
-    return reports.site_report(reports.inventory_report_all_sites(snap, d), site)
+    report = _saved(spark, site, reports.site_report(reports.inventory_rows(snap, d, [site]), site))
+    return report.orderBy(F.asc_nulls_last("description"), "product_code")
 
 
 def inventory_report_global(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -305,6 +314,25 @@ def inventory_report_va(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return _site(spark, root, as_of, "VA")
 
 
+# ---------------------------------------------------------------- replenishment
+
+
+def _replenishment_measures(spark, root, as_of, names) -> DataFrame:
+    sites = [s for s in SITES if s.name in names]
+    return reports.report_measures(_snap(spark, root), report_date(spark, as_of), "calendar", sites, listed_only=False)
+
+
+def reorder_quantities(spark: SparkSession, root: str, as_of=None, cover: float = replenishment.COVER_MONTHS) -> DataFrame:
+    """Cases to order per active product so that NJ keeps ``cover`` months of stock over the outlook."""
+    return replenishment.reorder_quantities(_replenishment_measures(spark, root, as_of, ["NJ"]), report_date(spark, as_of), cover)
+
+
+def transfer_suggestions(spark: SparkSession, root: str, as_of=None, cover: float = replenishment.COVER_MONTHS) -> DataFrame:
+    """Cases to move from NJ to CA, IL or VA where that site runs out and NJ can spare them."""
+    measures = _replenishment_measures(spark, root, as_of, ["NJ", "CA", "IL", "VA"])
+    return replenishment.transfer_suggestions(measures, report_date(spark, as_of), cover)
+
+
 # ---------------------------------------------------------------- cash flow
 
 
@@ -361,8 +389,9 @@ def aging_by_account(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def cash_flow_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """The cash-flow report in long form."""
-    return reports.cash_flow_report(_snap(spark, root), report_date(spark, as_of))
+    """The cash-flow report in long form, written as the current Cash Flow report."""
+    report = reports.cash_flow_report(_snap(spark, root), report_date(spark, as_of))
+    return ledger.ledger_order(_saved(spark, "Cash Flow", report))
 
 
 def cash_flow_pivot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -370,7 +399,7 @@ def cash_flow_pivot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
     The bucket list (a few dozen labels) is the only value brought to the driver.
     """
-    report = cash_flow_report(spark, root, as_of)
+    report = reports.cash_flow_report(_snap(spark, root), report_date(spark, as_of))
     labels = [r["bucket"] for r in report.select("bucket").distinct().collect()]
     ordered = sorted(labels, key=lambda b: (b != OVERDUE_LABEL, b))
     type_rank = F.create_map(*[x for i, t in enumerate(LEDGER_ORDER) for x in (F.lit(t), F.lit(i))])
@@ -400,7 +429,7 @@ def overdue_receivables_by_account(spark: SparkSession, root: str, as_of=None) -
 
 def cash_position_by_month(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Net expected cash per due-month bucket."""
-    return ledger.cash_position_by_month(cash_flow_report(spark, root, as_of))
+    return ledger.cash_position_by_month(reports.cash_flow_report(_snap(spark, root), report_date(spark, as_of)))
 
 
 # ---------------------------------------------------------------- estimates
@@ -408,12 +437,13 @@ def cash_position_by_month(spark: SparkSession, root: str, as_of=None) -> DataFr
 
 def approx_distinct_customers_by_family(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per family over managed history."""
-    return estimates.distinct_customers_by_family(_snap(spark, root).managed_history)
+    return estimates.distinct_customers_by_family(_snap(spark, root).managed_rows)
 
 
 def approx_cases_quantiles_by_site(spark: SparkSession, root: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of cases per line per warehouse."""
-    return estimates.cases_quantiles_by_warehouse(_snap(spark, root).managed_history)
+    once = _snap(spark, root).managed_rows.select("line_id", "warehouse", "cases_sold").distinct()
+    return estimates.cases_quantiles_by_warehouse(once)
 
 
 def approx_top_families(spark: SparkSession, root: str) -> DataFrame:
@@ -505,9 +535,9 @@ def streaming_trailing_sales(spark: SparkSession, root: str, as_of=None, state_d
     """Stream invoice-line changes and keep trailing sales per (code, warehouse) by retraction."""
     from cellarflow.streaming.runners import LineStreams, stream_source
 
-    streams = LineStreams(spark, state_dir or _streams_dir(spark, "trailing_sales"), report_date(spark, as_of))
-    streams.run(stream_source(spark, root, "invoice_lines"), velocity=True)
-    return streams.trailing_sales(_snap(spark, root).products)
+    streams = LineStreams(spark, state_dir or _streams_dir(spark, "trailing_sales"))
+    streams.run(stream_source(spark, root, "invoice_lines"))
+    return streams.trailing_sales(_snap(spark, root).products, report_date(spark, as_of))
 
 
 def streaming_daily_sales(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
@@ -515,7 +545,7 @@ def streaming_daily_sales(spark: SparkSession, root: str, state_dir: str | None
     from cellarflow.streaming.runners import LineStreams, stream_source
 
     streams = LineStreams(spark, state_dir or _streams_dir(spark, "daily_sales"))
-    streams.run(stream_source(spark, root, "invoice_lines"), daily=True)
+    streams.run(stream_source(spark, root, "invoice_lines"))
     return streams.daily_sales(_snap(spark, root).products)
 
 
@@ -537,9 +567,8 @@ def streaming_cash_flow(spark: SparkSession, root: str, as_of=None, state_dir: s
         stream_source(spark, root, "ar_invoices"),
         stream_source(spark, root, "ap_invoices"),
         stream_source(spark, root, "po_lines"),
-        report_date(spark, as_of),
     )
-    return flow.report()
+    return flow.report(report_date(spark, as_of))
 
 
 def learned_demand_forecast(spark: SparkSession, root: str, as_of=None) -> DataFrame:

@@ -73,7 +73,7 @@ def examples(profiles: DataFrame, observed_before: Column | None = None) -> Data
 
 
 def fit(train: DataFrame, reg: float = 0.01):
-    """Fit the pooled model (normal equations over distributed sums).
+    """Fit the pooled model (normal equations over distributed sums); None without examples.
 
     The examples are cached for the few passes of the fit and released
     after; a lost cached block is recomputed from its lineage.
@@ -81,6 +81,8 @@ def fit(train: DataFrame, reg: float = 0.01):
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(train).select("features", "label")
     assembled.persist()
     try:
+        if assembled.isEmpty():
+            return None
         model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, solver="normal")
         return model.fit(assembled)
     finally:
@@ -88,7 +90,9 @@ def fit(train: DataFrame, reg: float = 0.01):
 
 
 def predict(model, rows: DataFrame) -> DataFrame:
-    """Predicted cases per row, never below zero, rounded to cents."""
+    """Predicted cases per row, never below zero, rounded to cents; null without a model."""
+    if model is None:
+        return rows.withColumn("forecast", F.lit(None).cast("double"))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     scored = model.transform(assembled)
     return scored.withColumn("forecast", rnd(F.greatest(F.col("prediction"), F.lit(0.0)), 2)).drop("features", "prediction")

@@ -8,7 +8,7 @@ latest version flagged deleted removes the line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE_VALUE_COLUMNS = ["product_id", "item_name", "warehouse", "cases_sold", "delivery_date"]
@@ -46,31 +46,33 @@ def current_invoice_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lines_orphans(current: DataFrame) -> DataFrame:
-    """Live lines whose product reference matches no product record, per product id."""
-    return (
-        current.where(F.col("product_code").isNull())
-        .groupBy("product_id")
-        .agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.coalesce(F.sum("cases_sold"), F.lit(0.0)).alias("cases"),
-            F.min("delivery_date").alias("first_delivery"),
-            F.max("delivery_date").alias("last_delivery"),
-        )
+def invoice_lines_orphans(live: DataFrame, products: DataFrame) -> DataFrame:
+    """Live lines whose product reference matches no product record, per product id.
+
+    Lines are summed per product id before the anti-join, so a best-selling
+    product meets the product records as one row.
+    """
+    per_product = live.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("cases_sold"), F.lit(0.0)).alias("cases"),
+        F.min("delivery_date").alias("first_delivery"),
+        F.max("delivery_date").alias("last_delivery"),
     )
+    return per_product.join(product_codes(products), "product_id", "left_anti")
 
 
-def item_name_conflicts(current: DataFrame) -> DataFrame:
+def item_name_conflicts(live: DataFrame, products: DataFrame) -> DataFrame:
     """Product codes carried under two or more item names, one row per (code, name).
 
-    Lines are first counted per (code, name) with map-side combining, so the
-    hot product never reaches one task as raw lines; the per-code name count
-    then runs over that small result.
+    Lines are counted per (product id, name) first; codes and the number of
+    names are attached to that small result.
     """
     per_name = (
-        current.where(F.col("product_code").isNotNull())
-        .groupBy("product_code", "item_name")
+        live.groupBy("product_id", "item_name")
         .agg(F.count(F.lit(1)).alias("lines"))
+        .join(product_codes(products), "product_id")
+        .groupBy("product_code", "item_name")
+        .agg(F.sum("lines").alias("lines"))
     )
-    names = per_name.groupBy("product_code").agg(F.count(F.lit(1)).alias("names")).where(F.col("names") >= 2)
-    return per_name.join(names, "product_code").select("product_code", "item_name", "lines", "names")
+    names = F.count(F.lit(1)).over(Window.partitionBy("product_code"))
+    return per_name.withColumn("names", names).where(F.col("names") >= 2).select("product_code", "item_name", "lines", "names")

@@ -28,9 +28,7 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int, salt_by:
 def trend_movers(bands: DataFrame, k: int = 10) -> DataFrame:
     """Per site, the ``k`` highest (``up``) and ``k`` lowest (``down``) 30-day trends; ties by code then id."""
     rows = bands.where(F.col("trend_30d").isNotNull()).select("site", "product_id", "product_code", "trend_30d", "t30")
-    tie = [F.asc("product_code"), F.asc("product_id")]
-    up = top_k(rows, ["site"], [F.desc("trend_30d"), *tie], k, ["product_id"]).withColumn("direction", F.lit("up"))
-    down = top_k(rows, ["site"], [F.asc("trend_30d"), *tie], k, ["product_id"]).withColumn("direction", F.lit("down"))
-    return up.unionByName(down).select(
-        "site", "direction", F.col("rank").cast("int").alias("rank"), "product_id", "product_code", "trend_30d", "t30"
-    )
+    both = rows.withColumn("direction", F.explode(F.array(F.lit("up"), F.lit("down"))))
+    lead = F.when(F.col("direction") == "up", -F.col("trend_30d")).otherwise(F.col("trend_30d"))
+    ranked = top_k(both, ["site", "direction"], [lead.asc(), F.asc("product_code"), F.asc("product_id")], k, ["product_id"])
+    return ranked.select("site", "direction", F.col("rank").cast("int").alias("rank"), "product_id", "product_code", "trend_30d", "t30")

@@ -59,10 +59,10 @@ def _site_struct(site) -> Column:
     )
 
 
-def site_rows(active: DataFrame, sites=SITES) -> DataFrame:
-    """Listed (site, product) rows with stock figures and the product attributes."""
+def site_rows(active: DataFrame, sites=SITES, listed_only: bool = True) -> DataFrame:
+    """(site, product) rows with stock figures and the product attributes; by default those that the site's report lists."""
     rows = active.select("product_id", "product_code", *ATTRIBUTES, F.inline(F.array(*[_site_struct(s) for s in sites])))
-    return rows.where("listed").drop("listed")
+    return (rows.where("listed") if listed_only else rows).drop("listed")
 
 
 def site_stock(rows: DataFrame) -> DataFrame:

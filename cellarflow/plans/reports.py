@@ -63,9 +63,9 @@ def site_velocity(snap: Snapshot, as_of: Column) -> DataFrame:
     return outlook.velocity_by_report_site(grains)
 
 
-def report_measures(snap: Snapshot, as_of: Column, timing: str = "month_number") -> DataFrame:
-    """Every listed (site, product) row with stock, velocity, trends, cover, forecast and projection."""
-    df = outlook.attach_velocity(site_rows(snap.active), site_velocity(snap, as_of))
+def report_measures(snap: Snapshot, as_of: Column, timing: str = "month_number", sites=SITES, listed_only: bool = True) -> DataFrame:
+    """Every (site, product) row, by default the listed ones, with stock, velocity, trends, cover, forecast and projection."""
+    df = outlook.attach_velocity(site_rows(snap.active, sites, listed_only), site_velocity(snap, as_of))
     df = outlook.with_bands_and_trends(df)
     df = outlook.with_cover(df)
     df = outlook.with_run_rate(df, as_of)
@@ -93,12 +93,17 @@ def attach_terms(measures: DataFrame, pairs: DataFrame) -> DataFrame:
     return joined.drop("_terms_key", "_terms_family")
 
 
-def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "month_number", terms_pick: str = "all") -> DataFrame:
-    """All five inventory reports as one table, ordered by site then description (nulls last).
+def inventory_rows(snap: Snapshot, as_of: Column, names: list[str], timing: str = "month_number", terms_pick: str = "all") -> DataFrame:
+    """The inventory reports of the named sites as one table, in no order.
+
+    Purchase orders are read only where Global, the one report with terms, is among them.
 
     ``terms_pick="all"`` repeats a Global row per distinct terms value of its
     family; ``"latest"`` attaches only the terms of the family's newest order.
     """
+    measures = report_measures(snap, as_of, timing, [s for s in SITES if s.name in names])
+    if GLOBAL not in names:
+        return measures.withColumn("terms", F.lit(None).cast("string")).select(*ALL_SITES_COLUMNS)
     candidates = terms.terms_candidates(snap.po_lines)
     if terms_pick == "all":
         pairs = terms.payment_terms(candidates)
@@ -106,8 +111,13 @@ def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "mon
         pairs = terms.payment_terms_latest(candidates)
     else:
         raise ValueError(f"terms_pick must be 'all' or 'latest', not {terms_pick!r}")
-    table = attach_terms(report_measures(snap, as_of, timing), pairs)
-    return table.select(*ALL_SITES_COLUMNS).orderBy("site", F.asc_nulls_last("description"), "product_id", F.asc_nulls_last("terms"))
+    return attach_terms(measures, pairs).select(*ALL_SITES_COLUMNS)
+
+
+def inventory_report_all_sites(snap: Snapshot, as_of: Column, timing: str = "month_number", terms_pick: str = "all") -> DataFrame:
+    """All five inventory reports as one table, ordered by site then description (nulls last)."""
+    table = inventory_rows(snap, as_of, [s.name for s in SITES], timing, terms_pick)
+    return table.orderBy("site", F.asc_nulls_last("description"), "product_id", F.asc_nulls_last("terms"))
 
 
 def site_report(all_sites: DataFrame, site: str) -> DataFrame:

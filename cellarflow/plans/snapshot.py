@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarflow.operators.history import history_profile, managed_history, monthly_by_warehouse, site_monthly
 from cellarflow.operators.lines import current_invoice_lines, live_lines
 from cellarflow.operators.velocity import coded_partials
-from cellarflow.sources.history import clean_history, complete_lines, demand_lines
+from cellarflow.sources.history import clean_history, complete_lines, complete_rows, demand_lines
 from cellarflow.sources.products import active_products, load_products
 from cellarflow.sources.readers import read_entity
 
@@ -71,6 +71,11 @@ class Snapshot:
     def managed_history(self) -> DataFrame:
         return managed_history(self.history)
 
+    @cached_property
+    def managed_rows(self) -> DataFrame:
+        """Managed history with the export's repeats still in, for results that repeats do not change."""
+        return managed_history(clean_history(complete_rows(self.sales_history_raw)))
+
     @cached_property
     def monthly_by_warehouse(self) -> DataFrame:
         return monthly_by_warehouse(demand_lines(self.sales_history_raw))

@@ -3,8 +3,8 @@
 :func:`write_table` is a plain overwrite in any Spark format.  Published
 reports go through :class:`ReportStore`, which never clears a report in
 place: every run writes new versions of its reports, then commits the run
-with one marker file.  Readers see, for each report, the newest version of a
-committed run, so a run that fails or stops before its commit changes
+with one numbered marker file.  Readers see, for each report, the version of the
+run that committed last, so a run that fails or stops before its commit changes
 nothing, and after the commit every report it wrote is new at once.  The
 store works on any Hadoop file system through Spark's own file-system API.
 """
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow.sources.filesystem import FileSystem
 
-COMMIT_MARKER = "_COMMITTED"
 REPORT_ROOT_CONF = "spark.cellarflow.reportRoot"
 
 
@@ -46,7 +45,7 @@ def default_report_root(spark: SparkSession) -> str:
 
 
 class ReportStore:
-    """Versioned reports under ``root``: ``<root>/<report>/run=<id>/`` plus ``<root>/_runs/<id>/_COMMITTED``."""
+    """Versioned reports under ``root``: ``<root>/<report>/run=<id>/`` plus ``<root>/_commits/<number>-<id>``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -72,18 +71,21 @@ class ReportStore:
 
     def commit(self, run_id: str) -> None:
         """Make every version written by the run visible at once."""
-        self.fs.touch(f"{self.run_path(run_id)}/{COMMIT_MARKER}")
-
-    def is_committed(self, run_id: str) -> bool:
-        return self.fs.exists(f"{self.run_path(run_id)}/{COMMIT_MARKER}")
+        last = max((int(c.split("-", 1)[0]) for c in self.fs.children(f"{self.root}/_commits")), default=0)
+        self.fs.touch(f"{self.root}/_commits/{last + 1:012d}-{run_id}")
 
     def current_run(self, name: str) -> str | None:
-        """Run id of the newest committed version of report ``name``."""
-        runs = [c.split("=", 1)[1] for c in self.fs.children(f"{self.root}/{slug(name)}") if c.startswith("run=")]
-        for run_id in sorted(runs, reverse=True):
-            if self.is_committed(run_id):
-                return run_id
-        return None
+        """Run id of the version of report ``name`` that was committed last."""
+        written = set(self.fs.children(f"{self.root}/{slug(name)}"))
+        runs = (c.split("-", 1)[1] for c in sorted(self.fs.children(f"{self.root}/_commits"), reverse=True))
+        return next((run_id for run_id in runs if f"run={run_id}" in written), None)
+
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the whole new contents of ``name``, commit, and return the rows as stored."""
+        run_id = self.new_run_id()
+        path = self.write_version(name, run_id, df)
+        self.commit(run_id)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self, name: str) -> DataFrame:
         """The current version of report ``name``."""

@@ -23,7 +23,8 @@ def empty_root(spark, tmp_path_factory):
 @pytest.mark.parametrize(
     "name",
     ["inventory_report_all_sites", "inventory_report_global", "cash_flow_report", "history_offsets",
-     "trailing_sales_all_grains", "seasonal_forecast", "forecast_backtest", "ledger_exceptions", "trend_movers"],
+     "trailing_sales_all_grains", "seasonal_forecast", "forecast_backtest", "ledger_exceptions", "trend_movers",
+     "learned_demand_forecast", "reorder_quantities", "transfer_suggestions"],
 )
 def test_empty_sources_give_empty_results(spark, empty_root, name):
     df = getattr(jobs, name)(spark, empty_root)
@@ -31,6 +32,11 @@ def test_empty_sources_give_empty_results(spark, empty_root, name):
     assert len(df.columns) > 0
 
 
+def test_reports_of_empty_sources_are_published_empty(spark, empty_root):
+    counts = {r.report: r.rows for r in jobs.publish_all_reports(spark, empty_root).collect()}
+    assert len(counts) == 6 and set(counts.values()) == {0}
+
+
 def test_typed_tables_round_trip(spark, data_dir, tmp_path):
     root = os.path.join(data_dir, "sf0.001")
     paths = jobs.write_typed_tables(spark, root, str(tmp_path / "typed"))

@@ -81,7 +81,7 @@ def test_latest_version_wins_and_deletion_sticks(spark):
     assert set(current) == {1, 3}
     assert current[1].cases_sold == 9.0 and current[1].product_code == "P1"
     assert current[3].product_code is None and current[3].cases_sold is None
-    orphans = lines.invoice_lines_orphans(lines.current_invoice_lines(export(spark, rows), products(spark))).collect()
+    orphans = lines.invoice_lines_orphans(lines.live_lines(export(spark, rows)), products(spark)).collect()
     assert orphans == [Row(product_id=99, lines=1, cases=0.0, first_delivery=None, last_delivery=None)]
 
 
@@ -103,6 +103,6 @@ def test_item_name_conflicts(spark):
         (3, 1, "a", "SBC1", 1.0, D(2001, 6, 1), T(2001, 6, 1), False),
         (4, 2, "B", "SBC1", 1.0, D(2001, 6, 1), T(2001, 6, 1), False),
     ]
-    current = lines.current_invoice_lines(export(spark, rows), products(spark))
-    got = sorted((r.product_code, r.item_name, r.lines, r.names) for r in lines.item_name_conflicts(current).collect())
+    found = lines.item_name_conflicts(lines.live_lines(export(spark, rows)), products(spark))
+    got = sorted((r.product_code, r.item_name, r.lines, r.names) for r in found.collect())
     assert got == [("P1", "A", 1, 2), ("P1", "a", 2, 2)]
