@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from cellarflow.llm.tables import stored
 
-PARTS = 32
+PART_BITS = 5
+PARTS = 1 << PART_BITS
 #: Terms that at least one in 1000 documents has, and at most one in 4. No more than
 #: 1000 times the mean number of distinct terms of a document can be in this band.
 RAREST, COMMONEST = 1 / 1000, 1 / 4
@@ -41,8 +42,31 @@ def lexicon(docs: DataFrame) -> DataFrame:
 
 
 def _thinned(terms: Column | str, level: Column) -> Column:
-    """The terms that stay in lexicons halved ``level`` times."""
-    return F.filter(terms, lambda t: F.pmod(F.xxhash64(t, F.lit(7)), F.call_function("shiftleft", F.lit(1).cast("long"), level)) == 0)
+    """The terms that stay in lexicons halved ``level`` times: those whose hash ends in so many zero bits."""
+    return F.filter(terms, lambda t: F.pmod(t, F.call_function("shiftleft", F.lit(1).cast("long"), level)) == 0)
+
+
+def _parts(terms: Column) -> Column:
+    """One mark for each lexicon with some of the sorted ``terms``: its number and a hash of its terms.
+
+    The first bits of a term's hash tell its lexicon, so sorting brings the terms of a lexicon together.
+    """
+
+    def marked(s: Column) -> Column:
+        mark = F.concat(F.lit("."), F.lpad(s["part"].cast("string"), 2, "0"), F.lpad(F.hex(s["hash"]), 16, "0").substr(11, 6))
+        return F.concat(s["marks"], F.when(s["part"] >= 0, mark).otherwise(""))
+
+    def with_term(s: Column, t: Column) -> Column:
+        part = F.shiftrightunsigned(t, 64 - PART_BITS)
+        same = part == s["part"]
+        return F.struct(
+            part.alias("part"),
+            F.xxhash64(F.when(same, s["hash"]).otherwise(F.lit(0).cast("long")), t).alias("hash"),
+            F.when(same, s["marks"]).otherwise(marked(s)).alias("marks"),
+        )
+
+    none = F.struct(F.lit(-1).cast("long").alias("part"), F.lit(0).cast("long").alias("hash"), F.lit("").alias("marks"))
+    return F.aggregate(terms, none, with_term, marked)
 
 
 def fingerprints(docs: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
@@ -54,22 +78,16 @@ def fingerprints(docs: DataFrame, terms: DataFrame, *keep: str) -> DataFrame:
     """
     own = docs.select(F.struct(*keep).alias("keep"), _terms(F.col("text")).alias("terms"), F.monotonically_increasing_id().alias("row"))
     level = F.greatest(F.lit(0), F.floor(F.log2(F.size("terms") / TERMS))).cast("int")
-    whole = F.hex(F.xxhash64(F.array_sort("terms")))
+    whole = F.hex(F.xxhash64(F.sort_array("terms")))
     own = own.select("row", "keep", level.alias("level"), whole.alias("whole"), "terms")
     rows = own.select("row", "keep", "level", "whole", F.explode_outer(_thinned("terms", F.col("level"))).alias("term"))
     known = terms.withColumn("known", F.col("term"))
     if terms.count() <= MOST_SENT:
         known = F.broadcast(known)
-    lists = rows.join(known, "term", "left").groupBy("row").agg(F.first("keep").alias("keep"), F.first("level").alias("level"), F.first("whole").alias("whole"), F.array_sort(F.collect_list("known")).alias("terms"))
+    lists = rows.join(known, "term", "left").groupBy("row").agg(F.first("keep").alias("keep"), F.first("level").alias("level"), F.first("whole").alias("whole"), F.sort_array(F.collect_list("known")).alias("terms"))
 
     def parts(level: Column) -> Column:
-        own_terms = _thinned("terms", level)
-
-        def part(i: Column) -> Column:
-            inside = F.filter(own_terms, lambda t: F.pmod(F.xxhash64(t, F.lit(11)), F.lit(PARTS)) == i)
-            return F.when(F.size(inside) > 0, F.substring(F.hex(F.xxhash64(inside)), -6, 6)).otherwise("")
-
-        return F.concat(level.cast("string"), F.lit(":"), F.array_join(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), part), "."))
+        return F.concat(level.cast("string"), F.lit(":"), _parts(_thinned("terms", level)))
 
     found = F.concat(parts(F.col("level")), F.lit("|"), parts(F.col("level") + 1))
     return lists.select("keep.*", F.when(F.size("terms") > 0, found).otherwise(F.concat(F.lit("="), F.col("whole"))).alias("fingerprint"))
@@ -82,9 +100,9 @@ def likeness(a: Column, b: Column) -> Column:
         return F.split_part(fingerprint, F.lit("|"), F.lit(i))
 
     def share(x: Column, y: Column) -> Column:
-        pairs = F.arrays_zip(F.split(F.split_part(x, F.lit(":"), F.lit(2)), "\\.").alias("x"), F.split(F.split_part(y, F.lit(":"), F.lit(2)), "\\.").alias("y"))
-        used = F.filter(pairs, lambda p: (p["x"] != "") | (p["y"] != ""))
-        same = F.filter(used, lambda p: p["x"] == p["y"])
+        ours, theirs = (F.filter(F.split(F.split_part(z, F.lit(":"), F.lit(2)), "\\."), lambda m: m != "") for z in (x, y))
+        lexicons = [F.transform(z, lambda m: m.substr(1, 2)) for z in (ours, theirs)]
+        used, same = F.array_union(*lexicons), F.array_intersect(ours, theirs)
         comparable = F.split_part(x, F.lit(":"), F.lit(1)) == F.split_part(y, F.lit(":"), F.lit(1))
         return F.when(comparable & (F.size(used) > 0), F.size(same) / F.size(used))
 
