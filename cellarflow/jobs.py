@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.config import AS_OF_CONF, DEFAULT_AS_OF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
 from cellarflow.functions.expressions import as_date
-from cellarflow.operators import estimates, history, ledger, lines, outlook, replenishment, stock, terms, velocity
-from cellarflow.operators.backtest import forecast_backtest as _forecast_backtest
+from cellarflow.operators import backtest, estimates, history, ledger, lines, outlook, replenishment, stock, terms, velocity
 from cellarflow.plans import reports
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources.history import quarantined_history
@@ -460,7 +459,22 @@ def forecast_backtest(spark: SparkSession, root: str, first_month=None, last_mon
     first = as_date(first_month) if first_month else F.add_months(F.trunc(d, "MM"), -12)
     last = as_date(last_month) if last_month else F.add_months(F.trunc(d, "MM"), -1)
     monthly = history.monthly_sales_global(_snap(spark, root).monthly_by_warehouse)
-    return _forecast_backtest(monthly, first, last)
+    return backtest.forecast_backtest(monthly, first, last)
+
+
+def forecast_backtest_by_site(spark: SparkSession, root: str, first_month=None, last_month=None, as_of=None) -> DataFrame:
+    """The seasonal forecast replayed for every site, the 30-day fallback scored separately.
+
+    By default every month with earlier history is replayed, up to the one
+    before the report month. The mean errors per site and method are written
+    as the table ``forecast_accuracy``.
+    """
+    first = as_date(first_month) if first_month else None
+    last = as_date(last_month) if last_month else F.add_months(F.trunc(report_date(spark, as_of), "MM"), -1)
+    rows = backtest.forecast_backtest_by_site(_snap(spark, root).demand_lines, first, last)
+    rows = _saved(spark, "forecast_backtest_by_site", rows)
+    _saved(spark, "forecast_accuracy", backtest.accuracy_by_method(rows))
+    return rows
 
 
 # ---------------------------------------------------------------- publishing

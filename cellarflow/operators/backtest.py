@@ -13,36 +13,83 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.functions.expressions import clip, rnd
+from cellarflow.functions.expressions import clip, month_start, rnd
+from cellarflow.operators.history import site_of_warehouse
 
 KEY = ["product_family", "size"]
 # Offset of a history month from the replay month, and the sum it feeds.
 _ROLES = {-1: "recent", -2: "recent", -3: "recent", -13: "prior", -14: "prior", -15: "prior", -12: "h12", 0: "actual"}
 
 
-def forecast_backtest(monthly_global: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per (replay month, family, size) with history before the replay month."""
+def _replayed(monthly: DataFrame, keys: list[str], first: Column | None, last: Column, **sums: Column) -> DataFrame:
+    """Per (replay month, key) with history before that month: the sums of ``_ROLES``, ``yoy_trend`` and ``forecast``.
+
+    ``sums`` adds further sums over the monthly rows; they may use ``shift``,
+    the months from a row's month to the replay month. Without ``first``, a key
+    is replayed from the month after its first one.
+    """
     roles = F.array(*[F.struct(F.lit(-k).alias("shift"), F.lit(r).alias("role")) for k, r in _ROLES.items()])
-    sent = (
-        monthly_global.select(*KEY, "month", "cases", F.inline(roles))
-        .withColumn("replay_month", F.add_months(F.col("month"), F.col("shift")))
-        .where(F.col("replay_month").between(first, last))
-    )
-    sums = sent.groupBy(*KEY, "replay_month").agg(
-        *[F.sum(F.when(F.col("role") == r, F.col("cases"))).alias(r) for r in ("recent", "prior", "h12", "actual")]
-    )
+    sent = monthly.select("*", F.inline(roles)).withColumn("replay_month", F.add_months(F.col("month"), F.col("shift")))
+    sent = sent.where(F.col("replay_month") <= last)
+    if first is not None:
+        sent = sent.where(F.col("replay_month") >= first)
+    sums = {r: F.when(F.col("role") == r, F.col("cases")) for r in ("recent", "prior", "h12", "actual")} | sums
+    summed = sent.groupBy(*keys, "replay_month").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
     # Replay months of each key: from the month after its first history month (and from `first`) to `last`.
-    firsts = monthly_global.groupBy(*KEY).agg(F.min("month").alias("first_month"))
-    start = F.greatest(F.add_months(F.col("first_month"), 1), first)
+    firsts = monthly.groupBy(*keys).agg(F.min("month").alias("first_month"))
+    start = F.add_months(F.col("first_month"), 1)
+    if first is not None:
+        start = F.greatest(start, first)
     months = firsts.where(start <= last).select(
-        *KEY, F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).alias("replay_month")
+        *keys, F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).alias("replay_month")
     )
-    joined = months.join(sums, [*KEY, "replay_month"], "left").na.fill(0.0, subset=["recent", "prior", "h12", "actual"])
+    joined = months.join(summed, [*keys, "replay_month"], "left").na.fill(0.0, subset=list(sums))
     yoy = clip(rnd(F.try_divide(F.col("recent") - F.col("prior"), F.col("prior")), 2), -1, 1)
     forecast = rnd(F.col("yoy_trend") * F.col("h12") + F.col("h12"), 2)
+    return joined.withColumn("yoy_trend", yoy).withColumn("forecast", forecast)
+
+
+def forecast_backtest(monthly_global: DataFrame, first: Column, last: Column) -> DataFrame:
+    """One row per (replay month, family, size) with history before the replay month."""
     return (
-        joined.withColumn("yoy_trend", yoy)
-        .withColumn("forecast", forecast)
+        _replayed(monthly_global, KEY, first, last)
         .withColumn("error", F.col("forecast") - F.col("actual"))
         .select("replay_month", *KEY, "yoy_trend", "forecast", "actual", "error")
     )
+
+
+def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Column) -> DataFrame:
+    """The replay for every site, with the 30-day fallback where the seasonal rule has no trend.
+
+    ``demand`` holds history lines that count towards demand. The fallback is
+    what the site sold, returns left out, in the 30 days before the replay
+    month. Those days reach into the last two months before it (January's end
+    is 30 days before March), so each monthly row carries its part of either sum.
+    """
+    month = month_start(F.col("delivery_date"))
+
+    def late(months: int) -> Column:
+        in_reach = F.col("delivery_date") >= F.date_sub(F.add_months(month, months), 30)
+        return F.sum(F.when(in_reach & (F.col("cases_sold") > 0), F.col("cases_sold")))
+
+    monthly = demand.groupBy("warehouse", *KEY, month.alias("month")).agg(
+        F.sum("cases_sold").alias("cases"), late(1).alias("late_1"), late(2).alias("late_2")
+    )
+    monthly = monthly.select(F.explode(site_of_warehouse()).alias("site"), *KEY, "month", "cases", "late_1", "late_2")
+    monthly = monthly.where(F.col("site").isNotNull())
+    last_30 = F.when(F.col("shift") == 1, F.col("late_1")).when(F.col("shift") == 2, F.col("late_2"))
+    seasonal = F.col("yoy_trend").isNotNull()
+    return (
+        _replayed(monthly, ["site", *KEY], first, last, last_30=last_30)
+        .withColumn("method", F.when(seasonal, F.lit("seasonal")).otherwise(F.lit("fallback")))
+        .withColumn("forecast", F.when(seasonal, F.col("forecast")).otherwise(F.col("last_30")))
+        .withColumn("error", F.col("forecast") - F.col("actual"))
+        .select("replay_month", "site", *KEY, "method", "yoy_trend", "forecast", "actual", "error")
+    )
+
+
+def accuracy_by_method(backtest: DataFrame) -> DataFrame:
+    """Mean absolute error and mean error per (site, method)."""
+    return backtest.groupBy("site", "method").agg(
+        F.avg(F.abs("error")).alias("mean_absolute_error"), F.avg("error").alias("mean_error")
+    )

@@ -57,6 +57,12 @@ def monthly_sales_by_site(by_warehouse: DataFrame) -> DataFrame:
     )
 
 
+def site_of_warehouse() -> Column:
+    """The report sites a row's ``warehouse`` counts for: Global and its own, null where it has none."""
+    site_of = F.create_map(*[x for name, wh in SITE_WAREHOUSES.items() for x in (F.lit(wh), F.lit(name))])
+    return F.array(F.lit(GLOBAL), site_of[F.col("warehouse")])
+
+
 def site_monthly(by_warehouse: DataFrame) -> DataFrame:
     """Monthly history keyed by report site: Global over all managed warehouses, plus each site.
 
@@ -64,10 +70,8 @@ def site_monthly(by_warehouse: DataFrame) -> DataFrame:
     own site by one generator, then summed once, so the history branch is a
     single plan (no union of two differently filtered copies).
     """
-    site_of = F.create_map(*[x for name, wh in SITE_WAREHOUSES.items() for x in (F.lit(wh), F.lit(name))])
-    sites = F.array(F.lit(GLOBAL), site_of[F.col("warehouse")])
     return (
-        by_warehouse.select(F.explode(sites).alias("site"), *KEY, "month", "cases")
+        by_warehouse.select(F.explode(site_of_warehouse()).alias("site"), *KEY, "month", "cases")
         .where(F.col("site").isNotNull())
         .groupBy("site", *KEY, "month")
         .agg(F.sum("cases").alias("cases"))

@@ -76,9 +76,13 @@ class Snapshot:
         """Managed history with the export's repeats still in, for results that repeats do not change."""
         return managed_history(clean_history(complete_rows(self.sales_history_raw)))
 
+    @cached_property
+    def demand_lines(self) -> DataFrame:
+        return demand_lines(self.sales_history_raw)
+
     @cached_property
     def monthly_by_warehouse(self) -> DataFrame:
-        return monthly_by_warehouse(demand_lines(self.sales_history_raw))
+        return monthly_by_warehouse(self.demand_lines)
 
     @cached_property
     def site_monthly(self) -> DataFrame:
