@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
@@ -153,17 +153,14 @@ def _told(nodes: DataFrame, shared: DataFrame) -> DataFrame:
     return nodes.unionByName(shared.withColumn("node", F.lit(None).cast("string")))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
+def text_node(text: Column) -> Column:
+    """The node of a text; equal texts have the same one."""
+    return F.md5(F.coalesce(text, F.lit("")))
 
-    ``component_id`` is the least ``doc_id`` that links of Jaccard similarity 0.8
-    or more lead to. Texts are compared with A-Z in lower case. Texts with fewer
-    than five words link with equal ones; a null or blank text links with
-    nothing. Repeated rows are copies of each other. Rows without ``doc_id`` link
-    like others but never name a group, so it may be null.
-    """
-    node = F.md5(F.coalesce(F.col("text"), F.lit("")))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("node", node)
+
+def text_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``node``, ``n_shingles`` and ``label`` for every document; links of similarity 0.8 or more lead to equal labels."""
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("node", text_node(F.col("text")))
     n = blocks.block_count(docs)
     ids = stored(docs.select("doc_id", "node"), "documents")
     dealt = blocks.dealt(docs, n, "doc_id", "node").select("text", "node", "block")
@@ -175,7 +172,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(blocks.each_block_with(dealt, told, _choose, SETS), "shingles")
     labels = components(_links(sets.filter("shingles is not null")))
     groups = sets.select("node", "n_shingles").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    grouped = stored(ids.join(groups, "node"), "grouped")
+    return stored(ids.join(groups, "node"), "grouped")
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
+
+    ``component_id`` is the least ``doc_id`` that links of Jaccard similarity 0.8
+    or more lead to. Texts are compared with A-Z in lower case. Texts with fewer
+    than five words link with equal ones; a null or blank text links with
+    nothing. Repeated rows are copies of each other. Rows without ``doc_id`` link
+    like others but never name a group, so it may be null.
+    """
+    grouped = text_groups(docs)
     least = grouped.groupBy("label").agg(F.min("doc_id").alias("least"))
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("least"))
     return grouped.join(least, "label").select("doc_id", "n_shingles", component.alias("component_id"))

@@ -67,16 +67,17 @@ def apportioned(claims: DataFrame, votes: str, seats: str, *within: str) -> Data
     return won.groupBy(*claims.columns).agg((F.first("_low") + F.sum("_won")).alias("quota"))
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED, carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken`` for every document.
 
     ``taken`` counts the words that the mix takes from a document, repeats
     included; it is at most three times ``size``. All targets together are as
     large as all documents. A null text has no words; null is a source. Rows
-    with equal ``doc_id`` are documents of their own.
+    with equal ``doc_id`` are documents of their own; columns to ``carry`` along
+    tell them apart in the result.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
-    sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), key.alias("key"), word_count(F.col("text")).alias("size"))
+    sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), key.alias("key"), word_count(F.col("text")).alias("size"), *carry)
     sizes = stored(sizes.withColumn("place", F.xxhash64("doc_id", F.lit(seed))), "sizes")
     shards = sizes.groupBy("key").agg(F.ceil(F.count("*") / SHARD_DOCS).alias("shards"))
     goals = targets(sizes, weights).withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long"))
@@ -85,12 +86,12 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED)
     by_shard = dealt.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"))
     quotas = apportioned(by_shard.join(by_source.select("key", "source_size", "target", "source_quota"), "key"), "shard_size", "source_quota", "key")
     quotas = quotas.withColumn("words", F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MOST_REPEATS))
-    line = Window.partitionBy("key", "shard").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    line = Window.partitionBy("key", "shard").orderBy("place", "doc_id", "size", *carry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn("end", F.sum("size").over(line)).join(quotas.select("key", "shard", "shard_size", "source_size", "target", "words"), ["key", "shard"])
     rounds = F.coalesce(F.floor(F.col("words") / F.nullif("shard_size", F.lit(0))), F.lit(0))
     rest = F.col("words") - rounds * F.col("shard_size") - (F.col("end") - F.col("size"))
     taken = rounds * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *carry)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

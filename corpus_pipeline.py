@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
 from cellarflow.llm.line_dedup import without_repeated_lines
-from cellarflow.llm.ngram_join import near_duplicate_groups
+from cellarflow.llm.ngram_join import text_groups, text_node
 from cellarflow.llm.packing import packed, pieces
 from cellarflow.llm.quality_rules import POLICIES, ledger, passes
 from cellarflow.llm.source_mix import mixed
@@ -31,21 +31,31 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates; those without an id stay."""
-    groups = stored(near_duplicate_groups(docs), "groups")
-    first = groups.filter("doc_id = component_id").groupBy("doc_id").count()
-    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
-    if not first.filter("count > 1").isEmpty():  # repeated rows are duplicates of each other, too
-        kept = kept.dropDuplicates(["doc_id"])
+    """The document with the least id of each group of near duplicates; those without an id stay.
+
+    Different texts with the same id are documents of their own.
+    """
+    named = text_groups(docs).filter("doc_id is not null").groupBy("doc_id", "node", "label").agg(F.count("*").alias("n"), F.min("n_shingles").alias("n_shingles"))
+    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))  # texts without words are no duplicates
+    first = stored(named.groupBy("label", alone).agg(F.min(F.struct("doc_id", "node", "n")).alias("first")).select("first.*"), "first")
+    kept = docs.withColumn("node", text_node(F.col("text"))).join(first, ["doc_id", "node"], "left_semi").select(docs.columns)
+    if not first.filter("n > 1").isEmpty():  # repeated rows are duplicates of each other, too
+        kept = kept.dropDuplicates(["doc_id", "text"])
     return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, to the nearest whole number."""
-    taken = mixed(docs).groupBy("doc_id").agg((F.sum("taken") / F.sum("size")).alias("share"))
-    copies = taken.select("doc_id", F.round("share").cast("int").alias("copies")).filter("copies > 0")
+    """Each document as often as the mix of sources takes it, to the nearest whole number.
+
+    Documents are told apart by id, source and text, as ids may be missing or repeated.
+    """
+    marked = docs.withColumn("content", F.xxhash64("source", "text"))
+    share = F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))
+    taken = mixed(marked, carry=("content",)).groupBy(F.col("doc_id").alias("id"), F.col("content").alias("of")).agg(share.alias("share"))
+    copies = taken.select("id", "of", F.round("share").cast("int").alias("copies")).filter("copies > 0")
     again = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return docs.join(copies, "doc_id").withColumn("copy", again).select(docs.columns)
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of"))
+    return marked.join(copies, same).withColumn("copy", again).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

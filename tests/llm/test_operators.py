@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cellarflow.llm import chat, ngram_join
 from cellarflow.llm.fingerprints import fingerprints, lexicon, likeness
 from cellarflow.llm.language_id import VOCABULARY, LanguageModel
@@ -165,3 +166,14 @@ def test_chat_events_fold_and_round_trip(spark):
     out = chat.formatted(chat.messages(log)).select("conv_id", chat.turns_of(F.col("formatted")).alias("turns"), chat.learnt_text(F.col("formatted"), F.col("loss")).alias("learnt"))
     got = {r.conv_id: ([tuple(t) for t in r.turns], r.learnt) for r in out.collect()}
     assert got == {1: ([("user", events[0][5]), ("assistant", "final")], "final"), 2: ([("assistant", "")], "")}
+
+
+def test_pipeline_keeps_texts_without_or_with_equal_ids(spark):
+    """A document's id may be missing or stand for several texts."""
+    a, b, c = prose(70, 60), prose(71, 60), prose(72, 60)
+    rows = [(1, a), (2, a + " end"), (2, b), (2, b), (3, c), (3, c + " end"), (None, prose(73, 60)), (None, prose(74, 60))]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in rows], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    texts = sorted(r.text for r in kept.collect())
+    assert len(texts) == 5 and {a, b, rows[6][1], rows[7][1]} < set(texts)
+    assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect()) == texts
