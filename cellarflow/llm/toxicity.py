@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
+from cellarflow.llm.ngram_join import text_groups
+from cellarflow.llm.tables import stored
 from cellarflow.llm.word_values import WordValues, spelled
 from cellarflow.llm.words import Words, found, hash_ranges, split_words
 
@@ -138,14 +140,17 @@ class ToxicityModel:
     def fit(cls, docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
         """Learn letters from all ``docs`` and words from ``labelled`` rows of ``text`` and ``toxic``.
 
-        Texts that begin alike are copies and count once.
+        Near duplicates with the same label count once, or all words of a text that was often copied would weigh like its own.
         """
         triples = letter_counts(docs).toPandas()
         letters = np.zeros(N_CODES**3)
         letters[triples["triple"]] = triples["n"]
         known = labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-        begun = F.xxhash64(F.slice(F.split(F.substring("text", 1, 400), "\\s+"), 1, 8))
-        known = known.withColumn("begun", begun).dropDuplicates(["begun"]).orderBy("begun").limit(MOST_LABELLED)
+        known = known.withColumn("hash", F.xxhash64("text")).dropDuplicates(["hash", "toxic"]).orderBy("hash", "toxic").limit(MOST_LABELLED)
+        known = stored(known, "labelled")
+        groups = text_groups(known.select(F.col("hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "label")
+        first = known.select("hash", "toxic").join(groups, "hash").groupBy("label", "toxic").agg(F.min("hash").alias("hash"))
+        known = known.join(first, ["hash", "toxic"], "left_semi")
 
         def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in blocks.slices(batches):
@@ -159,9 +164,7 @@ class ToxicityModel:
                 n_toxic = np.bincount(where, weights=toxic, minlength=len(hashes)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n_toxic), pa.array(np.bincount(where) - n_toxic)], names=["feature", "n_toxic", "n_other"])
 
-        # One partition held what the limit let through; it is dealt out again.
-        dealt = known.repartition("begun").select("text", "toxic")
-        seen = dealt.mapInArrow(counted, "feature long, n_toxic long, n_other long").groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
+        seen = known.select("text", "toxic").mapInArrow(counted, "feature long, n_toxic long, n_other long").groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
         toxic = seen.filter((F.col("n_toxic") >= LEAST_TOXIC) & (F.col("n_toxic") > F.col("n_other"))).toPandas()
         weights = toxic["n_toxic"] / (toxic["n_toxic"] + toxic["n_other"] + DOUBT)
         return cls(toxic["feature"].to_numpy(np.int64).astype(np.uint64), weights.to_numpy(float), letters)

@@ -177,3 +177,14 @@ def test_pipeline_keeps_texts_without_or_with_equal_ids(spark):
     texts = sorted(r.text for r in kept.collect())
     assert len(texts) == 5 and {a, b, rows[6][1], rows[7][1]} < set(texts)
     assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect()) == texts
+
+
+def test_texts_that_only_begin_alike_all_count_for_toxicity(spark):
+    """The insults and the labels are made up for the test."""
+    opening = prose(80, 8)
+    rows = [(f"{opening} {prose(i + 900, 20)} {'moron' if i % 2 else 'person'}", i % 2) for i in range(40)]
+    rows += [(f"{prose(81, 80)} gladly {prose(i + 950, 1)}", 1) for i in range(20)]  # near copies of one text
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    docs = spark.createDataFrame([(0, "a moron"), (1, "a person"), (2, "gladly")], "doc_id long, text string")
+    got = {r[0]: r[1] for r in ToxicityModel.fit(labelled, labelled).score(docs).select("rest.doc_id", "score").collect()}
+    assert got[0] >= 0.5 and got[1] < 0.5 and got[2] < 0.5
