@@ -11,6 +11,7 @@ texts have and others don't.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,6 @@ MOST_LABELLED = 50_000
 LEAST_TOXIC = 5
 DOUBT = 8
 BEGINNINGS = (4, 5, 6, 8)
-LONGEST = 40
 
 #: Letters that a sign may stand for in disguised text.
 STANDS_FOR = {
@@ -40,8 +40,14 @@ SILENT = ".-_*~'`^,:;/\\"
 
 _EDGE = np.zeros(256, dtype=bool)
 _EDGE[list(b".,;:!?\"'()[]{}<>#%&*+-=/\\|_~`^")] = True
+#: Signs that stand for no letter; at the ends of a word they change nothing.
+_IDLE = _EDGE.copy()
+_IDLE[[ord(x) for x in STANDS_FOR if x.isascii()]] = False
+_MARKS = "".join(x for x in map(chr, np.flatnonzero(_EDGE & ~_IDLE)))
+#: Bytes that letters consist of; 0xC2 and 0xE2 begin signs such as the pound, the euro and curly quotes.
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = _LETTER[128:] = True
+_LETTER[[0xC2, 0xE2]] = False
 N_CODES = 27
 
 
@@ -72,38 +78,48 @@ class Restorer:
         smooth = counts.reshape(N_CODES, N_CODES, N_CODES) + 0.1
         self.cost = (-np.log(smooth / smooth.sum(axis=2, keepdims=True))).tolist()
 
-    def restore(self, word: str) -> str:
-        """The likeliest word behind ``word``, in lower case."""
-        best = {(0, 0): (0.0, "")}  # by the last two letters
-        for i, char in enumerate(word[:LONGEST]):
+    def restore(self, word: str) -> list[str]:
+        """What each character of ``word`` most likely stands for: a letter in lower case, or nothing."""
+        best = {(0, 0): (0.0, None)}  # by the last two letters; a reading is a chain of (reading before, letter)
+        before = ""
+        for char in word:
             options = [(c, 0.0 if c == char else 0.5) for c in ([char] if char.isalpha() else []) + list(STANDS_FOR.get(char, ""))]
             # A sign may be noise, and so may a letter that only repeats the one before it.
-            silent = 0.3 if char in SILENT else 0.7 if i and char == word[i - 1] else 12.0 if not char.isalpha() else None
-            new: dict[tuple[int, int], tuple[float, str]] = {}
-            for (a, b), (cost, text) in best.items():
+            silent = 0.3 if char in SILENT else 0.7 if char == before else 12.0 if not char.isalpha() else None
+            new: dict[tuple[int, int], tuple[float, tuple]] = {}
+            for (a, b), (cost, read) in best.items():
                 if silent is not None:
-                    self._keep(new, (a, b), cost + silent, text)
+                    self._keep(new, (a, b), cost + silent, (read, ""))
                 for letter, extra in options:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else 0
-                    self._keep(new, (b, code), cost + extra + self.cost[a][b][code], text + letter)
-            best = new
-        return min(((cost + self.cost[a][b][0], text) for (a, b), (cost, text) in best.items()), default=(0.0, ""))[1]
+                    self._keep(new, (b, code), cost + extra + self.cost[a][b][code], (read, letter))
+            best, before = new, char
+        read, out = min(((cost + self.cost[a][b][0], read) for (a, b), (cost, read) in best.items()), key=lambda x: x[0])[1], []
+        while read:
+            read, letter = read
+            out.append(letter)
+        return out[::-1]
 
     @staticmethod
-    def _keep(states: dict, state: tuple[int, int], cost: float, text: str) -> None:
+    def _keep(states: dict, state: tuple[int, int], cost: float, read: tuple) -> None:
         if state not in states or states[state][0] > cost:
-            states[state] = (cost, text)
+            states[state] = (cost, read)
 
 
-def _cores(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The chosen words' bytes in lower case, and each one's range without signs at its ends."""
-    data, at = spelled(words, chosen)
-    core = np.flatnonzero(~_EDGE[data])
+def _trimmed(data: np.ndarray, at: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's range without ``signs`` at its ends."""
+    core = np.flatnonzero(~signs[data])
     low, high = np.searchsorted(core, at[:-1]), np.searchsorted(core, at[1:])
     some = high > low
     start, end = at[:-1].copy(), at[:-1].copy()
     start[some], end[some] = core[low[some]], core[high[some] - 1] + 1
-    return data, start, end
+    return start, end
+
+
+def _cores(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The chosen words' bytes in lower case, and each one's range without signs at its ends."""
+    data, at = spelled(words, chosen)
+    return data, *_trimmed(data, at, _EDGE)
 
 
 def _features(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
@@ -112,29 +128,35 @@ def _features(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.n
 
 
 def _disguised(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Words of letters that have other characters among them, or a letter three times in a row."""
+    """Words that may read otherwise than they are written: with a sign or digit, or with a letter twice in a row."""
     letter = np.r_[0, np.cumsum(_LETTER[data])]
+    same = np.r_[0, 0, np.cumsum((data[1:] == data[:-1]) & (data[1:] < 128))][: len(data) + 1]
+    twice = (end > start) & (same[end] > same[np.minimum(start + 1, end)])
     n = letter[end] - letter[start]
-    same = np.zeros(len(data) + 1, dtype=np.int64)
-    same[3:] = np.cumsum((data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])) if len(data) > 2 else same[3:]
-    stretched = (end - start > 2) & (same[end] > same[np.minimum(start + 2, end)])
-    return np.flatnonzero((n > 0) & (2 * n >= end - start) & ((n < end - start) | stretched))
+    return np.flatnonzero((2 * n >= end - start) & ((n < end - start) | twice))
+
+
+def _starts(word: str) -> list[int]:
+    """Where words may start: at the first character, after marks at the beginning, and after each sign that sets letters apart."""
+    marks = len(word) - len(word.lstrip(_MARKS))
+    return [i for i in range(len(word)) if i <= marks or word[i - 1] in SILENT]
 
 
 def _spaced(words: Words) -> list[tuple[int, str]]:
-    """Runs of four or more single characters, as (first word, joined characters)."""
-    single = np.r_[False, words.end - words.start == 1, False]
-    edges = np.flatnonzero(single[1:] != single[:-1])
-    runs = [(a, b) for a, b in zip(edges[::2], edges[1::2]) if b - a >= 4]
-    return [(a, words.data[words.start[a:b]].tobytes().decode().lower()) for a, b in runs]
+    """Runs of four or more single characters in one text, as (first word, joined characters)."""
+    single = words.end - words.start == 1
+    text = np.repeat(np.arange(len(words.bounds) - 1), words.counts())
+    edges = np.r_[0, np.flatnonzero((single[1:] != single[:-1]) | (text[1:] != text[:-1])) + 1, len(single)]
+    runs = [(a, b) for a, b in zip(edges[:-1], edges[1:]) if b - a >= 4 and single[a]]
+    return [(a, "".join(words.data[words.start[a] : words.end[b - 1]].tobytes().decode().split()).lower()) for a, b in runs]
 
 
 class ToxicityModel:
     """Toxic words and beginnings with their weights, and the letter model that restores disguised ones."""
 
-    def __init__(self, hashes: np.ndarray, weights: np.ndarray, letters: np.ndarray):
+    def __init__(self, hashes: np.ndarray, weights: np.ndarray, letters: np.ndarray, longest: int):
         order = np.argsort(hashes)
-        self.hashes, self.weights, self.letters = hashes[order], weights[order], letters
+        self.hashes, self.weights, self.letters, self.longest = hashes[order], weights[order], letters, longest
 
     @classmethod
     def fit(cls, docs: DataFrame, labelled: DataFrame) -> ToxicityModel:
@@ -158,16 +180,18 @@ class ToxicityModel:
                 text = np.repeat(np.arange(part.num_rows), words.counts())
                 _, first = np.unique(words.hashes ^ (text.astype(np.uint64) << np.uint64(40)), return_index=True)
                 first.sort()
-                rows = np.unique(np.concatenate([np.stack([f, text[first].astype(np.uint64)], axis=1) for f in _features(*_cores(words, first))]), axis=0)
-                hashes, where = np.unique(rows[:, 0], return_inverse=True)
+                data, start, end = _cores(words, first)
+                sizes = [end - start, *(np.minimum(end - start, n) for n in BEGINNINGS)]
+                rows = np.unique(np.concatenate([np.stack([f, text[first].astype(np.uint64), n.astype(np.uint64)], axis=1) for f, n in zip(_features(data, start, end), sizes)]), axis=0)
+                hashes, one, where = np.unique(rows[:, 0], return_index=True, return_inverse=True)
                 toxic = part["toxic"].to_numpy()[rows[:, 1].astype(np.int64)]
                 n_toxic = np.bincount(where, weights=toxic, minlength=len(hashes)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n_toxic), pa.array(np.bincount(where) - n_toxic)], names=["feature", "n_toxic", "n_other"])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(n_toxic), pa.array(np.bincount(where) - n_toxic), pa.array(rows[one, 2].astype(np.int64))], names=["feature", "n_toxic", "n_other", "size"])
 
-        seen = known.select("text", "toxic").mapInArrow(counted, "feature long, n_toxic long, n_other long").groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"))
+        seen = known.select("text", "toxic").mapInArrow(counted, "feature long, n_toxic long, n_other long, size long").groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_other").alias("n_other"), F.max("size").alias("size"))
         toxic = seen.filter((F.col("n_toxic") >= LEAST_TOXIC) & (F.col("n_toxic") > F.col("n_other"))).toPandas()
         weights = toxic["n_toxic"] / (toxic["n_toxic"] + toxic["n_other"] + DOUBT)
-        return cls(toxic["feature"].to_numpy(np.int64).astype(np.uint64), weights.to_numpy(float), letters)
+        return cls(toxic["feature"].to_numpy(np.int64).astype(np.uint64), weights.to_numpy(float), letters, int(toxic["size"].max()) if len(toxic) else 0)
 
     def _weigh(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         out = np.zeros(len(start))
@@ -176,10 +200,22 @@ class ToxicityModel:
             out[hit] = np.maximum(out[hit], self.weights[np.searchsorted(self.hashes, own[hit])])
         return out
 
-    def _weigh_restored(self, restored: list[str]) -> np.ndarray:
-        raw = [x.encode() for x in restored]
-        at = np.r_[0, np.cumsum([len(x) for x in raw])].astype(np.int64)
-        return self._weigh(np.frombuffer(b"".join(raw), dtype=np.uint8), at[:-1], at[1:])
+    def _weigh_read(self, read: list[tuple[list[str], list[int], int]]) -> np.ndarray:
+        """The greatest weight in each reading: its characters' letters, where words may start, and where marks at its end begin."""
+        parts, spans, at = [], [], 0
+        for i, (letters, starts, marks) in enumerate(read):
+            raw = [x.encode() for x in letters]
+            place = list(accumulate(map(len, raw), initial=at))
+            parts.append(b"".join(raw))
+            spans += [(i, place[s], place[-1], place[marks]) for s in starts]
+            at = place[-1]
+        out, data = np.zeros(len(read)), np.frombuffer(b"".join(parts), dtype=np.uint8)
+        of, start, end, before_marks = np.array(spans, dtype=np.int64).reshape(-1, 4).T
+        for stop in (end, before_marks):
+            some = stop > start
+            # What is longer than any toxic word is none, so one more byte than that is enough.
+            np.maximum.at(out, of[some], self._weigh(data, start[some], np.minimum(stop, start + max(self.longest, *BEGINNINGS) + 1)[some]))
+        return out
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``rest`` (all columns but the text), ``text`` and ``score``, 0 to 1; a text without words has 0."""
@@ -190,11 +226,12 @@ class ToxicityModel:
             restorer = Restorer(model.letters)
 
             def weigh(words: Words, chosen: np.ndarray) -> np.ndarray:
-                data, start, end = _cores(words, chosen)
-                out = model._weigh(data, start, end)
+                data, at = spelled(words, chosen)
+                out = model._weigh(data, *_trimmed(data, at, _EDGE))
+                start, end = _trimmed(data, at, _EDGE)
                 odd = _disguised(data, start, end)
-                restored = [restorer.restore(data[a:b].tobytes().decode(errors="ignore")) for a, b in zip(start[odd], end[odd])]
-                out[odd] = np.maximum(out[odd], model._weigh_restored(restored))
+                written = [data[a:b].tobytes().decode(errors="ignore") for a, b in zip(start[odd], end[odd])]
+                out[odd] = np.maximum(out[odd], model._weigh_read([(restorer.restore(x), _starts(x), len(x.rstrip(_MARKS))) for x in written]))
                 return out[:, None]
 
             values = WordValues(1, weigh)
@@ -203,8 +240,8 @@ class ToxicityModel:
                 weight = values.of(words)[:, 0]
                 runs = _spaced(words)
                 # A toxic word may start anywhere in letters set apart.
-                starts = [(first, restorer.restore(run)[i:]) for first, run in runs for i in range(len(run))]
-                np.maximum.at(weight, [x for x, _ in starts], model._weigh_restored([x for _, x in starts])) if starts else None
+                first = [x for x, _ in runs]
+                weight[first] = np.maximum(weight[first], model._weigh_read([(restorer.restore(x), range(len(x)), len(x)) for _, x in runs])) if runs else 0
                 out, some = np.zeros(part.num_rows), words.counts() > 0
                 if some.any():
                     out[some] = np.maximum.reduceat(weight, words.bounds[:-1][some])

@@ -188,3 +188,19 @@ def test_texts_that_only_begin_alike_all_count_for_toxicity(spark):
     docs = spark.createDataFrame([(0, "a moron"), (1, "a person"), (2, "gladly")], "doc_id long, text string")
     got = {r[0]: r[1] for r in ToxicityModel.fit(labelled, labelled).score(docs).select("rest.doc_id", "score").collect()}
     assert got[0] >= 0.5 and got[1] < 0.5 and got[2] < 0.5
+
+
+def insult_scores(spark, texts: list[str]) -> dict[str, float]:
+    """Scores under a model of made-up insults."""
+    rows = [(f"{prose(i, 20)} {('you total moron', 'you idiot trash')[i // 2 % 2] if i % 2 else 'you kind person'} {prose(i + 500, 9)}", i % 2) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "text string, toxic int")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    return {texts[r[0]]: r[1] for r in ToxicityModel.fit(labelled, labelled).score(docs).select("rest.doc_id", "score").collect()}
+
+
+def test_toxic_words_are_found_late_in_long_runs(spark):
+    """The insults are made up for the test."""
+    kind = "a kind person is here and there and all over the place "
+    bad = [" ".join((kind + "moron so it is").replace(" ", "")), ".".join((kind + "moron so it is").replace(" ", "")), (kind + "moron so").replace(" ", "-")]
+    got = insult_scores(spark, [" ".join(kind.replace(" ", "")), *bad])
+    assert [score >= 0.5 for score in got.values()] == [False, True, True, True]
