@@ -48,6 +48,8 @@ _MARKS = "".join(x for x in map(chr, np.flatnonzero(_EDGE & ~_IDLE)))
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = _LETTER[128:] = True
 _LETTER[[0xC2, 0xE2]] = False
+#: Bytes of a character, by its first one.
+_BYTES = np.repeat([1, 2, 3, 4], [192, 32, 16, 16])
 N_CODES = 27
 
 
@@ -132,8 +134,7 @@ def _disguised(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     letter = np.r_[0, np.cumsum(_LETTER[data])]
     same = np.r_[0, 0, np.cumsum((data[1:] == data[:-1]) & (data[1:] < 128))][: len(data) + 1]
     twice = (end > start) & (same[end] > same[np.minimum(start + 1, end)])
-    n = letter[end] - letter[start]
-    return np.flatnonzero((2 * n >= end - start) & ((n < end - start) | twice))
+    return np.flatnonzero((letter[end] - letter[start] < end - start) | twice)
 
 
 def _starts(word: str) -> list[int]:
@@ -144,7 +145,7 @@ def _starts(word: str) -> list[int]:
 
 def _spaced(words: Words) -> list[tuple[int, str]]:
     """Runs of four or more single characters in one text, as (first word, joined characters)."""
-    single = words.end - words.start == 1
+    single = words.end - words.start == _BYTES[words.data[words.start]]
     text = np.repeat(np.arange(len(words.bounds) - 1), words.counts())
     edges = np.r_[0, np.flatnonzero((single[1:] != single[:-1]) | (text[1:] != text[:-1])) + 1, len(single)]
     runs = [(a, b) for a, b in zip(edges[:-1], edges[1:]) if b - a >= 4 and single[a]]
@@ -228,7 +229,7 @@ class ToxicityModel:
             def weigh(words: Words, chosen: np.ndarray) -> np.ndarray:
                 data, at = spelled(words, chosen)
                 out = model._weigh(data, *_trimmed(data, at, _EDGE))
-                start, end = _trimmed(data, at, _EDGE)
+                start, end = _trimmed(data, at, _IDLE)
                 odd = _disguised(data, start, end)
                 written = [data[a:b].tobytes().decode(errors="ignore") for a, b in zip(start[odd], end[odd])]
                 out[odd] = np.maximum(out[odd], model._weigh_read([(restorer.restore(x), _starts(x), len(x.rstrip(_MARKS))) for x in written]))

@@ -204,3 +204,10 @@ def test_toxic_words_are_found_late_in_long_runs(spark):
     bad = [" ".join((kind + "moron so it is").replace(" ", "")), ".".join((kind + "moron so it is").replace(" ", "")), (kind + "moron so").replace(" ", "-")]
     got = insult_scores(spark, [" ".join(kind.replace(" ", "")), *bad])
     assert [score >= 0.5 for score in got.values()] == [False, True, True, True]
+
+
+def test_words_of_few_letters_and_signs_at_their_ends_are_restored(spark):
+    """The insults are made up for the test."""
+    bad = ["1d10t", "m0r0n!", "i.d.i.0.t", "!diot", "+rash", "(+rash)", "é m o r o n"]
+    got = insult_scores(spark, ["a kind person!", "é k i n d", *bad])
+    assert {text for text, score in got.items() if score >= 0.5} == set(bad)
