@@ -121,7 +121,10 @@ class LanguageModel:
         return cls(langs, counts / counts.sum(axis=0), path)
 
     def word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """Log probability of each chosen word in each language."""
+        """Log probability of each chosen word in each language.
+
+        The sums are divided by the latest one every LONGEST bytes, and its log is kept: they would get too small for a float.
+        """
         data, starts = spelled(words, chosen, b" ")
         lattice, parts = _lattice(data, starts, self.path)
         chances = np.r_[self.chances, np.zeros((1, len(self.langs)))]  # the last one is for no piece
@@ -130,6 +133,7 @@ class LanguageModel:
         first = parts[:-1][order]
         sums = np.zeros((PART + 1, len(order), len(self.langs)))
         sums[0] = 1
+        scale = np.zeros((len(order), len(self.langs)))
         longer = np.searchsorted(-size[order], -np.arange(PART + 2), side="right")  # parts of at least so many bytes
         for end in range(1, int(size.max(initial=0)) + 1):
             n = longer[end]
@@ -137,8 +141,12 @@ class LanguageModel:
                 piece = lattice[length - 1, first[:n] + end - length]
                 some = np.flatnonzero(piece >= 0)
                 sums[end, some] += sums[end - length, some] * chances[piece[some]]
+            if end % LONGEST == 0:
+                latest = sums[end, :n].copy()
+                sums[end - LONGEST + 1 : end + 1, :n] /= latest
+                scale[:n] += np.log(latest)
         total = np.empty((len(order), len(self.langs)))
-        total[order] = np.log(sums[size[order], np.arange(len(order))])
+        total[order] = np.log(sums[size[order], np.arange(len(order))]) + scale
         return np.add.reduceat(total, np.searchsorted(parts[:-1], starts[:-1])) if len(total) else total
 
     def predict(self, docs: DataFrame) -> DataFrame:
@@ -155,8 +163,9 @@ class LanguageModel:
                 best, score = np.full(part.num_rows, len(model.langs)), np.zeros(part.num_rows)
                 if model.langs:
                     words = split_words(part["text"], lower=True)
-                    total = np.r_[np.zeros((1, len(model.langs))), np.cumsum(values.of(words), axis=0)]
-                    total = np.diff(total[words.bounds], axis=0)
+                    total, some = np.zeros((part.num_rows, len(model.langs))), words.counts() > 0
+                    if some.any():
+                        total[some] = np.add.reduceat(values.of(words), words.bounds[:-1][some])
                     share = np.exp(total - total.max(axis=1, keepdims=True))
                     known = part["letters"].to_numpy(zero_copy_only=False)
                     best, score = np.where(known, total.argmax(axis=1), best), np.where(known, 1 / share.sum(axis=1), 0.0)

@@ -168,6 +168,16 @@ def test_chat_events_fold_and_round_trip(spark):
     assert got == {1: ([("user", events[0][5]), ("assistant", "final")], "final"), 2: ([("assistant", "")], "")}
 
 
+def test_long_words_of_rare_pieces_leave_later_texts_alone(spark):
+    rows = [("xx", "aba bab"), ("yy", "cdc dcd")] * 50_000
+    model = LanguageModel.fit(spark.createDataFrame(rows, "lang string, text string").coalesce(1), vocabulary_path().rsplit("/", 1)[0] + "/" + VOCABULARY)
+    model.chances = np.maximum(model.chances * 1e-5, 1e-12)  # as after learning from far more text
+    docs = spark.createDataFrame([(0, "ሀለሐመሠረሰሸቀበተቸኀነኘአ" * 9), (1, ""), (2, "aba"), (3, "dcd cdc")], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: (r.lang_pred, r.score) for r in model.predict(docs).select("rest.doc_id", "lang_pred", "score").collect()}
+    assert all(0 <= score <= 1 for _, score in got.values())
+    assert [got[i][0] for i in (1, 2, 3)] == ["und", "xx", "yy"]
+
+
 def test_pipeline_keeps_texts_without_or_with_equal_ids(spark):
     """A document's id may be missing or stand for several texts."""
     a, b, c = prose(70, 60), prose(71, 60), prose(72, 60)
