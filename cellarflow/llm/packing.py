@@ -103,7 +103,7 @@ def packed(cut: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         merged = stored(_pack(left, groups, turn, capacity), "sequences")
         left = merged.filter(~full)
         before, n, turn = n, left.count(), turn + 1
-        if groups == 1 or merged.count() > 0.98 * before:
+        if groups == 1 or merged.count() == before:
             done = done.unionByName(merged)
             break
         done = done.unionByName(merged.filter(full))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cellarflow.llm import chat, ngram_join
+from cellarflow.llm import chat, ngram_join, packing
 from cellarflow.llm.fingerprints import fingerprints, lexicon, likeness
 from cellarflow.llm.language_id import VOCABULARY, LanguageModel
 from cellarflow.llm.line_dedup import LineIndex, without_repeated_lines
@@ -189,6 +189,13 @@ def test_pipeline_keeps_texts_without_or_with_equal_ids(spark):
     assert sorted(r.text for r in corpus_pipeline.mix_sources(spark, kept, "").collect()) == texts
 
 
+def test_packing_goes_on_while_anything_merges(spark, monkeypatch):
+    """Few pieces fit together, and not all of those meet in the first round."""
+    monkeypatch.setattr(packing, "GROUP_ITEMS", 60)
+    cut = spark.createDataFrame([(i, 0, 0, 60 if i < 200 else 50, 0) for i in (*range(200), *range(214, 220))], packing.PIECES)
+    assert packed(cut, 100).select("sequence_id").distinct().count() == 203
+
+
 def test_texts_that_only_begin_alike_all_count_for_toxicity(spark):
     """The insults and the labels are made up for the test."""
     opening = prose(80, 8)
