@@ -1,31 +1,36 @@
 """Token ids of whole texts, with each distinct word encoded once for a task.
 
-The vocabulary drops white space and never joins pieces over it, so a text's ids
-are the ids of its words in a row.
+The word vocabulary drops white space and never joins pieces over it, so a text's
+ids are the ids of its words in a row. The byte vocabulary keeps white space but
+never joins a word with the blanks after it, so a text can be cut there, too.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from cellarflow.llm.words import Words, hash_ranges, split_words
+from cellarflow.llm.words import SPACE, Words, hash_ranges, split_words, text_bytes
 
 VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
 END = 1
 _MOST_WORDS = 400_000
 
 _PLAIN = np.zeros(256, dtype=bool)
 _PLAIN[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = True
+_STOP = np.zeros(256, dtype=bool)
+_STOP[list(b".,;:!?)\"")] = True
 
 
-def vocabulary_path(folder: str | None = None) -> str:
+def vocabulary_path(folder: str | None = None, name: str = VOCABULARY) -> str:
     """The vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 @cache
@@ -49,16 +54,41 @@ def _without_stops(words: Words) -> Words:
     return Words(words.data, words.offsets, start, end, words.bounds + more[words.bounds], hash_ranges(words.data, start, end, lower=True))
 
 
+def _spaced_words(texts: pa.ChunkedArray | pa.Array) -> Words:
+    """Whole texts cut before white space and before punctuation that follows a letter or digit.
+
+    The byte vocabulary splits a text there anyway. White space of several bytes
+    is not told apart from its neighbours; a text is not cut after a character
+    that may be such.
+    """
+    data, offsets = text_bytes(texts)
+    before, lead2, lead3 = (np.r_[np.zeros(n, dtype=np.uint8), data[:-n]] if len(data) >= n else np.zeros_like(data) for n in (1, 2, 3))
+    blank = SPACE[data] & ~SPACE[before] & (lead2 != 0xC2) & ((lead3 < 0xE1) | (lead3 > 0xE3))
+    cut = blank | (_PLAIN[before] & _STOP[data])
+    cut[offsets[:-1]] = True
+    cut[offsets[1:] - 1] = True  # the newline after each text
+    at = np.flatnonzero(cut)
+    own = np.ones(len(data), dtype=bool)
+    own[offsets[1:] - 1] = False
+    start, end = at[own[at]], np.r_[at[1:], len(data)][own[at]]
+    return Words(data, offsets, start, end, np.searchsorted(start, offsets), hash_ranges(data, start, end))
+
+
+def _words(texts: pa.ChunkedArray | pa.Array) -> Words:
+    return _without_stops(split_words(texts))
+
+
 class WordIds:
     """Ids of words by their hash, kept from batch to batch."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, split: Callable[[pa.Array], Words] = _words, end: int = END):
         self.encode = _tokenizer(path).encode_batch_fast
+        self.split, self.end = split, end
         self.ids: dict[int, list[int]] = {}
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids, each text followed by :data:`END`, and where each text starts. A null text is empty."""
-        words = _without_stops(split_words(texts))
+        """All texts' ids, each text followed by ``end``, and where each text starts. A null text is empty."""
+        words = self.split(texts)
         keys, first, where = np.unique(words.hashes, return_index=True, return_inverse=True)
         keys = keys.tolist()
         if len(self.ids) > _MOST_WORDS:
@@ -68,11 +98,17 @@ class WordIds:
         for i, found in zip(new, self.encode(spelled, add_special_tokens=False)):
             self.ids[keys[i]] = found.ids
         lists = [self.ids[key] for key in keys]
-        sizes = np.array([*map(len, lists), 1], dtype=np.int64)  # the last one is END
+        sizes = np.array([*map(len, lists), 1], dtype=np.int64)  # the last one is the end mark
         flat = np.fromiter((x for ids in lists for x in ids), dtype=np.uint32, count=int(sizes[:-1].sum()))
-        flat, at = np.append(flat, np.uint32(END)), np.r_[0, np.cumsum(sizes[:-1])]
+        flat, at = np.append(flat, np.uint32(self.end)), np.r_[0, np.cumsum(sizes[:-1])]
         row = np.insert(where, words.bounds[1:], len(keys))
         length = sizes[row]
         ends = np.cumsum(length)
         ids = flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(at[row] - ends + length, length)]
         return ids, np.r_[0, ends][words.bounds + np.arange(len(words.bounds))]
+
+
+@cache
+def byte_ids(path: str, end: int) -> WordIds:
+    """Ids under the byte vocabulary at ``path``; kept as long as the Python worker lives, over all its tasks."""
+    return WordIds(path, _spaced_words, end)
