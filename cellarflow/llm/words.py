@@ -150,3 +150,17 @@ def found(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     at = np.searchsorted(ascending, values)
     at[at == len(ascending)] = 0
     return ascending[at] == values
+
+
+def kept_texts(words: Words, kept: np.ndarray) -> list[str]:
+    """Each text's ``kept`` words, joined by one blank."""
+    # A kept word's bytes stay with the separator after it, which becomes the blank.
+    edges = np.zeros(len(words.data) + 2, dtype=np.int8)
+    edges[words.start[kept]] += 1
+    edges[words.end[kept] + 1] -= 1
+    chosen = np.cumsum(edges[: len(words.data)], dtype=np.int8) > 0
+    ends = np.zeros(len(words.data), dtype=bool)
+    ends[words.end] = True
+    raw = np.where(ends, np.uint8(0x20), words.data)[chosen].tobytes()
+    cuts = np.r_[0, np.cumsum(np.where(kept, words.end - words.start + 1, 0))][words.bounds]
+    return [raw[a : max(a, b - 1)].decode() for a, b in zip(cuts, cuts[1:])]
