@@ -1,16 +1,15 @@
 """Token ids in length-delimited binary records, with an index for reads in any order.
 
 A file is a run of records: the length of the ids in bytes as an unsigned 64-bit
-integer, its masked CRC-32C, the ids as unsigned 32-bit integers, and their
-masked CRC-32C, all little-endian. That is the framing of TFRecord files. The
-index is a table with one row for each record; a reader may take its rows in any
+integer, its masked CRC-32C, the ids, and their masked CRC-32C, all
+little-endian. That is the framing of TFRecord files. Ids take two bytes where
+the vocabulary has at most 65,536, else four. The index is a table with one row for each record; a reader may take its rows in any
 order. A file belongs to the data only if the index names it, so what a lost or
 repeated task leaves behind does no harm.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -23,80 +22,81 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
+from cellarflow.llm.byte_tokens import VOCABULARY, byte_ids
 from cellarflow.llm.tables import stored
-from cellarflow.llm.tokens import BYTE_VOCABULARY, byte_ids, vocabulary_path
+from cellarflow.llm.tokens import vocabulary_path
 from cellarflow.session import run_dir
 
 END = 2
-#: Words of four bytes in front of and behind the ids of a record.
-HEAD, TAIL = 3, 1
-#: Ids that one read takes from a file.
-READ_IDS = 1 << 20
-INDEX = "doc_id long, file string, part int, place long, before long, n_tokens long"
+#: Pairs of bytes in front of and behind the ids of a record.
+HEAD, TAIL = 6, 2
+#: Bytes of ids that one read takes from a file.
+READ_BYTES = 4 << 20
+INDEX = "doc_id long, file string, part int, place long, size long, before long, n_tokens long"
 RECORDS = "doc_id long, file string, before long, ids binary"
 
-_BLOCK = 256
+_BLOCK = 512
 
 
 @cache
 def _crc_tables() -> np.ndarray:
-    """For each byte value, what it adds to a CRC-32C that many bytes before the end."""
+    """What each byte value adds to a CRC-32C; row i + 2 is for a byte with i more after it."""
     step = np.arange(256, dtype=np.uint32)
     for _ in range(8):
         step = (step >> 1) ^ np.where(step & 1, np.uint32(0x82F63B78), np.uint32(0))
-    out = np.empty((4 * _BLOCK, 256), dtype=np.uint32)
-    out[0] = step
+    out = np.empty((2 * _BLOCK + 2, 256), dtype=np.uint32)
+    out[0] = np.arange(256) << 8  # a byte of the checksum so far that the data doesn't reach
     for i in range(1, len(out)):
         out[i] = (out[i - 1] >> 8) ^ step[out[i - 1] & 0xFF]
     return out
 
 
-def _added(words: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """What each word of four bytes adds, with so many words after it."""
-    tables, last = _crc_tables(), 4 * after
-    return tables[last + 3, words & 0xFF] ^ tables[last + 2, words >> 8 & 0xFF] ^ tables[last + 1, words >> 16 & 0xFF] ^ tables[last, words >> 24]
-
-
-def masked_checksums(words: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The masked CRC-32C of each run of ``sizes`` (1 or more) words of four bytes."""
+def masked_checksums(pairs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The masked CRC-32C of each run of ``sizes`` (1 or more) pairs of bytes."""
+    tables = _crc_tables()
     n_blocks = -(-sizes // _BLOCK)
     first = np.cumsum(n_blocks) - n_blocks
     length = np.full(n_blocks.sum(), _BLOCK, dtype=np.int64)
     length[first] = sizes - (n_blocks - 1) * _BLOCK  # the first block is the short one
     ends = np.cumsum(length)
-    of_block = np.bitwise_xor.reduceat(_added(words, np.repeat(ends, length) - 1 - np.arange(len(words))), ends - length)
-    crc, turn, left = np.full(len(sizes), 0xFFFFFFFF, dtype=np.uint32), 0, np.arange(len(sizes))
-    while len(left):
-        at = first[left] + turn
-        crc[left] = _added(crc[left], length[at] - 1) ^ of_block[at]
+    left = 2 * (np.repeat(ends, length) - np.arange(len(pairs)))  # bytes from each pair to the end of its block
+    of_block = np.bitwise_xor.reduceat(tables[left + 1, pairs & 0xFF] ^ tables[left, pairs >> 8], ends - length)
+    crc, turn, going = np.full(len(sizes), 0xFFFFFFFF, dtype=np.uint32), 0, np.arange(len(sizes))
+    while len(going):
+        at, own = first[going] + turn, crc[going]
+        n = 2 * length[at]
+        crc[going] = of_block[at] ^ tables[n + 1, own & 0xFF] ^ tables[n, own >> 8 & 0xFF] ^ tables[n - 1, own >> 16 & 0xFF] ^ tables[n - 2, own >> 24]
         turn += 1
-        left = left[n_blocks[left] > turn]
+        going = going[n_blocks[going] > turn]
     crc = ~crc
     return ((crc >> 15) | (crc << 17)) + np.uint32(0xA282EAD8)
 
 
-def framed(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Records with the ids between each two ``bounds``, as words of four bytes."""
-    sizes = np.diff(bounds)
-    start = bounds[:-1] + np.arange(len(sizes)) * (HEAD + TAIL)
-    out = np.empty(len(ids) + len(sizes) * (HEAD + TAIL), dtype="<u4")
-    own = np.ones(len(out), dtype=bool)
-    length = np.stack([sizes * 4 & 0xFFFFFFFF, sizes * 4 >> 32], axis=1).astype(np.uint32)
-    for at, values in ((start, length[:, 0]), (start + 1, length[:, 1]), (start + 2, masked_checksums(length.ravel(), np.full(len(sizes), 2))), (start + HEAD + sizes, masked_checksums(ids, sizes))):
-        out[at], own[at] = values, False
+def _borders(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each record starts, and which pairs of bytes of all records belong to ids."""
+    start = np.cumsum(sizes + HEAD + TAIL) - sizes - HEAD - TAIL
+    own = np.ones(int((sizes + HEAD + TAIL).sum()), dtype=bool)
+    for at in (*(start + i for i in range(HEAD)), *(start + HEAD + sizes + i for i in range(TAIL))):
+        own[at] = False
+    return start, own
+
+
+def framed(ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Records of so many pairs of bytes of ``ids`` each."""
+    start, own = _borders(sizes)
+    out = np.empty(len(own), dtype="<u2")
     out[own] = ids
+    length = (2 * sizes).astype("<u8").view("<u2")
+    head = np.concatenate([length.reshape(-1, 4), masked_checksums(length, np.full(len(sizes), 4)).astype("<u4").view("<u2").reshape(-1, 2)], axis=1)
+    out[start[:, None] + np.arange(HEAD)] = head
+    out[(start + HEAD + sizes)[:, None] + np.arange(TAIL)] = masked_checksums(ids, sizes).astype("<u4").view("<u2").reshape(-1, 2)
     return out
 
 
 def unframed(records: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The ids of records of ``sizes`` ids each; an error if a length or checksum is wrong."""
-    bounds = np.r_[0, np.cumsum(sizes)]
-    own = np.ones(len(records), dtype=bool)
-    start = bounds[:-1] + np.arange(len(sizes)) * (HEAD + TAIL)
-    for at in (start, start + 1, start + 2, start + HEAD + sizes):
-        own[at] = False
-    ids = records[own]
-    if len(sizes) and not np.array_equal(framed(ids, bounds), records):
+    """The ids of records of so many pairs of bytes each; an error if a length or checksum is wrong."""
+    ids = records[_borders(sizes)[1]]
+    if not np.array_equal(framed(ids, sizes), records):
         raise ValueError("a record's length or checksum is wrong")
     return ids
 
@@ -109,22 +109,23 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str | None = None, e
     rows that share one follow each other by text. An empty table gives an
     empty index. Files go to ``folder``, which all executors must reach.
     """
-    path = vocabulary or vocabulary_path(name=BYTE_VOCABULARY)
+    path = vocabulary or vocabulary_path(name=VOCABULARY)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
-        part, encode = TaskContext.get().partitionId(), byte_ids(path, end).of
+        part, encoder = TaskContext.get().partitionId(), byte_ids(path, end)
         name, place, before = f"{part:06d}-{uuid.uuid4().hex}.records", 0, 0
         with files.open_output_stream(f"{root}/{name}") as out:
             for docs in blocks.slices(batches):
-                ids, bounds = encode(docs["text"])
-                out.write(framed(ids, bounds).tobytes())
-                n = docs.num_rows
-                at = place + (bounds[:-1] + np.arange(n) * (HEAD + TAIL)) * 4
-                columns = [docs["doc_id"], pa.array([name] * n), pa.array([part] * n, pa.int32()), pa.array(at), pa.array(before + bounds[:-1]), pa.array(np.diff(bounds))]
-                place, before = place + (len(ids) + n * (HEAD + TAIL)) * 4, before + len(ids)
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "file", "part", "place", "before", "n_tokens"])
+                ids, bounds = encoder.of(docs["text"])
+                n, n_tokens = docs.num_rows, np.diff(bounds)
+                size = n_tokens * ids.itemsize
+                out.write(framed(ids.view("<u2"), size // 2).tobytes())
+                ends = place + np.cumsum(size + 2 * (HEAD + TAIL))
+                columns = [pa.array(x) for x in (ends - size - 2 * (HEAD + TAIL), size, before + bounds[:-1], n_tokens)]
+                place, before = int(ends[-1]), before + len(ids)
+                yield pa.RecordBatch.from_arrays([docs["doc_id"], pa.array([name] * n), pa.array([part] * n, pa.int32()), *columns], names=["doc_id", "file", "part", "place", "size", "before", "n_tokens"])
 
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     # Hashes of texts spread rows without an id, or with the same one, over several files.
@@ -133,30 +134,30 @@ def write_records(docs: DataFrame, folder: str, vocabulary: str | None = None, e
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` of the records that the ``index`` of ``folder`` lists."""
+    """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` (unsigned 32-bit integers) of the records that the ``index`` of ``folder`` lists."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         open_name, source = None, None
         for rows in batches:
-            names, place, n = rows["file"].to_pylist(), rows["place"].to_numpy(), rows["n_tokens"].to_numpy()
-            sizes = (n + HEAD + TAIL) * 4
+            names, (place, size, n) = rows["file"].to_pylist(), (rows[c].to_numpy() for c in ("place", "size", "n_tokens"))
+            ends = place + size + 2 * (HEAD + TAIL)
             at = 0
             while at < len(names):
-                to, total = at + 1, n[at]  # records in a row are one read
-                while to < len(names) and names[to] == names[at] and place[to] == place[to - 1] + sizes[to - 1] and total < READ_IDS:
-                    total += n[to]
+                to = at + 1  # records in a row are one read
+                while to < len(names) and names[to] == names[at] and place[to] == ends[to - 1] and ends[to] - place[at] <= READ_BYTES:
                     to += 1
                 if names[at] != open_name:
-                    open_name, source = names[at], files.open_input_file(os.path.join(root, names[at]))
-                raw = source.read_at(int(sizes[at:to].sum()), int(place[at]))
-                ids = unframed(np.frombuffer(raw, dtype="<u4"), n[at:to])
+                    open_name, source = names[at], files.open_input_file(f"{root}/{names[at]}")
+                raw = source.read_at(int(ends[to - 1] - place[at]), int(place[at]))
+                ids = unframed(np.frombuffer(raw, dtype="<u2"), size[at:to] // 2)
+                ids = ids.view("<u4") if size[at] == 4 * n[at] else ids.astype("<u4")
                 places = np.r_[0, np.cumsum(n[at:to] * 4)].astype(np.int32)
                 lists = pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(places), pa.py_buffer(ids)])
                 yield pa.RecordBatch.from_arrays([*(rows[c].slice(at, to - at) for c in ("doc_id", "file", "before")), lists], names=["doc_id", "file", "before", "ids"])
                 at = to
 
-    records = index.select("doc_id", "file", "place", "before", "n_tokens").mapInArrow(read, RECORDS)
+    records = index.select("doc_id", "file", "place", "size", "before", "n_tokens").mapInArrow(read, RECORDS)
     sizes = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))  # a row for each file
     earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return records.join(sizes.select("file", earlier.alias("earlier")), "file").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "ids")

@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from cellarflow.llm.byte_tokens import VOCABULARY
 from cellarflow.llm.token_records import framed, masked_checksums, read_records, recorded_tokens, unframed, write_records
-from cellarflow.llm.tokens import BYTE_VOCABULARY, vocabulary_path
+from cellarflow.llm.tokens import vocabulary_path
 
 SIGNS = [*"aB1 .,;:!?)\"'\n\t\r\x0b\x0c\x1c\x85\xa0é—“€ 　漢か한😀​<|>sT", "<|endoftext|>", "'s ", " the", "   "]
 
@@ -27,14 +28,14 @@ def plain_crc32c(data: bytes) -> int:
 def test_checksums_match_the_plain_algorithm():
     assert plain_crc32c(b"123456789") == 0xE3069283
     rng = np.random.default_rng(1)
-    sizes = np.array([1, 2, 255, 256, 257, 700, 1024])
-    words = rng.integers(0, 1 << 32, sizes.sum(), dtype=np.uint32)
+    sizes = np.array([1, 2, 3, 511, 512, 513, 1400, 2048])
+    words = rng.integers(0, 1 << 16, sizes.sum(), dtype=np.uint16)
     want = [plain_crc32c(part.tobytes()) for part in np.split(words, np.cumsum(sizes)[:-1])]
     assert masked_checksums(words, sizes).tolist() == [((c >> 15 | c << 17) + 0xA282EAD8) % (1 << 32) for c in want]
 
 
 def test_a_changed_byte_is_found():
-    records = framed(np.arange(10, dtype=np.uint32), np.array([0, 4, 10]))
+    records = framed(np.arange(10, dtype=np.uint16), np.array([4, 6]))
     assert unframed(records, np.array([4, 6])).tolist() == list(range(10))
     for at in range(len(records)):
         broken = records.copy()
@@ -49,7 +50,7 @@ def test_records_hold_what_the_tokenizer_gives(spark, tmp_path):
     texts = [None, "", " ", "x" * 90_000] + ["".join(rng.choices(SIGNS, k=rng.randint(1, 60))) for _ in range(400)]
     rows = [(i * 7 % 409, t, "f", i) for i, t in enumerate(texts)] + [(None, "no id", "f", 0), (3, "again", "f", 0), (3, "again", "f", 0)]
     spark.createDataFrame(rows, "doc_id long, text string, file string, ids int").repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
-    encoder = Tokenizer.from_file(vocabulary_path(name=BYTE_VOCABULARY))
+    encoder = Tokenizer.from_file(vocabulary_path(name=VOCABULARY))
     want, start = [], 0
     for doc_id, text, *_ in sorted(rows, key=lambda r: (-1 if r[0] is None else r[0])):
         ids = encoder.encode(text or "", add_special_tokens=False).ids + [2]
