@@ -34,13 +34,18 @@ def dealt(docs: DataFrame, n_blocks: int, *keys: str) -> DataFrame:
     return docs.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(n_blocks)).cast("int"))
 
 
+def by_shard(hashes: np.ndarray, n_shards: int) -> list[tuple[int, int, int]]:
+    """For each shard that has some of the ascending ``hashes``: its number and its range of them."""
+    shard = (hashes >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
+    first = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]][: len(shard)])
+    return list(zip(shard[first].tolist(), first.tolist(), [*first[1:].tolist(), len(shard)]))
+
+
 def parts(block: int, values: np.ndarray, n_shards: int) -> pa.Table:
     """The distinct ``values`` of one block and how often each occurs, one row for each shard that has some."""
     hashes, times = np.unique(values, return_counts=True)
-    times = np.minimum(times, 0xFFFF).astype(np.uint16)
-    borders = np.array([i * (1 << 64) // n_shards for i in range(1, n_shards)], dtype=np.uint64)
-    cuts = [0, *np.searchsorted(hashes, borders).tolist(), len(hashes)]
-    rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    times = times.astype(np.uint32)
+    rows = by_shard(hashes, n_shards)
     return pa.table(
         [
             pa.array([i for i, _, _ in rows], pa.int32()),
@@ -52,9 +57,9 @@ def parts(block: int, values: np.ndarray, n_shards: int) -> pa.Table:
     )
 
 
-def _shared(shard: pa.Table) -> pa.Table:
+def _shared(shard: pa.Table, least: int) -> pa.Table:
     lists = [np.frombuffer(x.as_py(), dtype=np.uint64) for x in shard["hashes"]]
-    times = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint16) for x in shard["times"]]).astype(np.int64)
+    times = np.concatenate([np.frombuffer(x.as_py(), dtype=np.uint32) for x in shard["times"]]).astype(np.int64)
     values = np.concatenate(lists)
     order = np.argsort(values, kind="stable")
     ordered = values[order]
@@ -66,14 +71,19 @@ def _shared(shard: pa.Table) -> pa.Table:
     for block, hashes in zip(shard["block"].to_pylist(), lists):
         n = of_value[at : at + len(hashes)]
         at += len(hashes)
-        if (n > 1).any():
-            out.append((block, hashes[n > 1].tobytes(), np.minimum(n[n > 1], 0xFFFFFFFF).astype(np.uint32).tobytes()))
+        often = n >= least
+        if often.any():
+            out.append((block, hashes[often].tobytes(), np.minimum(n[often], 0xFFFFFFFF).astype(np.uint32).tobytes()))
     return pa.table([pa.array([x[i] for x in out], t.type) for i, t in enumerate(_TOLD)], schema=_TOLD)
 
 
-def shared(listed: DataFrame) -> DataFrame:
-    """For each block, those of its hashes that occur twice or more over all blocks, and how often."""
-    return listed.groupBy("shard").applyInArrow(_shared, TOLD)
+def shared(listed: DataFrame, least: int = 2) -> DataFrame:
+    """For each block, those of its hashes that occur ``least`` times or more over all blocks, and how often."""
+
+    def of_shard(shard: pa.Table) -> pa.Table:
+        return _shared(shard, least)
+
+    return listed.groupBy("shard").applyInArrow(of_shard, TOLD)
 
 
 def told(side: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -60,9 +60,7 @@ def _list(docs: pa.Table, n_shards: int) -> pa.Table:
     first = np.flatnonzero(new_key)
     hashes, n_docs = keys[first], (np.add.reduceat(new_doc, first) if len(first) else new_doc).astype(np.uint32)
     last = owner[np.r_[first[1:], len(keys)] - 1] if len(first) else owner
-    borders = np.array([i * (1 << 64) // n_shards for i in range(1, n_shards)], dtype=np.uint64)
-    cuts = [0, *np.searchsorted(hashes, borders).tolist(), len(hashes)]
-    rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+    rows = blocks.by_shard(hashes, n_shards)
     columns = [[i for i, _, _ in rows], [docs["block"][0].as_py()] * len(rows)] + [[x[a:b].tobytes() for _, a, b in rows] for x in (hashes, n_docs, last)]
     return pa.table([pa.array(x, pa.int32() if i < 2 else pa.binary()) for i, x in enumerate(columns)], names=["shard", "block", "hashes", "n_docs", "last"])
 
