@@ -33,7 +33,7 @@ HEAD, TAIL = 6, 2
 #: Bytes of ids that one read takes from a file.
 READ_BYTES = 4 << 20
 INDEX = "doc_id long, file string, part int, place long, size long, before long, n_tokens long"
-RECORDS = "doc_id long, file string, before long, ids binary"
+RECORDS = "doc_id long, start long, ids binary"
 
 _BLOCK = 512
 
@@ -154,13 +154,13 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 ids = ids.view("<u4") if size[at] == 4 * n[at] else ids.astype("<u4")
                 places = np.r_[0, np.cumsum(n[at:to] * 4)].astype(np.int32)
                 lists = pa.Array.from_buffers(pa.binary(), to - at, [None, pa.py_buffer(places), pa.py_buffer(ids)])
-                yield pa.RecordBatch.from_arrays([*(rows[c].slice(at, to - at) for c in ("doc_id", "file", "before")), lists], names=["doc_id", "file", "before", "ids"])
+                yield pa.RecordBatch.from_arrays([*(rows[c].slice(at, to - at) for c in ("doc_id", "start")), lists], names=["doc_id", "start", "ids"])
                 at = to
 
-    records = index.select("doc_id", "file", "place", "size", "before", "n_tokens").mapInArrow(read, RECORDS)
     sizes = index.groupBy("part", "file").agg(F.sum("n_tokens").alias("n"))  # a row for each file
     earlier = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return records.join(sizes.select("file", earlier.alias("earlier")), "file").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "ids")
+    placed = index.join(sizes.select("file", earlier.alias("earlier")), "file").select("doc_id", "file", "place", "size", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens")
+    return placed.sortWithinPartitions("file", "place").mapInArrow(read, RECORDS)
 
 
 def recorded_tokens(spark: SparkSession, root: str) -> DataFrame:
