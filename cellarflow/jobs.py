@@ -11,6 +11,7 @@ to the report store and return the rows as stored.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from cellarflow.plans import reports
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources.history import quarantined_history
 from cellarflow.sources.products import order_by_description
+from cellarflow.sources.responses import LOADED, load_responses
 
 
 def report_date(spark: SparkSession, as_of: str | dt.date | None = None) -> Column:
@@ -507,6 +509,39 @@ def write_named_report(spark: SparkSession, root: str, as_of=None, name: str = "
     return run(spark, _snap(spark, root), report_date(spark, as_of), _store(spark), name)
 
 
+#: The amount of a ledger's entries, by table.
+LEDGER_AMOUNTS = {"ar_invoices": "balance", "ap_invoices": "total", "po_lines": "total"}
+
+
+def load_query_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Load the ledgers' JSON query responses in ``root`` and tell what became of each record.
+
+    The loaded rows are written as typed tables, all others with their text as
+    ``unreadable_records``.
+    """
+    read = load_responses(spark, root, LEDGER_AMOUNTS, lambda name, df: _saved(spark, name, df))
+    for name, found in read.items():
+        _saved(spark, f"loaded_{name}", found.rows())
+    amounts = (
+        found.records.select(F.lit(name).alias("source"), "record_id", "status", F.when(F.col("status") == LOADED, F.col(f"row.{LEDGER_AMOUNTS[name]}")).alias("amount"))
+        for name, found in read.items()
+    )
+    return reduce(DataFrame.unionByName, amounts)
+
+
+def reports_from_source_exports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Publish all six reports from the source systems' own exports; returns the inventory reports as one table.
+
+    ``root`` holds ``sales_history.csv`` and a folder or file of JSON query
+    responses for each other source, such as ``products.json``.
+    """
+    from cellarflow.plans.publish import publish_all_reports
+
+    snap, d = Snapshot.from_exports(spark, root, lambda name, df: _saved(spark, name, df)), report_date(spark, as_of)
+    publish_all_reports(spark, snap, d, _store(spark))
+    return reports.inventory_report_all_sites(snap, d)
+
+
 def write_typed_tables(spark: SparkSession, root: str, out: str) -> dict[str, str]:
     """Land the typed tables of a snapshot under ``out``: products, history, its quarantine,
     current lines and the product validation.  Returns the path of each."""

@@ -7,6 +7,7 @@ lines, clean history) are lazy and shared by the plans that use them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -17,7 +18,8 @@ from cellarflow.operators.lines import current_invoice_lines, live_lines
 from cellarflow.operators.velocity import coded_partials
 from cellarflow.sources.history import clean_history, complete_lines, complete_rows, demand_lines
 from cellarflow.sources.products import active_products, load_products
-from cellarflow.sources.readers import read_entity
+from cellarflow.sources.readers import read_entity, read_sales_history_csv, table_path
+from cellarflow.sources.responses import load_responses
 
 
 @dataclass
@@ -43,6 +45,17 @@ class Snapshot:
             po_lines=read_entity(spark, root, "po_lines", fmt),
         )
 
+    @classmethod
+    def from_exports(cls, spark: SparkSession, root: str, save: Callable[[str, DataFrame], DataFrame]) -> "Snapshot":
+        """The sources from the exports in ``root``: ``sales_history.csv`` and JSON query responses.
+
+        ``save`` stores a table under a name and returns it as stored, so each source is parsed once.
+        """
+        names = ("products", "invoice_lines", "ap_invoices", "ar_invoices", "po_lines")
+        rows = {name: found.rows() for name, found in load_responses(spark, root, names, save).items()}
+        history = save("sales_history_records", read_sales_history_csv(spark, table_path(root, "sales_history", "csv")))
+        return cls(rows["products"], rows["invoice_lines"], history, rows["ap_invoices"], rows["ar_invoices"], rows["po_lines"])
+
     @cached_property
     def products(self) -> DataFrame:
         return load_products(self.products_raw)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarflow.sources.responses import read_responses
 from cellarflow.sources.schemas import SALES_HISTORY_RAW, SOURCES
+from cellarflow.sources.source_fields import SOURCE_FIELDS
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -31,34 +33,28 @@ def read_entity(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return spark.read.schema(schema).format(fmt).load(table_path(root, name, fmt))
 
 
-def read_sales_history_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_sales_history_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read a headed sales-history CSV export with every field kept as text.
 
-    Columns are taken by their header names, in any order; one that the export
-    lacks is null. A doubled quote inside a quoted field is a quote. Missing-value
-    tokens are nulled later by :func:`cellarflow.sources.history.null_missing`,
-    because the CSV reader keeps ``NA`` and similar tokens as text.
+    Columns are taken by their header names, the report's or the table's, in any
+    order; one that the export lacks is null. A doubled quote inside a quoted field
+    is a quote. Quoted fields may hold line breaks, for which each file is read by
+    one task; ``multiline=False`` splits large files but ends a row at every line
+    break. Missing-value tokens are nulled later by
+    :func:`cellarflow.sources.history.null_missing`, because the CSV reader keeps
+    ``NA`` and similar tokens as text.
     """
-    rows = spark.read.option("header", True).option("escape", '"').csv(path)
+    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline).csv(path)
+    names = {c: c for c in rows.columns} | {c: own for c, own in SOURCE_FIELDS["sales_history"].items() if own in rows.columns}
     return rows.select(*(
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_HISTORY_RAW
+        (F.col(f"`{names[f.name]}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_HISTORY_RAW
     ))
 
 
 def read_record_batches(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read JSON responses of the form ``{"records": [{...}, ...]}`` as rows of entity ``name``.
+    """Rows of entity ``name`` from JSON responses whose records carry the table's own column names.
 
-    A file may hold several responses, each starting on a new line. Each batch is
-    exploded into rows and the leading record-metadata field (``attributes``) is
-    dropped by name.
+    Responses may run over several lines. Records that can't be read are left out;
+    :func:`cellarflow.sources.responses.read_responses` keeps them.
     """
-    schema = SOURCES[name]
-    wrapped = F.from_json(F.col("value"), f"struct<records: array<{schema.simpleString()}>>")
-    rows = (
-        spark.read.text(path, wholetext=True)
-        # A line feed never stands inside a JSON string, so this splits between responses only.
-        .select(F.explode(F.split("value", r"(?<=\})[ \t\r]*\n\s*(?=\{)")).alias("value"))
-        .select(F.explode(wrapped["records"]).alias("r"))
-        .select("r.*")
-    )
-    return rows.drop("attributes") if "attributes" in rows.columns else rows
+    return read_responses(spark, path, name, {f.name: f.name for f in SOURCES[name]}, multiline=True).rows()
