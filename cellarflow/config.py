@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-# Report date used by the (spark, root) jobs when neither the caller nor the
-# session conf ``spark.cellarflow.asOf`` names one.  Pinned, so that a rerun
-# of a job over the same snapshot gives the same reports.
-DEFAULT_AS_OF = "2026-11-18"
+# Session conf that names the report date where the caller does not; without
+# either, a job reports on the day it runs.
 AS_OF_CONF = "spark.cellarflow.asOf"
 
 # Warehouse codes of the four managed sites, in report order.

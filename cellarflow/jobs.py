@@ -2,7 +2,7 @@
 
 ``root`` is a snapshot folder holding the six source tables.  Jobs that need
 a report date take ``as_of``; when it is omitted they use the session conf
-``spark.cellarflow.asOf``, else :data:`cellarflow.config.DEFAULT_AS_OF`.
+``spark.cellarflow.asOf``, else :data:`default_as_of`, else today.
 Each job returns a DataFrame with the published columns; nothing is collected
 to the driver. Jobs that load a source table or produce a report write it, whole,
 to the report store and return the rows as stored.
@@ -16,20 +16,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.config import AS_OF_CONF, DEFAULT_AS_OF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
+from cellarflow.config import AS_OF_CONF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
 from cellarflow.functions.expressions import as_date
-from cellarflow.operators import backtest, estimates, history, ledger, lines, outlook, replenishment, stock, terms, velocity
+from cellarflow.operators import backtest, estimates, history, learned_backtest, ledger, lines, outlook, reconciliation, replenishment, restatement, stock, terms, velocity
 from cellarflow.plans import reports
 from cellarflow.plans.snapshot import Snapshot
-from cellarflow.sources.history import quarantined_history
+from cellarflow.sources.history import demand_lines, quarantined_history
+from cellarflow.sources.history import quarantine_sales_history as quarantine_rows
 from cellarflow.sources.products import order_by_description
 from cellarflow.sources.responses import LOADED, load_responses
 
 
+#: Report date of this process's jobs where neither the caller nor the session names one.
+default_as_of: str | None = None
+
+
 def report_date(spark: SparkSession, as_of: str | dt.date | None = None) -> Column:
     """The report date as a literal DATE column."""
     if as_of is None:
-        as_of = spark.conf.get(AS_OF_CONF, None) or DEFAULT_AS_OF
+        as_of = spark.conf.get(AS_OF_CONF, None) or default_as_of or dt.date.today()
     return as_date(as_of)
 
 
@@ -51,13 +56,15 @@ def load_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_sales_history(spark: SparkSession, root: str) -> DataFrame:
-    """Clean, typed history: tokens nulled, incomplete and unparseable rows out, one row per line."""
-    return _saved(spark, "sales_history", _snap(spark, root).history)
+    """Clean, typed history lines; complete lines that don't parse go to ``sales_history_quarantine`` in the same run."""
+    snap = _snap(spark, root)
+    _saved(spark, "sales_history_quarantine", quarantine_rows(snap.sales_history_raw))
+    return _saved(spark, "sales_history", snap.history)
 
 
 def quarantine_sales_history(spark: SparkSession, root: str) -> DataFrame:
     """Complete history rows whose date, size or case count does not parse, one row per bad field."""
-    return _saved(spark, "sales_history_quarantine", quarantined_history(_snap(spark, root).complete_history))
+    return _saved(spark, "sales_history_quarantine", quarantine_rows(_snap(spark, root).sales_history_raw))
 
 
 def current_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -168,6 +175,23 @@ def trailing_quarters_yoy(spark: SparkSession, root: str, as_of=None) -> DataFra
 # ---------------------------------------------------------------- measures
 
 
+def yoy_change_by_customer(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The year-over-year change of each (family, size), by customer."""
+    return history.yoy_change_by_customer(demand_lines(_snap(spark, root).sales_history_raw, "customer_name"), report_date(spark, as_of))
+
+
+def sales_source_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """The sales history against the invoice lines over the months both cover."""
+    snap = _snap(spark, root)
+    return reconciliation.sales_source_reconciliation(snap.monthly_by_warehouse, snap.live_lines, snap.products)
+
+
+def trailing_sales_restatement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """How later changes to invoice lines alter the trailing sales reported on ``as_of``."""
+    snap = _snap(spark, root)
+    return restatement.trailing_sales_restatement(snap.invoice_lines, snap.products, report_date(spark, as_of))
+
+
 def _measures(spark, root, as_of, timing="month_number") -> DataFrame:
     return reports.report_measures(_snap(spark, root), report_date(spark, as_of), timing)
 
@@ -479,6 +503,22 @@ def forecast_backtest_by_site(spark: SparkSession, root: str, first_month=None,
     return rows
 
 
+def learned_forecast_backtest(spark: SparkSession, root: str, as_of=None, months: int = 12, training_months: int = 24) -> DataFrame:
+    """Errors of a learned forecast and of the seasonal rule over the ``months`` before the report month.
+
+    Each month's forecast is learned from the months before it, at most
+    ``training_months`` before the first one. The errors per site go to
+    ``learned_forecast_errors``.
+    """
+    snap, this_month = _snap(spark, root), F.trunc(report_date(spark, as_of), "MM")
+    replayed = [r[0] for r in spark.range(months).select(F.add_months(this_month, -F.col("id").cast("int") - 1)).collect()]
+    rule = backtest.forecast_backtest_by_site(snap.demand_lines, F.add_months(this_month, -months - training_months), F.add_months(this_month, -1))
+    rows = _saved(spark, "learned_forecast_inputs", learned_backtest.learning_rows(rule, snap.site_monthly))
+    out = learned_backtest.learned_forecast_backtest(rows, replayed)
+    _saved(spark, "learned_forecast_errors", learned_backtest.errors_by_site(out))
+    return out
+
+
 # ---------------------------------------------------------------- publishing
 
 

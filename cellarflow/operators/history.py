@@ -119,6 +119,19 @@ def trailing_quarters_yoy(profile: DataFrame) -> DataFrame:
     return profile.select("site", *KEY, "recent", "prior", "yoy_trend")
 
 
+def yoy_change_by_customer(demand: DataFrame, as_of: Column) -> DataFrame:
+    """What each customer adds to ``recent``, ``prior`` and their difference, per (family, size) over all warehouses.
+
+    ``demand`` has history lines that count towards demand, with ``customer_name``.
+    """
+    month, cases = month_start(F.col("delivery_date")), F.col("cases_sold")
+    recent = month.between(month_at(as_of, -3), month_at(as_of, -1))
+    prior = month.between(month_at(as_of, -15), month_at(as_of, -13))
+    total = lambda period: F.coalesce(F.sum(F.when(period, cases)), F.lit(0.0))
+    sums = demand.where(recent | prior).groupBy(*KEY, "customer_name").agg(total(recent).alias("recent"), total(prior).alias("prior"))
+    return sums.withColumn("change", F.col("recent") - F.col("prior"))
+
+
 def monthly_sales_pivot(monthly_global: DataFrame, months: list | None = None) -> DataFrame:
     """Display form: one row per (family, size), one zero-filled column per month.
 

@@ -6,6 +6,7 @@ HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -36,6 +37,16 @@ class FileSystem:
         """Create an empty marker file (its parent folders too)."""
         self._fs.create(self._path(p), True).close()
 
+    def create_new(self, p: str) -> bool:
+        """Create an empty file; False if it exists, so only one of several runs can make it."""
+        try:
+            self._fs.create(self._path(p), False).close()
+        except Py4JJavaError:
+            if self.exists(p):
+                return False
+            raise
+        return True
+
     def write_lines(self, p: str, lines: list[str]) -> None:
         """Write a small text file so that it appears whole: written aside, then renamed into place."""
         tmp = f"{p}.tmp"

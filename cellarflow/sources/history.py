@@ -88,8 +88,8 @@ def quarantined_history(complete: DataFrame) -> DataFrame:
     return complete.select("line_id", F.inline(F.filter(bad, lambda x: x.isNotNull()))).select("line_id", "field", "raw_value")
 
 
-def demand_lines(raw: DataFrame) -> DataFrame:
-    """Clean history lines that count towards demand, narrowed to the columns the monthly sums use.
+def demand_lines(raw: DataFrame, *more: str) -> DataFrame:
+    """Clean history lines that count towards demand, narrowed to the columns the monthly sums use and some ``more``.
 
     Every filter here is row-local and copies are identical, so the filters
     (not a sample, not drop-shipped -- cheapest first -- then complete and
@@ -99,7 +99,7 @@ def demand_lines(raw: DataFrame) -> DataFrame:
     """
     managed = raw.where((F.col("is_sample") == "N") & (F.col("warehouse") != DROP_SHIP_HISTORY))
     typed = clean_history(complete_rows(managed))
-    return typed.select("line_id", "product_family", "size", "warehouse", "delivery_date", "cases_sold").distinct()
+    return typed.select("line_id", "product_family", "size", "warehouse", "delivery_date", "cases_sold", *more).distinct()
 
 
 def load_sales_history(raw: DataFrame) -> DataFrame:
@@ -108,5 +108,5 @@ def load_sales_history(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_sales_history(raw: DataFrame) -> DataFrame:
-    """Complete history rows that fail to parse, one row per bad field."""
-    return quarantined_history(complete_lines(raw))
+    """Complete history rows that fail to parse, one row per bad field; only these few are shuffled to drop copies."""
+    return quarantined_history(complete_rows(raw)).distinct()

@@ -3,7 +3,7 @@
 :func:`write_table` is a plain overwrite in any Spark format.  Published
 reports go through :class:`ReportStore`, which never clears a report in
 place: every run writes new versions of its reports, then commits the run
-with one numbered marker file.  Readers see, for each report, the version of the
+with one numbered marker file; only one run can take a number.  Readers see, for each report, the version of the
 run that committed last, so a run that fails or stops before its commit changes
 nothing, and after the commit every report it wrote is new at once.  The
 store works on any Hadoop file system through Spark's own file-system API.
@@ -71,8 +71,10 @@ class ReportStore:
 
     def commit(self, run_id: str) -> None:
         """Make every version written by the run visible at once."""
-        last = max((int(c.split("-", 1)[0]) for c in self.fs.children(f"{self.root}/_commits")), default=0)
-        self.fs.touch(f"{self.root}/_commits/{last + 1:012d}-{run_id}")
+        number = 1 + max((int(c.split("-", 1)[0]) for c in self.fs.children(f"{self.root}/_commits")), default=0)
+        while not self.fs.create_new(f"{self.root}/_numbers/{number:012d}"):  # another run is committing under it
+            number += 1
+        self.fs.touch(f"{self.root}/_commits/{number:012d}-{run_id}")
 
     def current_run(self, name: str) -> str | None:
         """Run id of the version of report ``name`` that was committed last."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from cellarflow.config import DEFAULT_AS_OF, MISSING_TOKENS
+from cellarflow.config import MISSING_TOKENS
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
@@ -230,12 +230,12 @@ def _sql_files() -> dict[str, Path]:
     return files
 
 
-def reference_sql(name: str, as_of: str = DEFAULT_AS_OF) -> str:
+def reference_sql(name: str, as_of: str) -> str:
     """The reference SQL of table ``name`` for report date ``as_of``."""
     return render(_sql_files()[name].read_text(), as_of)
 
 
-def render(body: str, as_of: str = DEFAULT_AS_OF) -> str:
+def render(body: str, as_of: str) -> str:
     """Complete a query body with the shared typed inputs and the report date."""
     body = body.strip().rstrip(";")
     shared = SHARED_INPUTS
@@ -249,6 +249,6 @@ def render(body: str, as_of: str = DEFAULT_AS_OF) -> str:
     return text.replace("{as_of}", f"DATE '{as_of}'")
 
 
-def reference_queries(as_of: str = DEFAULT_AS_OF) -> dict[str, str]:
+def reference_queries(as_of: str) -> dict[str, str]:
     """Reference SQL of every table that has a ``.sql`` file, keyed by table name."""
     return {name: reference_sql(name, as_of) for name in _sql_files()}

@@ -9,6 +9,8 @@ import math
 import duckdb
 import pandas as pd
 
+#: A day within the dates that the sample snapshots cover.
+AS_OF = "2026-11-18"
 SOURCES = ["products", "invoice_lines", "sales_history", "ap_invoices", "ar_invoices", "po_lines"]
 
 

@@ -12,6 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from compare import AS_OF
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,11 +25,12 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.cellarflow.asOf", AS_OF)
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellarflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="cellarflow-ckpt-"))
     yield session
 
 
