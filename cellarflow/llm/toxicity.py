@@ -24,7 +24,7 @@ from cellarflow.llm.tables import stored
 from cellarflow.llm.word_values import WordValues, spelled
 from cellarflow.llm.words import Words, found, hash_ranges, split_words
 
-#: Labelled texts that a model is fitted on at most, chosen by a hash of their text.
+#: Different labelled texts that a model is fitted on, about, where there are more; chosen by a hash of their text.
 MOST_LABELLED = 50_000
 #: Toxic texts that must share a word or beginning, and how many unseen ordinary texts are held against it.
 LEAST_TOXIC = 5
@@ -169,8 +169,11 @@ class ToxicityModel:
         letters = np.zeros(N_CODES**3)
         letters[triples["triple"]] = triples["n"]
         known = labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-        known = known.withColumn("hash", F.xxhash64("text")).dropDuplicates(["hash", "toxic"]).orderBy("hash", "toxic").limit(MOST_LABELLED)
-        known = stored(known, "labelled")
+        known = known.withColumn("hash", F.xxhash64("text"))
+        # Texts are chosen by their hash alone, before any of them moves; about as many as the bound are left.
+        share = min(1.0, MOST_LABELLED / max(1, known.agg(F.approx_count_distinct("hash", 0.01)).first()[0]))
+        known = known.filter(F.pmod(F.xxhash64("hash"), F.lit(1 << 20)) < int(share * (1 << 20)))
+        known = stored(known.dropDuplicates(["hash", "toxic"]), "labelled")
         groups = text_groups(known.select(F.col("hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "label")
         first = known.select("hash", "toxic").join(groups, "hash").groupBy("label", "toxic").agg(F.min("hash").alias("hash"))
         known = known.join(first, ["hash", "toxic"], "left_semi")
