@@ -16,7 +16,9 @@ from cellarflow.llm.tables import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
+#: Words of a block: at most so many, and so few that the smallest target has this many blocks.
 BLOCK_WORDS = 32
+LEAST_BLOCKS = 16
 SHARD_DOCS = 1_000
 SEED = 17
 _SPACE = " \t\n\x0b\f\r"
@@ -80,12 +82,15 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED,
     sizes = docs.select("doc_id", F.col("source").cast("string").alias("source"), key.alias("key"), word_count(F.col("text")).alias("size"), *carry)
     sizes = stored(sizes.withColumn("place", F.xxhash64("doc_id", F.lit(seed))), "sizes")
     shards = sizes.groupBy("key").agg(F.ceil(F.count("*") / SHARD_DOCS).alias("shards"))
-    goals = targets(sizes, weights).withColumn("blocks", F.round(F.sum("target").over(Window.partitionBy()) / BLOCK_WORDS).cast("long"))
+    goals, everything = targets(sizes, weights), Window.partitionBy()
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything)
+    block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(smallest / LEAST_BLOCKS)))
+    goals = goals.withColumn("block", block.cast("long")).withColumn("blocks", F.round(F.sum("target").over(everything) / F.col("block")).cast("long"))
     by_source = apportioned(goals, "target", "blocks").withColumnRenamed("quota", "source_quota").join(shards, "key")
     dealt = sizes.join(F.broadcast(shards) if shards.count() < 10_000 else shards, "key").withColumn("shard", F.pmod("place", "shards")).drop("shards")
     by_shard = dealt.groupBy("key", "shard").agg(F.sum("size").alias("shard_size"))
-    quotas = apportioned(by_shard.join(by_source.select("key", "source_size", "target", "source_quota"), "key"), "shard_size", "source_quota", "key")
-    quotas = quotas.withColumn("words", F.least(F.col("quota") * BLOCK_WORDS, F.col("shard_size") * MOST_REPEATS))
+    quotas = apportioned(by_shard.join(by_source.select("key", "source_size", "target", "block", "source_quota"), "key"), "shard_size", "source_quota", "key")
+    quotas = quotas.withColumn("words", F.least(F.col("quota") * F.col("block"), F.col("shard_size") * MOST_REPEATS))
     line = Window.partitionBy("key", "shard").orderBy("place", "doc_id", "size", *carry).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = dealt.withColumn("end", F.sum("size").over(line)).join(quotas.select("key", "shard", "shard_size", "source_size", "target", "words"), ["key", "shard"])
     rounds = F.coalesce(F.floor(F.col("words") / F.nullif("shard_size", F.lit(0))), F.lit(0))
