@@ -1,13 +1,14 @@
-"""Repeated passages, found by relative Lempel-Ziv parsing against all blocks of the corpus.
+"""Repeated passages, found by exact windows behind an index of phrases.
 
 Every block of documents is a reference for every document. Its index has the
 phrases at which texts are synchronised: of the eight-word phrases in each
 window of ``window`` words, the one with the least hash. Equal windows have
-equal phrases, so a document's factors can only start where one of its phrases
-is in the index more than once. From there a factor is extended greedily, as
-long as the window that ends at its next word occurs elsewhere; its two ends are
-thus exact to the word. Factors of at least ``window`` words are duplicate
-spans. The first occurrence counts like any other, and a passage may repeat
+equal phrases, so only windows whose phrase is in the index more than once can
+repeat. Those are counted over all blocks by their hash; runs of repeated windows
+are the spans to remove, exact to the word at both ends. This is the result of
+factoring each document against every block and joining the factors. Longest
+matches with single blocks are not formed: one may hide a window that only another
+block has. The first occurrence counts like any other, and a passage may repeat
 inside one document.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
-from cellarflow.llm.words import Words, found, split_words, whole_windows, window_hashes
+from cellarflow.llm.words import Words, found, kept_texts, split_words, whole_windows, window_hashes
 
 WINDOW = 35
 PHRASE = 8
@@ -72,19 +73,7 @@ def _parse(docs: pa.Table, side: pa.Table, window: int) -> pa.Table:
         steps[starts] += 1
         steps[starts + window] -= 1
     covered = np.cumsum(steps)[:-1] > 0
-    kept = ~covered
-    # A kept word's bytes stay with the separator after it, which becomes one blank.
-    edges = np.zeros(len(words.data) + 2, dtype=np.int8)
-    edges[words.start[kept]] += 1
-    edges[words.end[kept] + 1] -= 1
-    chosen = np.cumsum(edges[: len(words.data)], dtype=np.int8) > 0
-    sizes = np.zeros(len(words.hashes) + 1, dtype=np.int64)
-    np.cumsum(np.where(kept, words.end - words.start + 1, 0), out=sizes[1:])
-    edges = np.zeros(len(words.data), dtype=bool)
-    edges[words.end] = True
-    raw = np.where(edges, np.uint8(0x20), words.data)[chosen].tobytes()
-    cuts = sizes[words.bounds]
-    texts = [raw[a : max(a, b - 1)].decode() for a, b in zip(cuts, cuts[1:])]
+    texts = kept_texts(words, ~covered)
 
     inside = np.zeros(len(covered), dtype=bool)  # whether a word continues its predecessor's factor
     inside[1:] = covered[1:] & covered[:-1]
@@ -115,7 +104,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     each other's passages. An empty table gives an empty table.
     """
     n = blocks.block_count(docs)
-    docs = blocks.dealt(docs.select(F.col("doc_id").cast("long"), "text"), n, "doc_id")
+    docs = blocks.dealt(docs.select(F.col("doc_id").cast("long"), "text"), n, "doc_id", "text")  # also spreads rows without an id
     phrases = blocks.shared(blocks.each_block(docs, partial(_index, window=window, n_shards=n), blocks.PARTS))
     windows = blocks.shared(blocks.each_block_with(docs, phrases, partial(_extend, window=window, n_shards=n), blocks.PARTS))
     return blocks.each_block_with(docs, windows, partial(_parse, window=window), PARSED)
