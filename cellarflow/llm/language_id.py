@@ -23,9 +23,8 @@ from cellarflow.llm.word_values import WordValues, spelled
 from cellarflow.llm.words import Words, mix, split_words
 
 VOCABULARY = "piece_bpe_32k.model"
-LONGEST = 10
-#: Bytes that one forward pass covers; a longer word is scored in parts of this size.
-PART = 48
+#: Bytes after which the forward sums are scaled up again; they would get too small for a float.
+RESCALED = 10
 SMOOTHING = 0.5
 UNKNOWN = "und"
 _BASE = np.uint64(0x100000001B3)
@@ -36,14 +35,14 @@ def _grown(hashes: np.ndarray, byte: np.ndarray) -> np.ndarray:
 
 
 @cache
-def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the vocabulary's pieces of up to LONGEST bytes in ascending order, their numbers, and which leading bits they have.
+def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Hashes of the vocabulary's pieces in ascending order, their numbers, which leading bits they have, and the bytes of the longest.
 
     All single bytes are pieces, so every word has a segmentation.
     """
     model = SentencePieceProcessor(model_file=path)
     spelled = {bytes([i]) for i in range(256)}
-    spelled |= {p for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_byte(i) and len(p := model.id_to_piece(i).replace("▁", " ").lower().encode()) <= LONGEST}
+    spelled |= {model.id_to_piece(i).replace("▁", " ").lower().encode() for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_byte(i)}
     hashes = []
     for piece in sorted(spelled):
         value = np.zeros(1, dtype=np.uint64)
@@ -54,31 +53,27 @@ def _pieces(path: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     order = np.argsort(hashes)
     leading = np.zeros(1 << 22, dtype=bool)
     leading[hashes >> np.uint64(42)] = True
-    return hashes[order], order, leading
-
-
-def _lattice(data: np.ndarray, starts: np.ndarray, path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The piece of 1, 2, ... bytes that starts at each byte and ends in the same part of a word, or -1; and where parts start."""
-    hashes, numbers, leading = _pieces(path)
-    size = np.diff(starts)
-    cuts = -(-size // PART)
-    within = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-    parts = np.r_[np.repeat(starts[:-1], cuts) + within * PART, len(data)]
-    left = np.repeat(parts[1:], np.diff(parts)) - np.arange(len(data))
-    found = np.full((LONGEST, len(data)), -1, dtype=np.int32)
-    value = np.zeros(len(data), dtype=np.uint64)
-    for n in range(LONGEST):
-        inside = np.flatnonzero(left > n)
+    return hashes[order], order, leading, max(map(len, spelled))
+
+
+def _lattice(data: np.ndarray, starts: np.ndarray, path: str) -> dict[int, np.ndarray]:
+    """By number of bytes: the piece that starts at each byte and ends in the same word, or -1."""
+    hashes, numbers, leading, longest = _pieces(path)
+    left = np.repeat(starts[1:], np.diff(starts)) - np.arange(len(data))
+    out, value, inside = {}, np.zeros(len(data), dtype=np.uint64), np.arange(len(data))
+    for n in range(longest):
+        inside = inside[left[inside] > n]
         if not len(inside):
             break
         value[inside] = _grown(value[inside], data[inside + n])
         own = mix(value[inside])
-        some = leading[own >> np.uint64(42)]
-        own, inside = own[some], inside[some]
-        at = np.minimum(np.searchsorted(hashes, own), len(hashes) - 1)
-        hit = hashes[at] == own
-        found[n, inside[hit]] = numbers[at[hit]]
-    return found, parts
+        some = np.flatnonzero(leading[own >> np.uint64(42)])
+        at = np.minimum(np.searchsorted(hashes, own[some]), len(hashes) - 1)
+        hit = hashes[at] == own[some]
+        if hit.any():
+            out[n + 1] = np.full(len(data), -1, dtype=np.int32)
+            out[n + 1][inside[some[hit]]] = numbers[at[hit]]
+    return out
 
 
 def piece_counts(docs: DataFrame, path: str) -> DataFrame:
@@ -92,9 +87,9 @@ def piece_counts(docs: DataFrame, path: str) -> DataFrame:
                 words = split_words(table.filter(pa.compute.equal(table["lang"], lang))["text"], lower=True)
                 _, first, times = np.unique(words.hashes, return_index=True, return_counts=True)
                 data, starts = spelled(words, first, b" ")
-                lattice, _ = _lattice(data, starts, path)
+                lattice = _lattice(data, starts, path)
                 weight = np.repeat(times, np.diff(starts))
-                for row in lattice:
+                for row in lattice.values():
                     totals.setdefault(lang, np.zeros(n_pieces))
                     totals[lang] += np.bincount(row[row >= 0], weights=weight[row >= 0], minlength=n_pieces)
         for lang, total in totals.items():
@@ -121,33 +116,38 @@ class LanguageModel:
         return cls(langs, counts / counts.sum(axis=0), path)
 
     def word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        """Log probability of each chosen word in each language.
+        """Log probability of each chosen word in each language, over all its segmentations.
 
-        The sums are divided by the latest one every LONGEST bytes, and its log is kept: they would get too small for a float.
+        The pass goes over all words at once, byte by byte, and keeps the sums of as many bytes back as the longest piece has.
         """
         data, starts = spelled(words, chosen, b" ")
-        lattice, parts = _lattice(data, starts, self.path)
-        chances = np.r_[self.chances, np.zeros((1, len(self.langs)))]  # the last one is for no piece
-        size = np.diff(parts)
+        lattice = _lattice(data, starts, self.path)
+        kept = max(lattice, default=0) + 1
+        size = np.diff(starts)
         order = np.argsort(-size, kind="stable")
-        first = parts[:-1][order]
-        sums = np.zeros((PART + 1, len(order), len(self.langs)))
+        first = starts[:-1][order]
+        sums = np.zeros((kept, len(order), len(self.langs)))
         sums[0] = 1
-        scale = np.zeros((len(order), len(self.langs)))
-        longer = np.searchsorted(-size[order], -np.arange(PART + 2), side="right")  # parts of at least so many bytes
-        for end in range(1, int(size.max(initial=0)) + 1):
-            n = longer[end]
-            for length in range(1, min(end, LONGEST) + 1):
-                piece = lattice[length - 1, first[:n] + end - length]
+        scale, total = np.zeros((2, len(order), len(self.langs)))
+        longer = len(order) - np.searchsorted(np.sort(size), np.arange(size.max(initial=0) + 2))  # words of at least so many bytes
+        for end in range(1, len(longer) - 1):
+            n, latest = longer[end], sums[end % kept]
+            latest[:n] = 0
+            for length, pieces in lattice.items():
+                if length > end:
+                    break
+                piece = pieces[first[:n] + end - length]
                 some = np.flatnonzero(piece >= 0)
-                sums[end, some] += sums[end - length, some] * chances[piece[some]]
-            if end % LONGEST == 0:
-                latest = sums[end, :n].copy()
-                sums[end - LONGEST + 1 : end + 1, :n] /= latest
-                scale[:n] += np.log(latest)
-        total = np.empty((len(order), len(self.langs)))
-        total[order] = np.log(sums[size[order], np.arange(len(order))]) + scale
-        return np.add.reduceat(total, np.searchsorted(parts[:-1], starts[:-1])) if len(total) else total
+                latest[some] += sums[(end - length) % kept, some] * self.chances[piece[some]]
+            done = slice(longer[end + 1], n)
+            total[done] = np.log(latest[done]) + scale[done]
+            if end % RESCALED == 0:
+                by = latest[:n].copy()
+                sums[:, :n] = np.minimum(sums[:, :n] / by, 1e250)
+                scale[:n] += np.log(by)
+        out = np.empty_like(total)
+        out[order] = total
+        return out
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``rest`` (all columns but the text), ``text``, ``lang_pred`` and ``score``, the language's share of the probability.
