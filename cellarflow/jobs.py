@@ -16,10 +16,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarflow.config import AS_OF_CONF, LEDGER_ORDER, OVERDUE_LABEL, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
+from cellarflow.config import AS_OF_CONF, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
 from cellarflow.functions.expressions import as_date
 from cellarflow.operators import backtest, estimates, history, learned_backtest, ledger, lines, outlook, reconciliation, replenishment, restatement, stock, terms, velocity
 from cellarflow.plans import reports
+from cellarflow.plans.sheets import cash_flow_sheet, publish_sheets
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources.history import demand_lines, quarantined_history
 from cellarflow.sources.history import quarantine_sales_history as quarantine_rows
@@ -157,7 +158,7 @@ def monthly_sales_by_site(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_sales_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Wide display of monthly cases per (family, size), one column per month present."""
-    return history.monthly_sales_pivot(history.monthly_sales_global(_snap(spark, root).monthly_by_warehouse))
+    return history.monthly_sales_pivot(_saved(spark, "monthly_sales_global", monthly_sales_global(spark, root)))
 
 
 def history_offsets(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -422,19 +423,15 @@ def cash_flow_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 def cash_flow_pivot(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """The cash-flow sheet as displayed: a row per ledger, a column per bucket, overdue first.
 
-    The bucket list (a few dozen labels) is the only value brought to the driver.
+    The report is stored first, so the list of its buckets costs no second run.
     """
-    report = reports.cash_flow_report(_snap(spark, root), report_date(spark, as_of))
-    labels = [r["bucket"] for r in report.select("bucket").distinct().collect()]
-    ordered = sorted(labels, key=lambda b: (b != OVERDUE_LABEL, b))
-    type_rank = F.create_map(*[x for i, t in enumerate(LEDGER_ORDER) for x in (F.lit(t), F.lit(i))])
-    return ledger.cash_flow_pivot(report, ordered).orderBy(type_rank[F.col("type")])
+    return cash_flow_sheet(cash_flow_report(spark, root, as_of)).withColumnRenamed("Type", "type")
 
 
 def ledger_exceptions(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Open entries whose balance cannot be computed, with the reason."""
     t = _ledgers(spark, root, as_of)
-    return ledger.ledger_exceptions(t["buckets"], t["payables"], t["orders"])
+    return ledger.ledger_exceptions(t["receivables"], t["payables"], t["orders"])
 
 
 def payables_currency_exposure(spark: SparkSession, root: str) -> DataFrame:
@@ -549,6 +546,11 @@ def write_named_report(spark: SparkSession, root: str, as_of=None, name: str = "
     return run(spark, _snap(spark, root), report_date(spark, as_of), _store(spark), name)
 
 
+def publish_display_sheets(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write all six reports as headed CSV sheets; returns a row for each column of the written sheets."""
+    return publish_sheets(spark, _snap(spark, root), report_date(spark, as_of), _store(spark))
+
+
 #: The amount of a ledger's entries, by table.
 LEDGER_AMOUNTS = {"ar_invoices": "balance", "ap_invoices": "total", "po_lines": "total"}
 

@@ -123,23 +123,21 @@ def cash_flow_pivot(report: DataFrame, buckets: list[str]) -> DataFrame:
     return report.groupBy("type").pivot("bucket", buckets).agg(F.first("balance"))
 
 
-def ledger_exceptions(buckets: DataFrame, payables: DataFrame, orders: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
-    """Entries whose balance is null, with the first reason that applies."""
-    def reasons(df: DataFrame, type_name: str, key: str) -> DataFrame:
-        foreign = ~F.col("currency").eqNullSafe(home)
-        reason = (
-            F.when(F.col("total").isNull(), "null_total")
-            .when(F.col("amount_paid").isNull(), "null_amount_paid")
-            .when(foreign & F.col("doc_rate").isNull(), "null_doc_rate")
-            .when(foreign & (F.col("doc_rate") == 0), "zero_doc_rate")
-        )
-        return df.select(F.lit(type_name).alias("type"), F.col(key).alias("entry_id"), reason.alias("reason"))
-
-    causes = reasons(payables, PAYABLE, "ap_id").unionByName(reasons(orders, PURCHASE_ORDER, "po_line_id"))
-    null_entries = buckets.where(F.col("balance").isNull())
-    joined = null_entries.join(causes, ["type", "entry_id"], "left")
-    reason = F.when(F.col("type") == RECEIVABLE, F.lit("null_balance")).otherwise(F.col("reason"))
-    return joined.select("type", "entry_id", "account", "due_date", reason.alias("reason"))
+def ledger_exceptions(receivables: DataFrame, payables: DataFrame, orders: DataFrame, home: str = HOME_CURRENCY) -> DataFrame:
+    """Open entries whose balance is null, with the first reason that applies; each ledger is read once."""
+    foreign = ~F.col("currency").eqNullSafe(home)
+    reason = (
+        F.when(F.col("total").isNull(), "null_total")
+        .when(F.col("amount_paid").isNull(), "null_amount_paid")
+        .when(foreign & F.col("doc_rate").isNull(), "null_doc_rate")
+        .when(foreign & (F.col("doc_rate") == 0), "zero_doc_rate")
+    )
+    ledgers = [(receivables, RECEIVABLE, "ar_id", F.lit("null_balance")), (payables, PAYABLE, "ap_id", reason), (orders, PURCHASE_ORDER, "po_line_id", reason)]
+    ar, ap, po = (
+        df.where(F.col("balance").isNull()).select(F.lit(type_name).alias("type"), F.col(key).alias("entry_id"), "account", "due_date", why.alias("reason"))
+        for df, type_name, key, why in ledgers
+    )
+    return ar.unionByName(ap).unionByName(po)
 
 
 def payables_currency_exposure(payables: DataFrame, orders: DataFrame) -> DataFrame:

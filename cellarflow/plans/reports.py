@@ -153,23 +153,3 @@ def aging_for(snap: Snapshot, as_of: Column, type_name: str) -> DataFrame:
     report = ledger.aging_by_month(ledger_tables(snap, as_of)["buckets"].where(F.col("type") == type_name))
     return report.orderBy("bucket_order").select("bucket", "bucket_order", "balance")
 
-
-def dated_labels(report: DataFrame, as_of) -> DataFrame:
-    """Display step: rename the month-relative columns to the months they stand for.
-
-    ``hist_m13`` becomes ``October 2025`` for a November 2026 report date,
-    ``forecast_1`` becomes ``forecast: December 2026`` and ``opening_1`` becomes
-    ``Estimated Cases OH: December 2026``.  ``as_of`` is a date or ISO text.
-    """
-    import datetime as dt
-
-    day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
-
-    def month(k: int) -> str:
-        y, m = divmod(day.month - 1 + k, 12)
-        return dt.date(day.year + y, m + 1, 1).strftime("%B %Y")
-
-    names = {f"hist_m{k}": month(-k) for k in (13, 12, 11, 10)}
-    names.update({f"forecast_{i}": f"forecast: {month(i)}" for i in range(1, 7)})
-    names.update({f"opening_{i}": f"Estimated Cases OH: {month(i)}" for i in range(1, 7)})
-    return report.withColumnsRenamed({k: v for k, v in names.items() if k in report.columns})

@@ -17,6 +17,10 @@ from cellarflow.sources.schemas import SALES_HISTORY_RAW, SOURCES
 from cellarflow.sources.source_fields import SOURCE_FIELDS
 
 
+#: Options under which CSV text keeps its quotes, line breaks and outer blanks.
+CSV_TEXT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     """Location of table ``name`` in the snapshot folder ``root``; the format is its ending."""
     return f"{root.rstrip('/')}/{name}.{fmt}"
@@ -44,7 +48,7 @@ def read_sales_history_csv(spark: SparkSession, path: str, multiline: bool = Tru
     :func:`cellarflow.sources.history.null_missing`, because the CSV reader keeps
     ``NA`` and similar tokens as text.
     """
-    rows = spark.read.option("header", True).option("escape", '"').option("multiLine", multiline).csv(path)
+    rows = spark.read.options(header=True, multiLine=multiline, **CSV_TEXT).csv(path)
     names = {c: c for c in rows.columns} | {c: own for c, own in SOURCE_FIELDS["sales_history"].items() if own in rows.columns}
     return rows.select(*(
         (F.col(f"`{names[f.name]}`") if f.name in names else F.lit(None)).cast(f.dataType).alias(f.name) for f in SALES_HISTORY_RAW

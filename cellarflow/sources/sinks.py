@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarflow.sources.filesystem import FileSystem
+from cellarflow.sources.readers import CSV_TEXT
 
 REPORT_ROOT_CONF = "spark.cellarflow.reportRoot"
 
@@ -25,7 +26,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """Overwrite ``path`` with ``df`` in format ``fmt`` (CSV gets a header row)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(header=True, quoteAll=True, **CSV_TEXT)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
@@ -63,10 +64,10 @@ class ReportStore:
     def run_path(self, run_id: str) -> str:
         return f"{self.root}/_runs/{run_id}"
 
-    def write_version(self, name: str, run_id: str, df: DataFrame) -> str:
+    def write_version(self, name: str, run_id: str, df: DataFrame, fmt: str = "parquet") -> str:
         """Write one report version (not visible until the run commits)."""
         path = self.version_path(name, run_id)
-        write_table(df, path)
+        write_table(df, path, fmt)
         return path
 
     def commit(self, run_id: str) -> None:

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cellarflow import jobs
 from cellarflow.functions.expressions import aging_bucket, as_date, in_last_days, in_this_month, month_at, month_elapsed
-from cellarflow.plans.reports import dated_labels
 
 from compare import assert_same_rows
 
@@ -70,11 +69,6 @@ def test_calendar_edges(spark, as_of, elapsed, m_minus_2, window7):
     assert r.overdue == "3+ Months Ago"
 
 
-def test_dated_labels(spark):
-    df = spark.createDataFrame([(1.0, 2.0, 3.0)], "hist_m13 double, forecast_1 double, opening_4 double")
-    assert dated_labels(df, "2026-11-18").columns == ["October 2025", "forecast: December 2026", "Estimated Cases OH: March 2027"]
-
-
 def test_latest_terms_give_one_global_row_per_product(spark, sf001):
     from cellarflow.plans.reports import inventory_report_all_sites
     from cellarflow.plans.snapshot import Snapshot
