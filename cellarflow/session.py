@@ -18,6 +18,8 @@ def build_session(master: str | None = None, app_name: str = "cellarflow", **con
         "spark.sql.adaptive.skewJoin.enabled": "true",
         # Target shuffle partitions of about 128 MB after adaptive coalescing.
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        # Keyed streaming state goes to local disk and the checkpoint instead of the heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",

@@ -29,13 +29,22 @@ VERSION_SCHEMA = (
     "line_id bigint, modified_at timestamp, is_deleted boolean, product_id bigint, item_name string, "
     "warehouse string, cases_sold double, delivery_date date"
 )
+#: Consecutive line numbers whose versions are stored together; a batch reads only the parts that its lines are in.
+PART_LINES = 1 << 22
 
 
 class CurrentLines:
     """Latest version of every line seen, tombstones included, in an increment folder."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = IncrementTable(spark, path, VERSION_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, part_lines: int = PART_LINES):
+        self.table = IncrementTable(spark, path, VERSION_SCHEMA + ", part bigint", ("part",))
+        self.part = F.floor(F.col("line_id") / part_lines)
+
+    def stored(self, lines: DataFrame) -> DataFrame:
+        """Latest stored version of each of some ``lines``; other parts of the table are not read."""
+        parts = [r[0] for r in lines.select(self.part).distinct().collect()]
+        near = self.table.rows().where(F.col("part").isin(parts))
+        return latest_versions(near.join(lines.select("line_id"), "line_id", "left_semi")).select(*VERSION_COLUMNS)
 
     def versions(self) -> DataFrame:
         """Latest version per line, deleted ones included."""
@@ -47,10 +56,10 @@ class CurrentLines:
 
     def merge(self, increment_id: str, changes: DataFrame) -> bool:
         """Merge one increment of line versions; a replayed increment changes nothing."""
-        return self.table.apply(increment_id, latest_versions(changes).select(*VERSION_COLUMNS))
+        return self.table.apply(increment_id, latest_versions(changes).select(*VERSION_COLUMNS, self.part.alias("part")))
 
     def compact(self) -> None:
-        self.table.compact(latest_by("line_id", "modified_at", VERSION_COLUMNS))
+        self.table.compact(latest_by("line_id", "modified_at", [*VERSION_COLUMNS, "part"]))
 
 
 @dataclass
@@ -95,9 +104,7 @@ class LineChangeProcessor:
         winners = latest_versions(changes).select(*VERSION_COLUMNS)
         pending = [a for a in self.aggregates if not a.table.is_applied(increment_id)]
         if pending and not self.lines.table.is_applied(increment_id):
-            # Only the stored versions of the lines this increment touches are collapsed.
-            touched = self.lines.table.rows().join(winners.select("line_id"), "line_id", "left_semi")
-            stored = latest_versions(touched).select(*VERSION_COLUMNS)
+            stored = self.lines.stored(winners)
             w, s = winners.alias("w"), stored.alias("s")
             pairs = w.join(s, F.col("w.line_id") == F.col("s.line_id"), "left")
             newer = F.col("s.modified_at").isNull() | (F.col("w.modified_at") > F.col("s.modified_at"))

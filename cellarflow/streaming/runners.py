@@ -108,7 +108,8 @@ class HistoryIngest:
 
     Repeats are dropped by a streaming ``dropDuplicates`` on ``line_id``,
     whose state lives in the checkpoint, so a line id passes once across
-    batches and restarts.
+    batches and restarts. With sessions from :func:`cellarflow.session.build_session`
+    that state is on disk, not in the executors' memory.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str):
@@ -124,6 +125,9 @@ class HistoryIngest:
             self.quarantine.apply(f"{batch_id:012d}", quarantined_history(batch))
 
         _run(once, write, f"{self.state_dir}/_checkpoint")
+        for table in (self.clean, self.quarantine):
+            if len(table.pending()) > COMPACT_AFTER:
+                table.compact(lambda rows: rows)
 
 
 # ---------------------------------------------------------------- cash flow

@@ -24,12 +24,17 @@ from cellarflow.sources.filesystem import FileSystem
 
 
 class IncrementTable:
-    """A folder of idempotently applied increments with optional compaction."""
+    """A folder of idempotently applied increments with optional compaction.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    With ``partition_by``, rows are stored by these columns, and a filter on them
+    reads only their folders.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
         self.fs = FileSystem(spark, self.path)
 
     # -- increments
@@ -45,7 +50,7 @@ class IncrementTable:
         increment_id = str(increment_id)
         if self.is_applied(increment_id):
             return False
-        rows.write.mode("overwrite").parquet(f"{self.path}/inc={increment_id}")
+        rows.write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{self.path}/inc={increment_id}")
         self.fs.touch(f"{self.path}/_applied/{increment_id}")
         return True
 
@@ -70,11 +75,17 @@ class IncrementTable:
         return self._rows(base, [i for i in self.applied() if i not in covered])
 
     def _rows(self, base: str | None, pending: list[str]) -> DataFrame:
-        """One scan over the base and the listed increments (a single multi-path relation)."""
-        paths = [f"{self.path}/inc={i}" for i in pending] + ([base] if base is not None else [])
-        if not paths:
+        """The base and the listed increments: one multi-path relation, or one each where they are partitioned."""
+        increments, bases = [f"{self.path}/inc={i}" for i in pending], [base] if base is not None else []
+        if not increments + bases:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema)
+        if not self.partition_by:
+            return reader.parquet(*increments, *bases)
+        read = [reader.parquet(*bases)] if bases else []
+        if increments:
+            read.append(reader.option("basePath", self.path).parquet(*increments).drop("inc"))
+        return read[0] if len(read) == 1 else read[0].unionByName(read[1])
 
     def last_applied(self) -> DataFrame:
         """Rows of the newest applied increment (for tables where each increment is a full result)."""
@@ -91,7 +102,7 @@ class IncrementTable:
         name = f"{len(ids):012d}-{uuid.uuid4().hex[:8]}"
         target = f"{self.path}/_base/{name}"
         # Fold exactly the listed parts, so increments landing meanwhile stay pending.
-        fold(self._rows(base, pending)).write.mode("overwrite").parquet(f"{target}/data")
+        fold(self._rows(base, pending)).write.mode("overwrite").partitionBy(*self.partition_by).parquet(f"{target}/data")
         self.fs.write_lines(f"{target}/_COVERS", ids)
 
 

@@ -178,3 +178,16 @@ def test_cash_flow_stream_equals_report(spark, small):
     again, later = CashFlowStream(spark, state), "2027-01-10"
     again.run(*streams())
     assert_same_rows(again.report(jobs.report_date(spark, later)), jobs.cash_flow_report(spark, small, as_of=later).toPandas())
+
+
+def test_a_batch_reads_only_the_parts_that_its_lines_are_in(spark, tmp_path):
+    lines = CurrentLines(spark, str(tmp_path), part_lines=100)
+    rows = spark.range(1000).selectExpr("id as line_id", "timestamp'2026-11-01' as modified_at", "false as is_deleted", "1L as product_id", "'x' as item_name", "'SBC1' as warehouse", "1D as cases_sold", "date'2026-11-01' as delivery_date")
+    lines.merge("1", rows)
+    lines.merge("2", rows.where("line_id >= 950"))
+    stored = lines.stored(rows.where("line_id in (3, 7, 420)"))
+    assert sorted(r.line_id for r in stored.collect()) == [3, 7, 420]
+    assert {f.split("/part=")[1].split("/")[0] for f in lines.table.rows().where("part in (0, 4)").inputFiles()} >= {"0", "4"}
+    assert "PartitionFilters: [part" in stored._jdf.queryExecution().executedPlan().toString()
+    lines.compact()
+    assert lines.versions().count() == 1000
