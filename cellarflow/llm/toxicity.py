@@ -152,6 +152,20 @@ def _spaced(words: Words) -> list[tuple[int, str]]:
     return [(a, "".join(words.data[words.start[a] : words.end[b - 1]].tobytes().decode().split()).lower()) for a, b in runs]
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> DataFrame:
+    """``text`` and ``toxic`` of about ``most`` different texts of ``docs`` with a label, or of all if there are fewer.
+
+    Texts are chosen by their hash, from ids and hashes alone; only the chosen
+    ones are then fetched, by a list of their ids that is as short as the bound.
+    """
+    hashed = docs.filter("text is not null").withColumn("hash", F.xxhash64("text"))
+    known = hashed.select("doc_id", "hash").join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    known = stored(known.groupBy("hash", "toxic").agg(F.min("doc_id").alias("doc_id")), "labelled-ids")
+    share = int(min(1.0, most / max(1, known.count())) * (1 << 20))
+    chosen = known.filter(F.pmod(F.xxhash64("hash"), F.lit(1 << 20)) < share)
+    return hashed.join(F.broadcast(chosen), ["doc_id", "hash"]).select("text", "toxic")
+
+
 class ToxicityModel:
     """Toxic words and beginnings with their weights, and the letter model that restores disguised ones."""
 
@@ -169,11 +183,7 @@ class ToxicityModel:
         letters = np.zeros(N_CODES**3)
         letters[triples["triple"]] = triples["n"]
         known = labelled.filter("toxic is not null and text is not null").select("text", F.col("toxic").cast("int").alias("toxic"))
-        known = known.withColumn("hash", F.xxhash64("text"))
-        # Texts are chosen by their hash alone, before any of them moves; about as many as the bound are left.
-        share = min(1.0, MOST_LABELLED / max(1, known.agg(F.approx_count_distinct("hash", 0.01)).first()[0]))
-        known = known.filter(F.pmod(F.xxhash64("hash"), F.lit(1 << 20)) < int(share * (1 << 20)))
-        known = stored(known.dropDuplicates(["hash", "toxic"]), "labelled")
+        known = stored(known.withColumn("hash", F.xxhash64("text")).dropDuplicates(["hash", "toxic"]), "labelled")
         groups = text_groups(known.select(F.col("hash").alias("doc_id"), "text")).select(F.col("doc_id").alias("hash"), "label")
         first = known.select("hash", "toxic").join(groups, "hash").groupBy("label", "toxic").agg(F.min("hash").alias("hash"))
         known = known.join(first, ["hash", "toxic"], "left_semi")
@@ -259,6 +269,6 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    model = ToxicityModel.fit(docs, docs.join(labels.filter(~held_out), "doc_id"))
+    model = ToxicityModel.fit(docs, labelled_texts(docs, labels.filter(~held_out)))
     out = model.score(docs).select(F.col("rest.doc_id").alias("doc_id"), "score")
     return out.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
