@@ -175,6 +175,23 @@ def text_groups(docs: DataFrame) -> DataFrame:
     return stored(ids.join(groups, "node"), "grouped")
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with the least ``doc_id`` of each group of near duplicates; rows without one stay.
+
+    Different texts with the same id are documents of their own, and repeated
+    rows are duplicates of each other. Texts without words are no duplicates, so
+    all of them stay. All columns are kept, whatever their names.
+    """
+    named = text_groups(docs).filter("doc_id is not null").groupBy("doc_id", "node", "label").agg(F.count("*").alias("n"), F.min("n_shingles").alias("n_shingles"))
+    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    first = stored(named.groupBy("label", alone).agg(F.min(F.struct("doc_id", "node", "n")).alias("first")).select("first.*"), "first")
+    own = blocks.carried(docs)
+    kept = own.withColumn("node", text_node(F.col("text"))).join(first, ["doc_id", "node"], "left_semi").select(own.columns)
+    if not first.filter("n > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id", "text"])
+    return blocks.restored(kept.unionByName(own.filter("doc_id is null")), docs.columns)
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for every document.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cellarflow.llm import blocks
 from cellarflow.llm.tables import stored
 
 WEIGHTS = (5, 2, 1)
@@ -99,6 +100,23 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = SEED,
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"), *carry)
 
 
+def resampled(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix of sources takes it, to the nearest whole number.
+
+    Rows are told apart by id, source and text, as ids may be missing or
+    repeated; equal rows share what the mix takes of them. All columns are kept,
+    whatever their names.
+    """
+    own = blocks.carried(docs).withColumn("source", F.col("rest.source").cast("string"))
+    own = own.withColumn("content", F.xxhash64("source", "text"))
+    share = F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))
+    taken = mixed(own, carry=("content",)).groupBy(F.col("doc_id").alias("id"), F.col("content").alias("of")).agg(share.alias("share"))
+    copies = taken.select("id", "of", F.round("share").cast("int").alias("copies")).filter("copies > 0")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of"))
+    again = own.join(copies, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return blocks.restored(again, docs.columns)
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources by weights takes from every document."""
     return mixed(spark.read.parquet(f"{root}/documents.parquet")).drop("source")
