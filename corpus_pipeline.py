@@ -2,7 +2,11 @@
 
 Each stage takes and returns the columns of ``documents``, but for the last,
 which returns the places of token pieces in sequences. :func:`run` writes each
-result to the cluster's shared folder and goes on from there.
+result to the cluster's shared folder, goes on from there, and removes what else
+the stage has written.
+
+Null texts count as empty and are dropped by the quality rules, like all texts of
+a few words. Repeated rows are near duplicates of each other.
 """
 
 from __future__ import annotations
@@ -12,11 +16,12 @@ from pyspark.sql import functions as F
 
 from cellarflow.llm import blocks
 from cellarflow.llm.line_dedup import without_repeated_lines
-from cellarflow.llm.ngram_join import text_groups, text_node
+from cellarflow.llm.ngram_join import without_near_duplicates
 from cellarflow.llm.packing import packed, pieces
 from cellarflow.llm.quality_rules import POLICIES, ledger, passes
-from cellarflow.llm.source_mix import mixed
-from cellarflow.llm.tables import stored
+from cellarflow.llm.source_mix import resampled
+from cellarflow.llm.tables import scratch
+from cellarflow.session import run_dir
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,31 +36,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates; those without an id stay.
-
-    Different texts with the same id are documents of their own.
-    """
-    named = text_groups(docs).filter("doc_id is not null").groupBy("doc_id", "node", "label").agg(F.count("*").alias("n"), F.min("n_shingles").alias("n_shingles"))
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))  # texts without words are no duplicates
-    first = stored(named.groupBy("label", alone).agg(F.min(F.struct("doc_id", "node", "n")).alias("first")).select("first.*"), "first")
-    kept = docs.withColumn("node", text_node(F.col("text"))).join(first, ["doc_id", "node"], "left_semi").select(docs.columns)
-    if not first.filter("n > 1").isEmpty():  # repeated rows are duplicates of each other, too
-        kept = kept.dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    """The document with the least id of each group of near duplicates; those without an id stay."""
+    return without_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it, to the nearest whole number.
-
-    Documents are told apart by id, source and text, as ids may be missing or repeated.
-    """
-    marked = docs.withColumn("content", F.xxhash64("source", "text"))
-    share = F.sum("taken") / F.nullif(F.sum("size"), F.lit(0))
-    taken = mixed(marked, carry=("content",)).groupBy(F.col("doc_id").alias("id"), F.col("content").alias("of")).agg(share.alias("share"))
-    copies = taken.select("id", "of", F.round("share").cast("int").alias("copies")).filter("copies > 0")
-    again = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("content") == F.col("of"))
-    return marked.join(copies, same).withColumn("copy", again).select(docs.columns)
+    """Each document as often as the mix of sources takes it, to the nearest whole number."""
+    return resampled(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -76,5 +63,9 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the documents in the folder ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, root), name.replace(" ", "-"))
+        path = run_dir(spark, name.replace(" ", "-"))
+        with scratch(spark):
+            out = stage(spark, docs, root)
+            out.write.parquet(path)
+        docs = spark.read.schema(out.schema).parquet(path)
     return docs
