@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from cellarflow.config import AS_OF_CONF, PAYABLE, PURCHASE_ORDER, RECEIVABLE, SITES
 from cellarflow.functions.expressions import as_date
-from cellarflow.operators import backtest, estimates, history, learned_backtest, ledger, lines, outlook, reconciliation, replenishment, restatement, stock, terms, velocity
+from cellarflow.operators import backtest, estimates, families, history, learned_backtest, ledger, lines, outlook, reconciliation, replenishment, restatement, stock, sudden, terms, velocity
+from cellarflow.operators import demand_ranges as ranges
+from cellarflow.operators import supply_gaps as gaps
 from cellarflow.plans import reports
 from cellarflow.plans.sheets import cash_flow_sheet, publish_sheets
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources.history import demand_lines, quarantined_history
 from cellarflow.sources.history import quarantine_sales_history as quarantine_rows
 from cellarflow.sources.products import order_by_description
+from cellarflow.sources.readers import read_entity
 from cellarflow.sources.responses import LOADED, load_responses
 
 
@@ -193,6 +196,30 @@ def trailing_sales_restatement(spark: SparkSession, root: str, as_of=None) -> Da
     return restatement.trailing_sales_restatement(snap.invoice_lines, snap.products, report_date(spark, as_of))
 
 
+def sudden_sales_changes(spark: SparkSession, root: str, as_of=None, threshold: float = sudden.THRESHOLD) -> DataFrame:
+    """Runs of days with a 30-day trend of ``threshold`` or more, up or down, per (product code, warehouse)."""
+    snap = _snap(spark, root)
+    return sudden.sudden_sales_changes(snap.live_lines, snap.products, report_date(spark, as_of), threshold)
+
+
+def history_family_matches(spark: SparkSession, root: str, max_edits: int = families.MAX_EDITS) -> DataFrame:
+    """Brand names in the history that no product bears, with the brand that each probably means."""
+    snap = _snap(spark, root)
+    return families.history_family_matches(snap.demand_lines, snap.products, max_edits)
+
+
+def demand_ranges(spark: SparkSession, root: str, as_of=None, months: int = ranges.MONTHS, level: float = ranges.LEVEL) -> DataFrame:
+    """Where demand over the coming ``months`` lies with probability ``level``, and where past demand should have lain.
+
+    How well past ranges held is written to ``demand_range_quality``.
+    """
+    d = report_date(spark, as_of)
+    rows = _saved(spark, "demand_expectations", ranges.expectations(_snap(spark, root).site_monthly, d, months))
+    out = ranges.demand_ranges(rows, d, months, level)
+    _saved(spark, "demand_range_quality", ranges.range_quality(out))
+    return out
+
+
 def _measures(spark, root, as_of, timing="month_number") -> DataFrame:
     return reports.report_measures(_snap(spark, root), report_date(spark, as_of), timing)
 
@@ -362,6 +389,13 @@ def transfer_suggestions(spark: SparkSession, root: str, as_of=None, cover: floa
 # ---------------------------------------------------------------- cash flow
 
 
+def supply_gaps(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Days on which a warehouse is out of a product, with every shipment under way placed on its day."""
+    snap, d = _snap(spark, root), report_date(spark, as_of)
+    measures = reports.report_measures(snap, d, sites=[s for s in SITES if s.warehouse], listed_only=False)
+    return gaps.supply_gaps(measures, read_entity(spark, root, "open_receipts"), d)
+
+
 def _ledgers(spark, root, as_of):
     return reports.ledger_tables(_snap(spark, root), report_date(spark, as_of))
 

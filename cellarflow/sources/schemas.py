@@ -1,4 +1,4 @@
-"""Declared schemas of the six source exports.
+"""Declared schemas of the source exports.
 
 The readers never infer a schema: a declared one keeps types stable across
 files and lets the Parquet reader prune columns at the scan.
@@ -123,6 +123,15 @@ PO_LINES = _struct(
     ("is_active_product", _B),
 )
 
+# Shipments under way to a warehouse.
+OPEN_RECEIPTS = _struct(
+    ("receipt_id", _L),
+    ("product_id", _L),
+    ("warehouse", _S),
+    ("expected_date", DateType()),
+    ("cases", _D),
+)
+
 SOURCES = {
     "products": PRODUCTS_RAW,
     "invoice_lines": INVOICE_LINES,
@@ -130,4 +139,5 @@ SOURCES = {
     "ap_invoices": AP_INVOICES,
     "ar_invoices": AR_INVOICES,
     "po_lines": PO_LINES,
+    "open_receipts": OPEN_RECEIPTS,
 }
