@@ -223,11 +223,15 @@ report_rows AS (
 )"""
 
 
+#: Streaming jobs whose result is that of a batch job.
+SAME_AS_BATCH = {"streaming_trailing_sales": "trailing_sales_by_site", "streaming_cash_flow": "cash_flow_report", "streaming_history_ingest": "load_sales_history"}
+
+
 def _sql_files() -> dict[str, Path]:
     files = {}
     for path in sorted(_PACKAGE.rglob("*.sql")):
         files[path.stem] = path
-    return files
+    return files | {stream: files[batch] for stream, batch in SAME_AS_BATCH.items()}
 
 
 def reference_sql(name: str, as_of: str) -> str:
