@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellarflow.session import shared_dir
 from cellarflow.sources.filesystem import FileSystem
 from cellarflow.sources.readers import CSV_TEXT
 
@@ -38,11 +39,9 @@ def slug(name: str) -> str:
 
 
 def default_report_root(spark: SparkSession) -> str:
-    """``spark.cellarflow.reportRoot`` when set, else a folder in the session's warehouse."""
+    """``spark.cellarflow.reportRoot`` when set, else a folder in the cluster's shared folder."""
     root = spark.conf.get(REPORT_ROOT_CONF, None)
-    if root:
-        return root.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/cellarflow_reports"
+    return root.rstrip("/") if root else f"{shared_dir(spark)}/cellarflow_reports"
 
 
 class ReportStore:
