@@ -243,3 +243,23 @@ def test_many_sets_ask_the_tree_at_once(monkeypatch):
         monkeypatch.setattr(prefix_tree, "ASKED_CELLS", cells)
         first: dict[int, int] = {}
         assert [first.setdefault(g, i) for i, g in enumerate(prefix_tree.linked_groups(sets, 80).tolist())] == group
+
+
+def test_texts_that_share_too_little_for_a_link_are_not_searched(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]  # made up for the test, like the words that replace some of them
+
+    def copy(i: int, edits: int) -> str:
+        return " ".join(f"x{i}" if j % (200 // edits) == 50 % (200 // edits) else w for j, w in enumerate(words))
+
+    docs = spark.createDataFrame([(i, copy(i, 1 if i < 10 else 6)) for i in range(70)], "doc_id long, text string")
+    searched, search = [], ngram_join._searched
+
+    def counted(rows, *keys):
+        searched.append(rows.count())
+        return search(rows, *keys)
+
+    monkeypatch.setattr(ngram_join, "_searched", counted)
+    monkeypatch.setattr(ngram_join, "GROUP_TEXTS", 8)
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicate_groups(docs).collect()}
+    assert got == {i: 0 if i < 10 else i for i in range(70)}
+    assert sum(searched) < 30
