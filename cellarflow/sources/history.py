@@ -22,6 +22,8 @@ from cellarflow.sources.schemas import SALES_HISTORY_TEXT_COLUMNS
 
 HISTORY_COLUMNS = ["line_id", *SALES_HISTORY_TEXT_COLUMNS]
 PARSED_FIELDS = ["delivery_date", "size", "cases_sold"]
+#: Lines that one task compares to drop copies, about.
+LINES_AT_ONCE = 500_000
 
 
 def null_missing(raw: DataFrame) -> DataFrame:
@@ -54,13 +56,19 @@ def complete_rows(raw: DataFrame) -> DataFrame:
     return raw.where(cond)
 
 
-def complete_lines(raw: DataFrame) -> DataFrame:
-    """Complete rows, one per ``line_id``.
+def without_copies(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """``rows`` taken from the export ``raw``, equal ones once.
 
-    Rows sharing a ``line_id`` are exact copies, so ``distinct`` keeps one row
-    per line: a hash aggregation on the row itself, combined map-side.
+    Copies share their ``line_id``, so rows are dealt by it, into more parts the
+    longer the export is. A task then holds a bounded number of lines, whatever
+    the size of the export, its files or the session's shuffle partitions.
     """
-    return complete_rows(raw).distinct()
+    return rows.repartition(raw.count() // LINES_AT_ONCE + 1, "line_id").distinct()
+
+
+def complete_lines(raw: DataFrame) -> DataFrame:
+    """Complete rows, one per ``line_id``; rows sharing one are exact copies."""
+    return without_copies(complete_rows(raw), raw)
 
 
 def clean_history(complete: DataFrame) -> DataFrame:
@@ -93,13 +101,13 @@ def demand_lines(raw: DataFrame, *more: str) -> DataFrame:
 
     Every filter here is row-local and copies are identical, so the filters
     (not a sample, not drop-shipped -- cheapest first -- then complete and
-    parsed) run before the ``distinct`` that collapses copies, and the
+    parsed) run before copies are dropped, and the
     shuffle carries only ``(line_id, family, size, warehouse, delivery_date,
     cases_sold)``.
     """
     managed = raw.where((F.col("is_sample") == "N") & (F.col("warehouse") != DROP_SHIP_HISTORY))
     typed = clean_history(complete_rows(managed))
-    return typed.select("line_id", "product_family", "size", "warehouse", "delivery_date", "cases_sold", *more).distinct()
+    return without_copies(typed.select("line_id", "product_family", "size", "warehouse", "delivery_date", "cases_sold", *more), raw)
 
 
 def load_sales_history(raw: DataFrame) -> DataFrame:

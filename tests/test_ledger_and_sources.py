@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from cellarflow.config import OVERDUE_LABEL
 from cellarflow.functions.expressions import aging_bucket, as_date
 from cellarflow.operators import ledger
+from cellarflow.sources import history
 from cellarflow.sources.history import load_sales_history, quarantine_sales_history
-from cellarflow.sources.readers import read_record_batches, read_sales_history_csv
+from cellarflow.sources.readers import read_entity, read_record_batches, read_sales_history_csv
 
 D = dt.date
 AP_SCHEMA = "ap_id bigint, account string, currency string, doc_type string, status string, total double, amount_paid double, doc_rate double, due_date date"
@@ -112,3 +113,14 @@ def test_record_batches_are_flattened(spark, tmp_path):
     rows = read_record_batches(spark, path, "ap_invoices").collect()
     assert len(rows) == 1 and rows[0].ap_id == 7 and rows[0].due_date == D(2001, 6, 1)
     assert "attributes" not in rows[0].asDict()
+
+
+def test_a_longer_export_is_dealt_into_more_parts(spark, monkeypatch):
+    columns = ", ".join(f"{c} string" for c in history.HISTORY_COLUMNS[1:])
+    own = {"size": "0.75", "warehouse": "SBC1", "is_sample": "N", "delivery_date": "2001-06-01", "cases_sold": "1"}
+    rows = [(i % 20, *(own.get(c, "x") for c in history.HISTORY_COLUMNS[1:])) for i in range(40)]  # every line twice
+    raw = spark.createDataFrame(rows, f"line_id long, {columns}")
+    monkeypatch.setattr(history, "LINES_AT_ONCE", 10)
+    for lines in (history.complete_lines(raw), history.demand_lines(raw)):
+        assert "line_id" in lines.columns and lines.rdd.getNumPartitions() == 5
+        assert sorted(r.line_id for r in lines.collect()) == list(range(20))
