@@ -2,10 +2,8 @@
 
 For a replay month ``p`` the forecast uses only history before ``p``:
 ``yoy`` from the three months before ``p`` against the same months a year
-earlier, applied to month ``p - 12``.  Each monthly row is sent to the replay
-months it informs (eight offsets) with a generator and summed per (key,
-replay month), so the work grows with the monthly aggregate, not with keys
-times months; no cross join.
+earlier, applied to month ``p - 12``.  Each key keeps its months in one row, in
+which every replay month looks up the few that it needs; no join.
 """
 
 from __future__ import annotations
@@ -14,39 +12,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.functions.expressions import clip, month_start, rnd
-from cellarflow.operators.history import site_of_warehouse
+from cellarflow.operators.history import by_month, in_month, site_of_warehouse
 
 KEY = ["product_family", "size"]
-# Offset of a history month from the replay month, and the sum it feeds.
-_ROLES = {-1: "recent", -2: "recent", -3: "recent", -13: "prior", -14: "prior", -15: "prior", -12: "h12", 0: "actual"}
+# Offsets from the replay month of the history months that feed each sum.
+_ROLES = {"recent": (-1, -2, -3), "prior": (-13, -14, -15), "h12": (-12,), "actual": (0,)}
 
 
-def _replayed(monthly: DataFrame, keys: list[str], first: Column | None, last: Column, **sums: Column) -> DataFrame:
+def _replayed(monthly: DataFrame, keys: list[str], first: Column | None, last: Column, late: tuple[str, ...] = (), **more: Column) -> DataFrame:
     """Per (replay month, key) with history before that month: the sums of ``_ROLES``, ``yoy_trend`` and ``forecast``.
 
-    ``sums`` adds further sums over the monthly rows; they may use ``shift``,
-    the months from a row's month to the replay month. Without ``first``, a key
-    is replayed from the month after its first one.
+    ``more`` adds further columns; they may look up ``cases`` and the sums named
+    in ``late`` with :func:`in_month`. Without ``first``, a key is replayed from the
+    month after its first one.
     """
-    roles = F.array(*[F.struct(F.lit(-k).alias("shift"), F.lit(r).alias("role")) for k, r in _ROLES.items()])
-    sent = monthly.select("*", F.inline(roles)).withColumn("replay_month", F.add_months(F.col("month"), F.col("shift")))
-    sent = sent.where(F.col("replay_month") <= last)
-    if first is not None:
-        sent = sent.where(F.col("replay_month") >= first)
-    sums = {r: F.when(F.col("role") == r, F.col("cases")) for r in ("recent", "prior", "h12", "actual")} | sums
-    summed = sent.groupBy(*keys, "replay_month").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+    series = by_month(monthly, keys, "cases", *late)
     # Replay months of each key: from the month after its first history month (and from `first`) to `last`.
-    firsts = monthly.groupBy(*keys).agg(F.min("month").alias("first_month"))
     start = F.add_months(F.col("first_month"), 1)
     if first is not None:
         start = F.greatest(start, first)
-    months = firsts.where(start <= last).select(
-        *keys, F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).alias("replay_month")
+    months = series.where(start <= last).select(
+        *keys, "by_month", F.explode(F.sequence(start, last, F.expr("INTERVAL 1 MONTH"))).alias("replay_month")
     )
-    joined = months.join(summed, [*keys, "replay_month"], "left").na.fill(0.0, subset=list(sums))
+    sums = {name: sum((in_month("replay_month", k) for k in offsets), F.lit(0.0)) for name, offsets in _ROLES.items()} | more
+    replayed = months.select(*keys, "replay_month", *(c.alias(name) for name, c in sums.items()))
     yoy = clip(rnd(F.try_divide(F.col("recent") - F.col("prior"), F.col("prior")), 2), -1, 1)
     forecast = rnd(F.col("yoy_trend") * F.col("h12") + F.col("h12"), 2)
-    return joined.withColumn("yoy_trend", yoy).withColumn("forecast", forecast)
+    return replayed.withColumn("yoy_trend", yoy).withColumn("forecast", forecast)
 
 
 def forecast_backtest(monthly_global: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -58,13 +50,14 @@ def forecast_backtest(monthly_global: DataFrame, first: Column, last: Column) ->
     )
 
 
-def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Column) -> DataFrame:
+def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Column, **more: Column) -> DataFrame:
     """The replay for every site, with the 30-day fallback where the seasonal rule has no trend.
 
     ``demand`` holds history lines that count towards demand. The fallback is
     what the site sold, returns left out, in the 30 days before the replay
     month. Those days reach into the last two months before it (January's end
     is 30 days before March), so each monthly row carries its part of either sum.
+    ``more`` adds columns that look up the site's monthly ``cases`` with :func:`in_month`.
     """
     month = month_start(F.col("delivery_date"))
 
@@ -77,14 +70,14 @@ def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Col
     )
     monthly = monthly.select(F.explode(site_of_warehouse()).alias("site"), *KEY, "month", "cases", "late_1", "late_2")
     monthly = monthly.where(F.col("site").isNotNull())
-    last_30 = F.when(F.col("shift") == 1, F.col("late_1")).when(F.col("shift") == 2, F.col("late_2"))
+    last_30 = in_month("replay_month", -1, "late_1") + in_month("replay_month", -2, "late_2")
     seasonal = F.col("yoy_trend").isNotNull()
     return (
-        _replayed(monthly, ["site", *KEY], first, last, last_30=last_30)
+        _replayed(monthly, ["site", *KEY], first, last, ("late_1", "late_2"), last_30=last_30, **more)
         .withColumn("method", F.when(seasonal, F.lit("seasonal")).otherwise(F.lit("fallback")))
         .withColumn("forecast", F.when(seasonal, F.col("forecast")).otherwise(F.col("last_30")))
         .withColumn("error", F.col("forecast") - F.col("actual"))
-        .select("replay_month", "site", *KEY, "method", "yoy_trend", "forecast", "actual", "error")
+        .select("replay_month", "site", *KEY, "method", "yoy_trend", "forecast", "actual", "error", *more)
     )
 
 

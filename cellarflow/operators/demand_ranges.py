@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.functions.expressions import month_start
+from cellarflow.operators.history import by_month, in_month
 
 SERIES = ["site", "product_family", "size"]
 MONTHS = 3
@@ -27,14 +28,11 @@ def expectations(site_monthly: DataFrame, as_of: Column, months: int = MONTHS) -
     """Per series and start month: ``demand`` from then on, ``expected`` before it, and the ``scale`` of its sales."""
     this_month = month_start(as_of)
     recent = site_monthly.where(F.col("month") < this_month)
-    ages = F.explode(F.sequence(F.lit(1 - months), F.lit(12)))
-    sent = recent.select(*SERIES, "cases", ages.alias("age"), "month").withColumn("start_month", F.add_months("month", F.col("age")))
-    within = lambda low, high: F.coalesce(F.sum(F.when(F.col("age").between(low, high), F.col("cases"))), F.lit(0.0))
-    sums = sent.groupBy(*SERIES, "start_month").agg(within(1 - months, 0).alias("demand"), within(1, 12).alias("year"), within(13 - months, 12).alias("year_ago"))
-    first = recent.groupBy(*SERIES).agg(F.min("month").alias("first_month"))
+    series = by_month(recent, SERIES, "cases")
     start = F.greatest(F.add_months("first_month", 1), F.add_months(this_month, -REPLAYED - LEARNED - months))
-    starts = first.where(start <= this_month).select(*SERIES, F.explode(F.sequence(start, this_month, F.expr("interval 1 month"))).alias("start_month"))
-    rows = starts.join(sums, [*SERIES, "start_month"], "left").na.fill(0.0, subset=["demand", "year", "year_ago"])
+    starts = series.where(start <= this_month).select(*SERIES, "by_month", F.explode(F.sequence(start, this_month, F.expr("interval 1 month"))).alias("start_month"))
+    total = lambda first, last: sum((in_month("start_month", k) for k in range(first, last + 1)), F.lit(0.0))
+    rows = starts.select(*SERIES, "start_month", total(0, months - 1).alias("demand"), total(-12, -1).alias("year"), total(-12, months - 13).alias("year_ago"))
     usual = F.greatest(F.col("year"), F.lit(0.0)) * months / 12
     rows = rows.withColumns({"expected": 0.7 * usual + 0.3 * F.greatest(F.col("year_ago"), F.lit(0.0)), "scale": F.sqrt(usual + 1)})
     group = sum((usual > x).cast("int") for x in GROUPS)

@@ -4,9 +4,8 @@ One pooled linear model is fitted over every (site, family, size) series.
 Training examples are (series, origin month, horizon) triples: the features
 are what is known at the origin -- last year's same month, the last three
 months and the same three months a year earlier -- and the label is the
-cases of the target month.  Examples are built without joins: every monthly
-row is sent to the origins it informs (one generator over 21 offsets) and
-summed per (series, origin), so the work grows with the monthly aggregate.
+cases of the target month.  Examples are built without joins: each series
+keeps its months in one row, in which every origin looks up the months it needs.
 Spark ML fits the model from distributed sums; only its few coefficients
 reach the driver.
 """
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.config import HORIZON
 from cellarflow.functions.expressions import month_start, rnd
+from cellarflow.operators.history import by_month, in_month
 
 KEY = ["site", "product_family", "size"]
 FEATURE_OFFSETS = list(range(-15, 0))
@@ -33,22 +33,13 @@ def origin_profiles(site_monthly: DataFrame, first_origin: Column, last_origin:
     A series appears for an origin once it has history before that origin;
     months without sales are 0.
     """
-    offsets = F.array(*[F.lit(k) for k in FEATURE_OFFSETS + TARGET_OFFSETS])
-    sent = (
-        site_monthly.select(*KEY, "month", "cases", F.explode(offsets).alias("k"))
-        .withColumn("origin", F.add_months(F.col("month"), -F.col("k")))
-        .where(F.col("origin").between(first_origin, last_origin))
-    )
-    names = {k: (f"h_m{-k}" if k < 0 else f"y_{k}") for k in FEATURE_OFFSETS + TARGET_OFFSETS}
-    sums = sent.groupBy(*KEY, "origin").agg(
-        *[F.sum(F.when(F.col("k") == k, F.col("cases"))).alias(n) for k, n in names.items()]
-    )
-    firsts = site_monthly.groupBy(*KEY).agg(F.min("month").alias("first_month"))
+    series = by_month(site_monthly, KEY, "cases")
     start = F.greatest(F.add_months(F.col("first_month"), 1), first_origin)
-    origins = firsts.where(start <= last_origin).select(
-        *KEY, F.explode(F.sequence(start, last_origin, F.expr("INTERVAL 1 MONTH"))).alias("origin")
+    origins = series.where(start <= last_origin).select(
+        *KEY, "by_month", F.explode(F.sequence(start, last_origin, F.expr("INTERVAL 1 MONTH"))).alias("origin")
     )
-    return origins.join(sums, [*KEY, "origin"], "left").na.fill(0.0, subset=list(names.values()))
+    names = {k: (f"h_m{-k}" if k < 0 else f"y_{k}") for k in FEATURE_OFFSETS + TARGET_OFFSETS}
+    return origins.select(*KEY, "origin", *(in_month("origin", k).alias(n) for k, n in names.items()))
 
 
 def examples(profiles: DataFrame, observed_before: Column | None = None) -> DataFrame:

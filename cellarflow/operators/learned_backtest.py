@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarflow.functions.expressions import rnd
+from cellarflow.operators.backtest import forecast_backtest_by_site
+from cellarflow.operators.history import in_month
 
 SERIES = ["site", "product_family", "size"]
 FEATURES = ["rule_forecast", "year_ago", "last_month", "quarter", "year"]
@@ -23,13 +25,10 @@ FEATURES = ["rule_forecast", "year_ago", "last_month", "quarter", "year"]
 RIDGE = 1e-3
 
 
-def known_before(site_monthly: DataFrame) -> DataFrame:
-    """Per series and ``replay_month``: cases a year before, in the last month, and per month of the last quarter and year."""
-    sent = site_monthly.select(*SERIES, "month", "cases", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("age"))
-    within = lambda low, high: F.sum(F.when(F.col("age").between(low, high), F.col("cases"))) / (high - low + 1)
-    return sent.groupBy(*SERIES, F.add_months("month", F.col("age")).alias("replay_month")).agg(
-        within(12, 12).alias("year_ago"), within(1, 1).alias("last_month"), within(1, 3).alias("quarter"), within(1, 12).alias("year")
-    )
+def known_before() -> dict[str, Column]:
+    """What a series sold before ``replay_month``: a year before, in the last month, and per month of the last quarter and year."""
+    mean = lambda low, high: sum((in_month("replay_month", -k) for k in range(low, high + 1)), F.lit(0.0)) / (high - low + 1)
+    return {"year_ago": mean(12, 12), "last_month": mean(1, 1), "quarter": mean(1, 3), "year": mean(1, 12)}
 
 
 def weights_by_month(rows: DataFrame, months: list[dt.date]) -> dict[dt.date, list[float] | None]:
@@ -56,10 +55,14 @@ def weights_by_month(rows: DataFrame, months: list[dt.date]) -> dict[dt.date, li
     return out
 
 
-def learning_rows(backtest: DataFrame, site_monthly: DataFrame) -> DataFrame:
-    """The rule's forecasts in ``backtest`` with all else that was known before each replay month."""
-    rows = backtest.select("replay_month", *SERIES, "method", "actual", F.col("forecast").alias("rule_forecast"))
-    return rows.join(known_before(site_monthly), [*SERIES, "replay_month"], "left").na.fill(0.0, subset=FEATURES)
+def learning_rows(demand: DataFrame, first: Column, last: Column) -> DataFrame:
+    """The rule's forecasts for the months ``first`` to ``last`` with all else that was known before each.
+
+    ``demand`` holds history lines that count towards demand; it is read once.
+    """
+    known = known_before()
+    rows = forecast_backtest_by_site(demand, first, last, **known)
+    return rows.select(*SERIES, "replay_month", "method", "actual", F.col("forecast").alias("rule_forecast"), *known).na.fill(0.0, subset=FEATURES)
 
 
 def learned_forecast_backtest(rows: DataFrame, months: list[dt.date]) -> DataFrame:
