@@ -55,7 +55,7 @@ def demand_ranges(rows: DataFrame, as_of: Column, months: int = MONTHS, level: f
     asked = rows.where((F.col("start_month") == this_month) | (ended & (F.col("start_month") > F.add_months(this_month, -REPLAYED - months))))
     tail = lambda i: F.coalesce(F.col("tail")[i], F.lit((-1.0, 1.0)[i]))  # without any past to learn from
     bound = lambda i: F.col("expected") + tail(i) * F.col("scale")
-    return asked.join(learned, ["start_month", "group"], "left").select("start_month", *SERIES, bound(0).alias("low"), bound(1).alias("high"), F.when(ended, F.col("demand")).alias("demand"))
+    return asked.join(F.broadcast(learned), ["start_month", "group"], "left").select("start_month", *SERIES, bound(0).alias("low"), bound(1).alias("high"), F.when(ended, F.col("demand")).alias("demand"))
 
 
 def range_quality(ranges: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ History counts towards demand only when it is not a sample and not
 drop-shipped; returns are netted.  A product is matched to the history of
 its (family, size), so products sharing both share the whole history.
 
-Plan shape: the clean lines are aggregated once per (warehouse, family,
-size, month) with map-side combining -- the hot (family, size) shrinks to one
-row per month and warehouse before the shuffle -- and every site-level table
-is derived from that small aggregate rather than from the lines again.
+Plan shape: the clean lines are dealt by (warehouse, family, size, month) and
+added up once -- the hot (family, size) is spread over its months and
+warehouses.  The sums are then dealt by (family, size), from which every
+site-level table follows without another shuffle.  Both are dealt into more
+parts the longer the history is, so what a task holds stays bounded.
 """
 
 from __future__ import annotations
@@ -37,12 +38,20 @@ def for_site(df: DataFrame, site: str) -> DataFrame:
     return df.where(F.col("warehouse") == SITE_WAREHOUSES[site])
 
 
-def monthly_by_warehouse(managed: DataFrame) -> DataFrame:
+def monthly_sums(managed: DataFrame, parts: int | None = None, **sums: Column) -> DataFrame:
+    """``sums`` over the lines of each (warehouse, family, size, first day of month), dealt by (family, size).
+
+    ``parts`` is the number of parts for the lines and their sums; without it the session decides.
+    """
+    parts = [parts] if parts else []
+    keys = ["warehouse", *KEY, "month"]
+    lines = managed.withColumn("month", month_start(F.col("delivery_date"))).repartition(*parts, *keys)
+    return lines.groupBy(*keys).agg(*(c.alias(name) for name, c in sums.items())).repartition(*parts, *KEY)
+
+
+def monthly_by_warehouse(managed: DataFrame, parts: int | None = None) -> DataFrame:
     """Net cases per (warehouse, family, size, first day of month)."""
-    return (
-        managed.groupBy("warehouse", *KEY, month_start(F.col("delivery_date")).alias("month"))
-        .agg(F.sum("cases_sold").alias("cases"))
-    )
+    return monthly_sums(managed, parts, cases=F.sum("cases_sold"))
 
 
 def monthly_sales_global(by_warehouse: DataFrame) -> DataFrame:
@@ -85,7 +94,7 @@ def by_month(monthly: DataFrame, keys: list[str], *sums: str) -> DataFrame:
     monthly row is sent to every month start that it informs, which would
     multiply what tasks hold and shuffle.
     """
-    months = monthly.repartition(*keys).groupBy(*keys, "month").agg(*(F.sum(c).alias(c) for c in sums))
+    months = monthly.groupBy(*keys, "month").agg(*(F.sum(c).alias(c) for c in sums))
     entry = F.when(F.col("month").isNotNull(), F.struct("month", F.struct(*sums)))
     return months.groupBy(*keys).agg(F.min("month").alias("first_month"), F.map_from_entries(F.collect_list(entry)).alias("by_month"))
 

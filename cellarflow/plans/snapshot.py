@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellarflow.operators.history import history_profile, managed_history, monthly_by_warehouse, site_monthly
 from cellarflow.operators.lines import current_invoice_lines, live_lines
 from cellarflow.operators.velocity import coded_partials
-from cellarflow.sources.history import clean_history, complete_lines, complete_rows, demand_lines
+from cellarflow.sources.history import clean_history, complete_lines, complete_rows, demand_lines, line_parts
 from cellarflow.sources.products import active_products, load_products
 from cellarflow.sources.readers import read_entity, read_sales_history_csv, table_path
 from cellarflow.sources.responses import load_responses
@@ -93,9 +93,13 @@ class Snapshot:
     def demand_lines(self) -> DataFrame:
         return demand_lines(self.sales_history_raw)
 
+    @cached_property
+    def history_parts(self) -> int:
+        return line_parts(self.sales_history_raw)
+
     @cached_property
     def monthly_by_warehouse(self) -> DataFrame:
-        return monthly_by_warehouse(self.demand_lines)
+        return monthly_by_warehouse(self.demand_lines, self.history_parts)
 
     @cached_property
     def site_monthly(self) -> DataFrame:

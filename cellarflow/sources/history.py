@@ -22,7 +22,7 @@ from cellarflow.sources.schemas import SALES_HISTORY_TEXT_COLUMNS
 
 HISTORY_COLUMNS = ["line_id", *SALES_HISTORY_TEXT_COLUMNS]
 PARSED_FIELDS = ["delivery_date", "size", "cases_sold"]
-#: Lines that one task compares to drop copies, about.
+#: Lines that one task holds, about, to drop copies or add up months.
 LINES_AT_ONCE = 500_000
 
 
@@ -56,6 +56,11 @@ def complete_rows(raw: DataFrame) -> DataFrame:
     return raw.where(cond)
 
 
+def line_parts(raw: DataFrame) -> int:
+    """The number of parts to deal the lines of the export ``raw`` into, so that a task's share stays bounded."""
+    return raw.count() // LINES_AT_ONCE + 1
+
+
 def without_copies(rows: DataFrame, raw: DataFrame) -> DataFrame:
     """``rows`` taken from the export ``raw``, equal ones once.
 
@@ -63,7 +68,7 @@ def without_copies(rows: DataFrame, raw: DataFrame) -> DataFrame:
     longer the export is. A task then holds a bounded number of lines, whatever
     the size of the export, its files or the session's shuffle partitions.
     """
-    return rows.repartition(raw.count() // LINES_AT_ONCE + 1, "line_id").distinct()
+    return rows.repartition(line_parts(raw), "line_id").distinct()
 
 
 def complete_lines(raw: DataFrame) -> DataFrame:
