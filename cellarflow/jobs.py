@@ -526,9 +526,9 @@ def forecast_backtest_by_site(spark: SparkSession, root: str, first_month=None,
     before the report month. The mean errors per site and method are written
     as the table ``forecast_accuracy``.
     """
-    first = as_date(first_month) if first_month else None
+    snap, first = _snap(spark, root), as_date(first_month) if first_month else None
     last = as_date(last_month) if last_month else F.add_months(F.trunc(report_date(spark, as_of), "MM"), -1)
-    rows = backtest.forecast_backtest_by_site(_snap(spark, root).demand_lines, first, last)
+    rows = backtest.forecast_backtest_by_site(snap.demand_lines, first, last, snap.history_parts)
     rows = _saved(spark, "forecast_backtest_by_site", rows)
     _saved(spark, "forecast_accuracy", backtest.accuracy_by_method(rows))
     return rows
@@ -543,7 +543,7 @@ def learned_forecast_backtest(spark: SparkSession, root: str, as_of=None, months
     """
     snap, this_month = _snap(spark, root), F.trunc(report_date(spark, as_of), "MM")
     replayed = [r[0] for r in spark.range(months).select(F.add_months(this_month, -F.col("id").cast("int") - 1)).collect()]
-    inputs = learned_backtest.learning_rows(snap.demand_lines, F.add_months(this_month, -months - training_months), F.add_months(this_month, -1))
+    inputs = learned_backtest.learning_rows(snap.demand_lines, F.add_months(this_month, -months - training_months), F.add_months(this_month, -1), snap.history_parts)
     rows = _saved(spark, "learned_forecast_inputs", inputs)
     out = learned_backtest.learned_forecast_backtest(rows, replayed)
     _saved(spark, "learned_forecast_errors", learned_backtest.errors_by_site(out))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarflow.functions.expressions import clip, month_start, rnd
-from cellarflow.operators.history import by_month, in_month, site_of_warehouse
+from cellarflow.functions.expressions import clip, rnd
+from cellarflow.operators.history import by_month, in_month, monthly_sums, site_of_warehouse
 
 KEY = ["product_family", "size"]
 # Offsets from the replay month of the history months that feed each sum.
@@ -50,7 +50,7 @@ def forecast_backtest(monthly_global: DataFrame, first: Column, last: Column) ->
     )
 
 
-def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Column, **more: Column) -> DataFrame:
+def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Column, parts: int | None = None, **more: Column) -> DataFrame:
     """The replay for every site, with the 30-day fallback where the seasonal rule has no trend.
 
     ``demand`` holds history lines that count towards demand. The fallback is
@@ -58,16 +58,14 @@ def forecast_backtest_by_site(demand: DataFrame, first: Column | None, last: Col
     month. Those days reach into the last two months before it (January's end
     is 30 days before March), so each monthly row carries its part of either sum.
     ``more`` adds columns that look up the site's monthly ``cases`` with :func:`in_month`.
+    The lines are added up in ``parts`` parts.
     """
-    month = month_start(F.col("delivery_date"))
 
     def late(months: int) -> Column:
-        in_reach = F.col("delivery_date") >= F.date_sub(F.add_months(month, months), 30)
+        in_reach = F.col("delivery_date") >= F.date_sub(F.add_months("month", months), 30)
         return F.sum(F.when(in_reach & (F.col("cases_sold") > 0), F.col("cases_sold")))
 
-    monthly = demand.groupBy("warehouse", *KEY, month.alias("month")).agg(
-        F.sum("cases_sold").alias("cases"), late(1).alias("late_1"), late(2).alias("late_2")
-    )
+    monthly = monthly_sums(demand, parts, cases=F.sum("cases_sold"), late_1=late(1), late_2=late(2))
     monthly = monthly.select(F.explode(site_of_warehouse()).alias("site"), *KEY, "month", "cases", "late_1", "late_2")
     monthly = monthly.where(F.col("site").isNotNull())
     last_30 = in_month("replay_month", -1, "late_1") + in_month("replay_month", -2, "late_2")

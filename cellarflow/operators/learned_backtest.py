@@ -55,13 +55,14 @@ def weights_by_month(rows: DataFrame, months: list[dt.date]) -> dict[dt.date, li
     return out
 
 
-def learning_rows(demand: DataFrame, first: Column, last: Column) -> DataFrame:
+def learning_rows(demand: DataFrame, first: Column, last: Column, parts: int | None = None) -> DataFrame:
     """The rule's forecasts for the months ``first`` to ``last`` with all else that was known before each.
 
-    ``demand`` holds history lines that count towards demand; it is read once.
+    ``demand`` holds history lines that count towards demand; it is read once and
+    added up in ``parts`` parts.
     """
     known = known_before()
-    rows = forecast_backtest_by_site(demand, first, last, **known)
+    rows = forecast_backtest_by_site(demand, first, last, parts, **known)
     return rows.select(*SERIES, "replay_month", "method", "actual", F.col("forecast").alias("rule_forecast"), *known).na.fill(0.0, subset=FEATURES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.functions.expressions import as_date
 from cellarflow.operators.demand_ranges import demand_ranges, expectations
+from cellarflow.operators.learned_backtest import learning_rows
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources import history
 from cellarflow.sources.schemas import SOURCES
@@ -34,3 +35,8 @@ def test_ranges_of_demand_are_found_in_parts(snap):
     today = as_date("2026-11-18")
     rows = expectations(snap.site_monthly, today)
     assert rows.rdd.getNumPartitions() == demand_ranges(rows, today).rdd.getNumPartitions() == 5
+
+
+def test_examples_to_learn_from_are_built_in_parts(snap):
+    first, last = as_date("2026-02-01"), as_date("2026-10-01")
+    assert learning_rows(snap.demand_lines, first, last, snap.history_parts).rdd.getNumPartitions() == 5
