@@ -64,13 +64,18 @@ class Snapshot:
     def active(self) -> DataFrame:
         return active_products(self.products)
 
+    @cached_property
+    def line_versions(self) -> DataFrame:
+        """The invoice lines dealt by line, into more parts the more there are: a task compares the versions of a bounded number."""
+        return self.invoice_lines.repartition(line_parts(self.invoice_lines), "line_id")
+
     @cached_property
     def live_lines(self) -> DataFrame:
-        return live_lines(self.invoice_lines)
+        return live_lines(self.line_versions)
 
     @cached_property
     def current_lines(self) -> DataFrame:
-        return current_invoice_lines(self.invoice_lines, self.products)
+        return current_invoice_lines(self.line_versions, self.products)
 
     @cached_property
     def complete_history(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellarflow.functions.expressions import as_date
 from cellarflow.operators.demand_ranges import demand_ranges, expectations
+from cellarflow.operators.learned import origin_profiles
 from cellarflow.operators.learned_backtest import learning_rows
 from cellarflow.plans.snapshot import Snapshot
 from cellarflow.sources import history
@@ -39,4 +40,10 @@ def test_ranges_of_demand_are_found_in_parts(snap):
 
 def test_examples_to_learn_from_are_built_in_parts(snap):
     first, last = as_date("2026-02-01"), as_date("2026-10-01")
+    assert origin_profiles(snap.site_monthly, first, last).rdd.getNumPartitions() == 5
     assert learning_rows(snap.demand_lines, first, last, snap.history_parts).rdd.getNumPartitions() == 5
+
+
+def test_versions_of_invoice_lines_are_compared_in_parts(snap):
+    assert snap.live_lines.rdd.getNumPartitions() == 5
+    assert sorted((r.line_id, r.cases_sold) for r in snap.live_lines.collect()) == [(i, i + 20.0) for i in range(20)]
